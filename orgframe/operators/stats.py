@@ -151,7 +151,7 @@ def top_salary_department(employee: DataFrame, department: DataFrame) -> DataFra
 
 def avg_salary_by_department(employee: DataFrame) -> DataFrame:
     return employee.groupBy(DEPT).agg(
-        F.avg("salary").cast("double").alias("mean_salary"), F.count(F.lit(1)).alias("n")
+        F.avg(F.col("salary").cast("double")).alias("mean_salary"), F.count(F.lit(1)).alias("n")
     )
 
 
@@ -282,7 +282,7 @@ def department_salary_summary(employee: DataFrame, department: DataFrame) -> Dat
         F.sum("salary").cast("decimal(20,2)").alias("total"),
         F.min("salary").alias("min_salary"),
         F.max("salary").alias("max_salary"),
-        F.avg("salary").cast("double").alias("mean_salary"),
+        F.avg(F.col("salary").cast("double")).alias("mean_salary"),
     )
     names = broadcast_if_small(
         department.groupBy("department_id").agg(F.min("department_name").alias("department_name"))
