@@ -34,16 +34,24 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _union_all(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def org_depth(employee: DataFrame) -> DataFrame:
     """Depth below the nearest root (0 for roots); NULL when no root is reachable.
 
     Breadth-first from the roots: a node first reached in round ``d`` has
-    depth ``d``, which is the smallest depth over all of its bosses.
+    depth ``d``, which is the smallest depth over all of its bosses.  Each
+    round's new nodes are checkpointed once; earlier rounds are not rewritten.
     """
     e = _persisted(edges(employee))
     links = e.filter(F.col("employee_id") != F.col("boss"))
-    reached = cut_lineage(e.filter(F.col("employee_id") == F.col("boss")).select("employee_id", F.lit(0).alias("depth")).distinct())
-    frontier = reached
+    frontier = cut_lineage(e.filter(F.col("employee_id") == F.col("boss")).select("employee_id", F.lit(0).alias("depth")).distinct())
+    levels = [frontier]
     level = 0
     while not _is_empty(frontier):
         level += 1
@@ -52,13 +60,13 @@ def org_depth(employee: DataFrame) -> DataFrame:
         nxt = (
             links.join(frontier.select(F.col("employee_id").alias("boss")), "boss", "left_semi")
             .select("employee_id").distinct()
-            .join(reached, "employee_id", "left_anti")
+            .join(_union_all(levels).select("employee_id"), "employee_id", "left_anti")
             .withColumn("depth", F.lit(level))
         )
         frontier = cut_lineage(nxt)
-        reached = cut_lineage(reached.unionByName(frontier))
+        levels.append(frontier)
     ids = employee.select("employee_id").distinct()
-    out = ids.join(reached, "employee_id", "left").select("employee_id", F.col("depth").cast("int"))
+    out = ids.join(_union_all(levels), "employee_id", "left").select("employee_id", F.col("depth").cast("int"))
     e.unpersist()
     return out
 
@@ -75,24 +83,26 @@ def closure(employee: DataFrame, keep_self: bool = False) -> DataFrame:
     """
     e = _persisted(edges(employee).filter(F.col("employee_id") != F.col("boss")))
     step = e.select(F.col("employee_id").alias("ancestor"), F.col("boss").alias("next_ancestor"))
-    found = cut_lineage(e.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels")))
-    delta = found
+    delta = cut_lineage(e.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels")))
+    rounds = [delta]
     level = 1
     while True:
         level += 1
         if level > MAX_LEVELS:
             raise RuntimeError("hierarchy deeper than the round limit")
+        known = _union_all(rounds).select("employee_id", "ancestor")
         ext = (
             delta.join(step, "ancestor")
             .select("employee_id", F.col("next_ancestor").alias("ancestor"))
             .distinct()
-            .join(found.select("employee_id", "ancestor"), ["employee_id", "ancestor"], "left_anti")
+            .join(known, ["employee_id", "ancestor"], "left_anti")
             .withColumn("levels", F.lit(level))
         )
         delta = cut_lineage(ext)
         if _is_empty(delta):
             break
-        found = cut_lineage(found.unionByName(delta))
+        rounds.append(delta)
+    found = _union_all(rounds)
     e.unpersist()
     if not keep_self:
         found = found.filter(F.col("employee_id") != F.col("ancestor"))
@@ -181,7 +191,7 @@ def orphans(nodes: DataFrame) -> DataFrame:
     links = nodes.filter(F.col("boss_id").isNotNull() & (F.col("boss_id") != F.col("employee_id")))
     links = _persisted(links.select("employee_id", "boss_id"))
     frontier = cut_lineage(links.join(ids, "boss_id", "left_anti").select("employee_id").distinct())
-    marked = frontier
+    marked = [frontier]
     rounds = 0
     while not _is_empty(frontier):
         rounds += 1
@@ -190,9 +200,9 @@ def orphans(nodes: DataFrame) -> DataFrame:
         nxt = (
             links.join(frontier.select(F.col("employee_id").alias("boss_id")), "boss_id", "left_semi")
             .select("employee_id").distinct()
-            .join(marked, "employee_id", "left_anti")
+            .join(_union_all(marked), "employee_id", "left_anti")
         )
         frontier = cut_lineage(nxt)
-        marked = cut_lineage(marked.unionByName(frontier))
+        marked.append(frontier)
     links.unpersist()
-    return marked
+    return _union_all(marked)

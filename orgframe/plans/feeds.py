@@ -30,7 +30,9 @@ def scan_employee_feed(spark, data_dir):
 
 
 def feed_field_errors(spark, data_dir):
-    return src.bad_field_lines(read_table(spark, data_dir, "staff_feed"))
+    """Data lines whose field count is not seven: file_name, line_no, n_fields, line."""
+    out = src.bad_field_lines(read_table(spark, data_dir, "staff_feed"))
+    return out.select("file_name", "line_no", F.col("n_fields").cast("int"), "line")
 
 
 def fill_missing_boss(spark, data_dir):
@@ -113,10 +115,12 @@ def stage_feed(spark, data_dir):
 
 def export_tiered_csv(spark, data_dir):
     """Write valid records as headerless CSV in tier order (bosses first) and return the rows."""
-    rows = feed.order_bosses_first(feed.export_rows(_records(spark, data_dir), _dept_lines(spark, data_dir)))
-    out = work_dir(spark, "export")
-    write_headerless_csv(rows.drop("tier"), out)
-    return rows
+    rows = feed.export_rows(_records(spark, data_dir), _dept_lines(spark, data_dir))
+    staged = work_dir(spark, "export-staged")
+    rows.write.mode("errorifexists").parquet(staged)
+    ordered = feed.order_bosses_first(spark.read.parquet(staged))
+    write_headerless_csv(ordered.drop("tier"), work_dir(spark, "export-csv"))
+    return ordered
 
 
 # ----------------------------------------------------- reference SQL (DuckDB)
@@ -254,3 +258,9 @@ SELECT file_name, line_no, CAST(trim(id) AS BIGINT) AS employee_id,
        CAST(trim(CASE WHEN boss = '' THEN id ELSE boss END) AS BIGINT) AS boss,
        CAST(CAST(trim(salary) AS BIGINT) AS DECIMAL(10,2)) AS salary
 FROM records"""
+
+FEED_FIELD_ERRORS_SQL = """
+WITH l AS (SELECT file_name, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM staff_feed)
+SELECT file_name, line_no, CAST(len(string_split(text, ',')) AS INTEGER) AS n_fields, line FROM l
+WHERE line_no > 1 AND text <> '' AND len(string_split(text, ',')) <> 7
+"""

@@ -10,6 +10,7 @@ from tests.oracle import assert_same
 CASES = [
     (feeds.scan_department_feed, feeds.SCAN_DEPARTMENT_FEED_SQL),
     (feeds.scan_employee_feed, feeds.SCAN_EMPLOYEE_FEED_SQL),
+    (feeds.feed_field_errors, feeds.FEED_FIELD_ERRORS_SQL),
     (feeds.fill_missing_boss, feeds.FILL_MISSING_BOSS_SQL),
     (feeds.update_where, feeds.UPDATE_WHERE_SQL),
     (feeds.filter_roots, feeds.FILTER_ROOTS_SQL),
@@ -43,3 +44,27 @@ def test_cast_columns_on_clean_feed(spark, small_dir):
 def test_cast_columns_rejects_fractional_salary(spark, odd_dir):
     with pytest.raises(Exception, match="salary is not a whole number"):
         feeds.cast_columns(spark, odd_dir).collect()
+
+
+def test_export_csv_is_in_tier_order(spark, small_dir, scratch):
+    import glob
+    import os
+
+    spark.conf.set("orgframe.work.dir", os.path.join(scratch, "export-order"))
+    try:
+        rows = feeds.export_tiered_csv(spark, small_dir).collect()
+    finally:
+        spark.conf.set("orgframe.work.dir", os.path.join(scratch, "work"))
+    folder = glob.glob(os.path.join(scratch, "export-order", "export-csv-*"))[0]
+    lines = []
+    for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert len(lines) == len(rows)
+    by_id_tier = {}
+    for r in rows:
+        by_id_tier.setdefault(str(r.employee_id), r.tier)
+    tiers = [by_id_tier[line.split(",")[0]] for line in lines]
+    assert tiers == sorted(tiers)
+    assert [int(line.split(",")[0]) for line in lines if by_id_tier[line.split(",")[0]] == 0] == sorted(
+        int(line.split(",")[0]) for line in lines if by_id_tier[line.split(",")[0]] == 0)
