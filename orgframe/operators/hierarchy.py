@@ -145,30 +145,36 @@ def boss_cycles(employee: DataFrame) -> DataFrame:
 def org_root(employee: DataFrame) -> DataFrame:
     """The smallest root reachable from each id (its own id for a root); NULL if none.
 
-    Minimum-label propagation: roots carry their own id, and every round each
-    other id takes the smallest label among its bosses, until nothing changes.
-    Rounds follow the hierarchy depth; state is one row per id.
+    Minimum-label propagation, semi-naive: roots carry their own id, and each
+    round only the labels that improved in the previous round are offered to
+    the reports of those ids.  Rounds follow the hierarchy depth; nothing is
+    rewritten from earlier rounds.
     """
     e = _persisted(edges(employee))
     roots = e.filter(F.col("employee_id") == F.col("boss")).select("employee_id").distinct()
-    links = e.filter(F.col("employee_id") != F.col("boss")).join(roots, "employee_id", "left_anti")
-    labels = cut_lineage(roots.withColumn("root", F.col("employee_id")))
+    links = _persisted(e.filter(F.col("employee_id") != F.col("boss")).join(roots, "employee_id", "left_anti"))
+    delta = cut_lineage(roots.withColumn("root", F.col("employee_id")))
+    parts = [delta]
     rounds = 0
     while True:
         rounds += 1
         if rounds > MAX_LEVELS:
             raise RuntimeError("hierarchy deeper than the round limit")
-        offered = links.join(labels.select(F.col("employee_id").alias("boss"), "root"), "boss").groupBy("employee_id").agg(F.min("root").alias("offer"))
-        merged = labels.join(offered, "employee_id", "full_outer").select(
-            "employee_id", F.least(F.col("root"), F.col("offer")).alias("root"), F.col("root").alias("before")
+        offers = links.join(delta.select(F.col("employee_id").alias("boss"), "root"), "boss").groupBy("employee_id").agg(
+            F.min("root").alias("offer")
         )
-        changed = merged.filter(F.col("before").isNull() | (F.col("root") < F.col("before")))
-        merged = cut_lineage(merged)
-        labels = merged.select("employee_id", "root")
-        if _is_empty(changed):
+        current = _union_all(parts).groupBy("employee_id").agg(F.min("root").alias("best"))
+        improved = offers.join(current, "employee_id", "left").filter(
+            F.col("best").isNull() | (F.col("offer") < F.col("best"))
+        ).select("employee_id", F.col("offer").alias("root"))
+        delta = cut_lineage(improved)
+        if _is_empty(delta):
             break
+        parts.append(delta)
+    labels = _union_all(parts).groupBy("employee_id").agg(F.min("root").alias("root"))
     ids = employee.select("employee_id").distinct()
     out = ids.join(labels, "employee_id", "left").select("employee_id", "root")
+    links.unpersist()
     e.unpersist()
     return out
 
