@@ -69,7 +69,10 @@ def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame
     scored = pairs.join(f, ["f_file_name", "f_line_no"]).join(e, "e_employee_id")
     longest = F.greatest(F.length("f_full_key"), F.length("e_full_key"), F.lit(1))
     name_sim = 1 - F.levenshtein("f_full_key", "e_full_key") / longest
-    agree = lambda a, b: F.coalesce(F.col(a) == F.col(b), F.lit(False)).cast("double")
+
+    def agree(a: str, b: str):
+        return F.coalesce(F.col(a) == F.col(b), F.lit(False)).cast("double")
+
     score = (
         F.lit(NAME_WEIGHT) * name_sim
         + F.lit(SALARY_WEIGHT) * agree("f_salary", "e_salary")

@@ -37,8 +37,10 @@ def salary_outliers(employee: DataFrame) -> DataFrame:
     fine = _group_stats(rows, ["employee_department", "employee_city", "level"], "department, city, level")
     mid = _group_stats(rows, ["employee_department", "level"], "department, level")
     coarse = _group_stats(rows, ["employee_department"], "department")
-    pick = lambda df, p: df.select(*[c for c in df.columns if c not in ("median", "peers", "mad", "scope")],
-                                   *[F.col(c).alias(f"{p}_{c}") for c in ("median", "peers", "mad", "scope")])
+    def pick(df: DataFrame, p: str) -> DataFrame:
+        stats = ("median", "peers", "mad", "scope")
+        return df.select(*[c for c in df.columns if c not in stats], *[F.col(c).alias(f"{p}_{c}") for c in stats])
+
     joined = (
         rows.join(pick(fine, "f"), ["employee_department", "employee_city", "level"], "left")
         .join(pick(mid, "m"), ["employee_department", "level"], "left")
@@ -46,7 +48,10 @@ def salary_outliers(employee: DataFrame) -> DataFrame:
     )
     use_f = F.col("f_peers") >= MIN_PEERS
     use_m = F.col("m_peers") >= MIN_PEERS
-    choose = lambda name: F.when(use_f, F.col(f"f_{name}")).when(use_m, F.col(f"m_{name}")).otherwise(F.col(f"c_{name}"))
+
+    def choose(name: str):
+        return F.when(use_f, F.col(f"f_{name}")).when(use_m, F.col(f"m_{name}")).otherwise(F.col(f"c_{name}"))
+
     median, mad = choose("median"), choose("mad")
     z = F.when(mad > 0, (F.col("salary") - median) / (F.lit(MAD_SCALE) * mad))
     out = joined.select(
