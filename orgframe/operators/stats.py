@@ -137,8 +137,24 @@ def paid_above_boss_pairs(employee: DataFrame) -> DataFrame:
 # ---------------------------------------------------------- top department
 
 def top_salary_department_id(employee: DataFrame) -> DataFrame:
-    """The department id of the (employee_id, department) group with the highest mean salary."""
-    groups = employee.groupBy("employee_id", DEPT).agg(F.avg("salary").alias("mean_salary"))
+    """The department id of the (employee_id, department) group with the highest mean salary.
+
+    Grouping every row by a near-unique key would shuffle the whole table, so
+    groups are pruned first.  A group's mean never exceeds its largest salary,
+    and the groups holding the overall top salary give a lower bound ``L`` on
+    the best mean; only groups with a salary of at least ``L`` (or a NULL
+    salary, since an all-NULL mean ranks first) can win, and only their rows
+    are grouped.  The bounds are scalar aggregates with map-side partials.
+    """
+    keys = ["employee_id", DEPT]
+    e = employee.select("employee_id", DEPT, "salary")
+    top = e.agg(F.max("salary")).scalar()
+    holders = e.filter(F.col("salary") == top).select(*keys).distinct()
+    bound = (
+        e.join(holders, keys, "left_semi").groupBy(*keys).agg(F.avg("salary").alias("m")).agg(F.max("m")).scalar()
+    )
+    candidates = e.filter(F.col("salary").isNull() | (F.col("salary") >= bound)).select(*keys).distinct()
+    groups = e.join(candidates, keys, "left_semi").groupBy(*keys).agg(F.avg("salary").alias("mean_salary"))
     return groups.orderBy(F.desc_nulls_first("mean_salary"), F.asc(DEPT)).limit(1).select(DEPT)
 
 

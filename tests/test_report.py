@@ -57,3 +57,37 @@ def test_empty_employee_table(spark, small_dir):
     assert (row.hw1, row.hw2, row.hw3, row.hw4, row.hw5) == (None, 0, 0, None, [])
     text = report.report_as_json(report.build_report(employee, department)).collect()[0][0]
     assert json.loads(text) == {"hw1": None, "hw2": 0, "hw3": 0, "hw4": None, "hw5": []}
+
+
+def _groups_frame(spark, rows):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(rows, "employee_id bigint, employee_department int, salary int")
+    return df.withColumn("salary", F.col("salary").cast("decimal(10,2)"))
+
+
+def _brute_force_top_department(rows):
+    groups = {}
+    for eid, dept, sal in rows:
+        groups.setdefault((eid, dept), []).append(sal)
+    def mean(vals):
+        vals = [v for v in vals if v is not None]
+        return sum(vals) / len(vals) if vals else None
+    ranked = sorted(groups.items(), key=lambda kv: (mean(kv[1]) is not None, -(mean(kv[1]) or 0), kv[0][1]))
+    return ranked[0][0][1]
+
+
+def test_top_department_pruning_matches_brute_force(spark):
+    from orgframe.operators import stats
+
+    # Made-up groups: the top earner (id 1) shares an id with a low repeat, so
+    # another group (id 2) has the best mean although its top salary is lower.
+    cases = [
+        [(1, 5, 100), (1, 5, 10), (2, 3, 60), (3, 4, 59), (4, 2, 20)],
+        [(1, 5, 100), (1, 5, 10), (2, 3, 60), (7, 9, None), (7, 9, None)],
+        [(1, 5, 100), (2, 3, 100), (3, 4, 90)],
+        [(1, 5, None), (2, 3, None)],
+    ]
+    for rows in cases:
+        got = stats.top_salary_department_id(_groups_frame(spark, rows)).collect()[0][0]
+        assert got == _brute_force_top_department(rows), rows
