@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgframe.operators.levels import with_level
+from orgframe.operators.sizing import broadcast_if_small
 
 # 1.4826 * MAD estimates the standard deviation of normal data; 3.5 is the
 # usual cut-off for the modified z-score.
@@ -26,9 +27,11 @@ def _group_stats(rows: DataFrame, keys: list[str], tag: str) -> DataFrame:
     med = rows.groupBy(*keys).agg(
         F.percentile_approx("salary", 0.5, ACCURACY).alias("median"), F.count(F.lit(1)).alias("peers")
     )
-    dev = rows.join(med, keys).withColumn("dev", F.abs(F.col("salary") - F.col("median")))
+    # One row per peer group: broadcast back to the rows (after a size check)
+    # so a large department is never gathered into one task by the join.
+    dev = rows.join(broadcast_if_small(med.select(*keys, "median")), keys).withColumn("dev", F.abs(F.col("salary") - F.col("median")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, ACCURACY).alias("mad"))
-    return med.join(mad, keys).withColumn("scope", F.lit(tag))
+    return broadcast_if_small(med.join(mad, keys).withColumn("scope", F.lit(tag)))
 
 
 def salary_outliers(employee: DataFrame) -> DataFrame:
