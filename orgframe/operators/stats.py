@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orgframe.functions.text import full_name
+from orgframe.operators.ranking import row_numbers
 from orgframe.operators.sizing import broadcast_if_small
 
 DEPT = "employee_department"
@@ -257,28 +258,18 @@ def widest_pay_gap(employee: DataFrame, department: DataFrame, k: int = 2) -> Da
 def salary_rank_bands(employee: DataFrame) -> DataFrame:
     """Each employee row with its salary rank in the department, the department size and band.
 
-    Ranks order salary descending (NULL first), then employee_id.  The rank is
-    the salary group's offset (from the histogram) plus the position inside
-    the (department, salary) group, numbered over distinct ids; exact repeats
-    of a row are expanded afterwards and take consecutive numbers.
+    Ranks order salary descending (NULL first), then employee_id; exact
+    repeats of a row take consecutive numbers.  Numbering goes through
+    :func:`orgframe.operators.ranking.row_numbers`, which splits a large
+    department over many tasks instead of windowing it in one.
     """
-    ids = employee.groupBy(DEPT, "salary", "employee_id").agg(F.count(F.lit(1)).alias("c"))
-    in_group = Window.partitionBy(DEPT, "salary").orderBy("employee_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ids = ids.withColumn("before", F.sum("c").over(in_group) - F.col("c"))
-    groups = _ranked_histogram(employee).select(DEPT, "salary", "lo", "n")
-    joined = ids.join(groups, (ids[DEPT] == groups[DEPT]) & ids["salary"].eqNullSafe(groups["salary"])).select(
-        ids[DEPT], ids["salary"], "employee_id", "c", "before", "lo", "n"
-    )
-    start = F.col("lo") + F.col("before")
-    rows = joined.select(
-        "employee_id", DEPT, "salary", "n",
-        F.explode(F.sequence(start + 1, start + F.col("c"))).alias("rn"),
-    )
+    rows = employee.select("employee_id", DEPT, "salary")
+    numbered = row_numbers(rows, DEPT, [F.desc_nulls_first("salary"), F.asc("employee_id")], rn="rn", size="n")
     band = (
         F.when(F.col("rn") * BAND_DIVISOR <= F.col("n"), F.lit("top"))
         .when(F.col("rn") * BAND_DIVISOR >= F.col("n") * (BAND_DIVISOR - 1), F.lit("bottom"))
     )
-    return rows.select("employee_id", DEPT, "salary", F.col("rn").cast("bigint"), F.col("n").cast("bigint"), band.alias("band"))
+    return numbered.select("employee_id", DEPT, "salary", "rn", F.col("n").cast("bigint"), band.alias("band"))
 
 
 def department_size(employee: DataFrame) -> DataFrame:
