@@ -34,6 +34,11 @@ def _persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+# Per-round parts kept before they are merged into one checkpointed table, so
+# later rounds do not scan an ever-growing list of small checkpoint files.
+COMPACT_EVERY = 4
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -41,6 +46,15 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _compact(parts: list[DataFrame]) -> list[DataFrame]:
+    """Merge the parts into one checkpointed table once there are enough of them."""
+    if len(parts) < COMPACT_EVERY:
+        return parts
+    spark = parts[0].sparkSession
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return [cut_lineage(_union_all(parts).coalesce(width))]
+
+
 def org_depth(employee: DataFrame) -> DataFrame:
     """Depth below the nearest root (0 for roots); NULL when no root is reachable.
 
@@ -64,7 +78,7 @@ def org_depth(employee: DataFrame) -> DataFrame:
             .withColumn("depth", F.lit(level))
         )
         frontier = cut_lineage(nxt)
-        levels.append(frontier)
+        levels = _compact(levels + [frontier])
     ids = employee.select("employee_id").distinct()
     out = ids.join(_union_all(levels), "employee_id", "left").select("employee_id", F.col("depth").cast("int"))
     e.unpersist()
@@ -101,7 +115,7 @@ def closure(employee: DataFrame, keep_self: bool = False) -> DataFrame:
         delta = cut_lineage(ext)
         if _is_empty(delta):
             break
-        rounds.append(delta)
+        rounds = _compact(rounds + [delta])
     found = _union_all(rounds)
     e.unpersist()
     if not keep_self:
@@ -170,7 +184,7 @@ def org_root(employee: DataFrame) -> DataFrame:
         delta = cut_lineage(improved)
         if _is_empty(delta):
             break
-        parts.append(delta)
+        parts = _compact(parts + [delta])
     labels = _union_all(parts).groupBy("employee_id").agg(F.min("root").alias("root"))
     ids = employee.select("employee_id").distinct()
     out = ids.join(labels, "employee_id", "left").select("employee_id", "root")
@@ -209,6 +223,6 @@ def orphans(nodes: DataFrame) -> DataFrame:
             .join(_union_all(marked), "employee_id", "left_anti")
         )
         frontier = cut_lineage(nxt)
-        marked.append(frontier)
+        marked = _compact(marked + [frontier])
     links.unpersist()
     return _union_all(marked)
