@@ -84,9 +84,34 @@ def import_feeds_quarantine(spark, data_dir):
     return read_published(spark, target, "employee")
 
 
+def feed_report(spark, data_dir):
+    """Load the stored feeds with the quarantining import, then report on what was loaded.
+
+    This is the loader-then-report flow end to end: the five statistics are
+    computed from the freshly published department and employee tables.
+    """
+    from orgframe.plans.report import build_report
+
+    target = work_dir(spark, "feed-report")
+    import_feed_tables_quarantine(spark, read_table(spark, data_dir, "department_feed"), read_table(spark, data_dir, "staff_feed"), target)
+    return build_report(read_published(spark, target, "employee"), read_published(spark, target, "department"))
+
+
 def import_files(spark: SparkSession, department_csv: str, staff_csv: str, target: str, quarantine: bool = False) -> str:
     """Import from CSV files (plain or ``.gz``) instead of stored line tables."""
     dept = src.read_department_file(spark, department_csv)
     staff = src.read_feed_files(spark, staff_csv)
     run = import_feed_tables_quarantine if quarantine else import_feed_tables
     return run(spark, dept, staff, target)
+
+
+# ----------------------------------------------------- reference SQL (DuckDB)
+
+def _feed_report_sql() -> str:
+    from orgframe.plans.report import STATS_REPORT_SQL
+    from orgframe.plans.tables import IMPORTED_TABLES_CTE
+
+    return f"WITH {IMPORTED_TABLES_CTE}\n{STATS_REPORT_SQL}"
+
+
+FEED_REPORT_SQL = _feed_report_sql()

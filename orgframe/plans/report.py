@@ -282,3 +282,4 @@ FROM employee w JOIN employee b ON w.boss = b.employee_id
 REPORT_JSON_SQL = f"""
 SELECT to_json({{'hw1': hw1, 'hw2': hw2, 'hw3': hw3, 'hw4': hw4, 'hw5': hw5}})::VARCHAR AS json FROM ({STATS_REPORT_SQL})
 """
+

@@ -281,3 +281,21 @@ orphan(employee_id) AS (
 SELECT employee_id, first_name, last_name, employee_department, boss_id AS boss, salary_value AS salary, city AS employee_city
 FROM single WHERE employee_id NOT IN (SELECT employee_id FROM orphan)
 """
+
+# The quarantining import's tables as CTEs named like the stored tables, so a
+# statement over ``employee`` and ``department`` can run on freshly loaded data.
+IMPORTED_TABLES_CTE = f"""RECURSIVE {_FEED},
+variants AS (SELECT employee_id, count(DISTINCT [id, first_name, last_name, department, city, boss, salary]) AS v FROM valid GROUP BY employee_id),
+single AS (
+  SELECT DISTINCT employee_id, first_name, last_name, employee_department, boss_id, salary_value, city FROM valid
+  WHERE employee_id IN (SELECT employee_id FROM variants WHERE v = 1)),
+orphan(employee_id) AS (
+  SELECT employee_id FROM single WHERE boss_id <> employee_id AND boss_id NOT IN (SELECT employee_id FROM single)
+  UNION
+  SELECT s.employee_id FROM single s JOIN orphan o ON s.boss_id = o.employee_id WHERE s.boss_id <> s.employee_id),
+employee AS (
+  SELECT employee_id, first_name, last_name, employee_department, boss_id AS boss, salary_value AS salary, city AS employee_city
+  FROM single WHERE employee_id NOT IN (SELECT employee_id FROM orphan)),
+department AS (
+  SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS department_id, f[1] AS department_name,
+         upper(trim(f[2], chr(10))) AS department_city FROM dlines)"""

@@ -26,6 +26,7 @@ CASES = [
     (tables.insert_by_name, tables.INSERT_BY_NAME_SQL),
     (tables.merge_feed_into_employee, tables.MERGE_FEED_INTO_EMPLOYEE_SQL),
     (imports.import_feeds_quarantine, tables.IMPORT_FEEDS_QUARANTINE_SQL),
+    (imports.feed_report, imports.FEED_REPORT_SQL),
 ]
 
 
