@@ -91,3 +91,26 @@ def test_top_department_pruning_matches_brute_force(spark):
     for rows in cases:
         got = stats.top_salary_department_id(_groups_frame(spark, rows)).collect()[0][0]
         assert got == _brute_force_top_department(rows), rows
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_band_sums_agree_with_per_row_ranks(spark, request, which):
+    from pyspark.sql import functions as F
+
+    from orgframe.operators import stats
+    from orgframe.sources.tables import read_table
+
+    employee = read_table(spark, request.getfixturevalue(which), "employee")
+    rows = stats.salary_rank_bands(employee)
+    per_row = rows.groupBy("employee_department").agg(
+        F.max("n").alias("n"),
+        F.count_if(F.col("band") == "top").alias("top_rows"),
+        F.count_if(F.col("band") == "bottom").alias("bottom_rows"),
+        F.sum(F.when(F.col("band") == "top", F.col("salary"))).cast("decimal(20,2)").alias("top_sum"),
+        F.sum(F.when(F.col("band") == "bottom", F.col("salary"))).cast("decimal(20,2)").alias("bottom_sum"),
+    )
+    histogram = stats.sum_salary_bands(employee)
+    cols = ["employee_department", "n", "top_rows", "bottom_rows", "top_sum", "bottom_sum"]
+    a = sorted(tuple(r) for r in per_row.select(cols).collect())
+    b = sorted(tuple(r) for r in histogram.select(cols).collect())
+    assert a == b
