@@ -84,6 +84,24 @@ def import_feeds_quarantine(spark, data_dir):
     return read_published(spark, target, "employee")
 
 
+def import_outcome(spark, data_dir):
+    """Lines per outcome of the quarantining import: 'loaded' or the reason a line was set aside.
+
+    Every non-blank data line has exactly one outcome; repeats of a loaded
+    record count as loaded.
+    """
+    from pyspark.sql import functions as F
+
+    staff = read_table(spark, data_dir, "staff_feed")
+    target = work_dir(spark, "import-outcome")
+    import_feed_tables_quarantine(spark, read_table(spark, data_dir, "department_feed"), staff, target)
+    quarantined = read_published(spark, target, "quarantine")
+    lines = src.data_lines(staff).select("file_name", "line_no")
+    loaded = lines.join(quarantined.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+    outcomes = loaded.select(F.lit("loaded").alias("outcome")).unionByName(quarantined.select(F.col("reason").alias("outcome")))
+    return outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def feed_report(spark, data_dir):
     """Load the stored feeds with the quarantining import, then report on what was loaded.
 

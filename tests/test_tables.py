@@ -68,3 +68,20 @@ def test_bulk_load_rejects_value_that_does_not_fit(spark, scratch):
     with pytest.raises(Exception):
         tables.bulk_load(bad, table)
         spark.table(table).collect()
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_import_outcome_accounts_for_every_line(spark, request, which):
+    from orgframe.operators import loading
+    from tests.oracle import duck
+
+    data_dir = request.getfixturevalue(which)
+    got = {r.outcome: r.lines for r in imports.import_outcome(spark, data_dir).collect()}
+    data_lines = duck(data_dir).execute(
+        "SELECT count(*) FROM staff_feed WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''").fetchone()[0]
+    assert sum(got.values()) == data_lines
+    known = {loading.REASON_FIELD_COUNT, loading.REASON_ID, loading.REASON_BOSS, loading.REASON_SALARY,
+             loading.REASON_TEXT, loading.REASON_DEPARTMENT, loading.REASON_CONFLICT, loading.REASON_ORPHAN, "loaded"}
+    assert set(got) <= known
+    loaded_ids = len(duck(data_dir).execute(tables.IMPORT_FEEDS_QUARANTINE_SQL).fetchall())
+    assert got["loaded"] >= loaded_ids
