@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orgframe.functions.names import match_key
 from orgframe.functions.text import digits_to_long, salary_value
+from orgframe.runtime import cut_lineage
 
 # Weights of the match score and the cut-offs for reporting a pair.
 NAME_WEIGHT, SALARY_WEIGHT, CITY_WEIGHT, BOSS_WEIGHT = 0.55, 0.2, 0.15, 0.1
@@ -57,8 +58,10 @@ def stored_people(employee: DataFrame) -> DataFrame:
 
 
 def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame:
-    f = _prepare(feed_people(records), "f_")
-    e = _prepare(stored_people(employee), "e_")
+    # Both sides are normalised once (the accent folding runs in Python) and
+    # materialised, because every blocking key and the scoring read them again.
+    f = cut_lineage(_prepare(feed_people(records), "f_"))
+    e = cut_lineage(_prepare(stored_people(employee), "e_"))
     pairs = None
     for key in BLOCKING_KEYS:
         cond = [f[f"f_{k}"] == e[f"e_{k}"] for k in key]

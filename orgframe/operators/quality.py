@@ -93,3 +93,38 @@ def legacy_check_city_keys(legacy_employee: DataFrame, legacy_department: DataFr
         cities, legacy_department["department_city"] == cities["city_id"], "left_anti"
     ).select(F.lit("legacy_department").alias("table_name"), F.col("department_id").cast("bigint").alias("key_value"), F.col("department_city").cast("int").alias("city_id"))
     return emp.unionByName(dept)
+
+
+def city_case_collisions(city: DataFrame) -> DataFrame:
+    """City names that differ only in letter case (the unique constraint is case-sensitive).
+
+    One row per colliding name: city_id, city_name, variants = spellings of the
+    same upper-cased name.
+    """
+    keyed = city.withColumn("_key", F.upper("city_name"))
+    variants = keyed.groupBy("_key").agg(F.count_distinct("city_name").alias("variants"))
+    return keyed.join(variants.filter(F.col("variants") > 1), "_key").select("city_id", "city_name", "variants")
+
+
+def department_drift(department: DataFrame, feed_departments: DataFrame) -> DataFrame:
+    """Stored departments compared by name with the current department feed.
+
+    The name is the key the loader resolves by (ids follow the file order of
+    whichever feed loaded the table).  Cities are normalised on both sides
+    (newlines stripped at the ends, upper-cased) and compared as sets, since
+    a name may be listed more than once.  Status: 'same', 'city changed',
+    'missing in feed' or 'new in feed'.
+    """
+    from orgframe.functions.text import normalize_city
+
+    def cities(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("department_name").agg(F.array_sort(F.collect_set(normalize_city("department_city"))).alias(name))
+
+    both = cities(department, "stored_cities").join(cities(feed_departments, "feed_cities"), "department_name", "full_outer")
+    status = (
+        F.when(F.col("feed_cities").isNull(), F.lit("missing in feed"))
+        .when(F.col("stored_cities").isNull(), F.lit("new in feed"))
+        .when(F.col("stored_cities") == F.col("feed_cities"), F.lit("same"))
+        .otherwise(F.lit("city changed"))
+    )
+    return both.select("department_name", "stored_cities", "feed_cities", status.alias("status"))

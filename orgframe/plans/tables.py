@@ -45,6 +45,15 @@ def legacy_check_city_keys(spark, data_dir):
     )
 
 
+def city_case_collisions(spark, data_dir):
+    return quality.city_case_collisions(read_table(spark, data_dir, "city"))
+
+
+def department_drift(spark, data_dir):
+    feed_departments = src.department_lines(read_table(spark, data_dir, "department_feed"))
+    return quality.department_drift(read_table(spark, data_dir, "department"), feed_departments)
+
+
 # ------------------------------------------------------------- set joins
 
 def semi_join_bosses(spark, data_dir):
@@ -299,3 +308,23 @@ employee AS (
 department AS (
   SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS department_id, f[1] AS department_name,
          upper(trim(f[2], chr(10))) AS department_city FROM dlines)"""
+
+CITY_CASE_COLLISIONS_SQL = """
+WITH v AS (SELECT upper(city_name) AS k, count(DISTINCT city_name) AS variants FROM city GROUP BY 1)
+SELECT city_id, city_name, variants FROM city JOIN v ON upper(city_name) = v.k WHERE variants > 1
+"""
+
+DEPARTMENT_DRIFT_SQL = """
+WITH dlines AS (
+  SELECT line_no, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+  FROM department_feed WHERE line_no > 1 AND regexp_replace(line, '\\r$', '') <> ''),
+fed AS (SELECT f[1] AS department_name, list_sort(list(DISTINCT upper(trim(f[2], chr(10))))) AS feed_cities FROM dlines GROUP BY 1),
+stored AS (SELECT department_name, list_sort(list(DISTINCT upper(trim(department_city, chr(10))))) AS stored_cities
+           FROM department GROUP BY 1)
+SELECT coalesce(stored.department_name, fed.department_name) AS department_name, stored_cities, feed_cities,
+       CASE WHEN feed_cities IS NULL THEN 'missing in feed'
+            WHEN stored_cities IS NULL THEN 'new in feed'
+            WHEN stored_cities = feed_cities THEN 'same'
+            ELSE 'city changed' END AS status
+FROM stored FULL OUTER JOIN fed ON stored.department_name = fed.department_name
+"""

@@ -27,6 +27,8 @@ CASES = [
     (tables.merge_feed_into_employee, tables.MERGE_FEED_INTO_EMPLOYEE_SQL),
     (imports.import_feeds_quarantine, tables.IMPORT_FEEDS_QUARANTINE_SQL),
     (imports.feed_report, imports.FEED_REPORT_SQL),
+    (tables.city_case_collisions, tables.CITY_CASE_COLLISIONS_SQL),
+    (tables.department_drift, tables.DEPARTMENT_DRIFT_SQL),
 ]
 
 
