@@ -12,6 +12,7 @@ from orgframe.runtime import work_dir
 from orgframe.sources.tables import read_table
 
 REPORT_KEYS = ("hw1", "hw2", "hw3", "hw4", "hw5")
+REPORT_SCHEMA = "hw1 STRING, hw2 BIGINT, hw3 BIGINT, hw4 STRING, hw5 ARRAY<STRING>"
 
 
 def build_report(employee: DataFrame, department: DataFrame) -> DataFrame:
@@ -56,8 +57,11 @@ def _tables(spark: SparkSession, data_dir: str):
 
 
 def stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report row, written as one JSON object (sorted keys, nulls kept) and read back from it."""
     employee, department = _tables(spark, data_dir)
-    return build_report(employee, department)
+    out = work_dir(spark, "report")
+    write_report_json(report_as_json(build_report(employee, department)), out)
+    return spark.read.schema(REPORT_SCHEMA).json(out)
 
 
 def report_json(spark: SparkSession, data_dir: str) -> DataFrame:
