@@ -53,3 +53,18 @@ def test_import_from_files(spark, scratch):
     assert dept == {1: "LEEDS", 2: "YORK", 3: "BATH"}
     reasons = {r.line_no: r.reason for r in read_published(spark, target, "quarantine").collect()}
     assert reasons == {3: "field count", 4: "boss chain leaves the loaded records"}
+
+
+def test_headerless_csv_keeps_quotes_and_spaces(spark, scratch):
+    import glob
+
+    from orgframe.sources.sinks import write_headerless_csv
+
+    # Made-up values with quotes, apostrophes and surrounding spaces.
+    rows = spark.createDataFrame(
+        [(1, 'R&D "Blue"', " Ash ", "O'Neil"), (2, "", "x", None)], "id int, a string, b string, c string"
+    ).coalesce(1)
+    out = os.path.join(scratch, "csv-plain")
+    write_headerless_csv(rows, out)
+    text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
+    assert text.splitlines() == ['1,R&D "Blue", Ash ,O\'Neil', "2,,x,"]
