@@ -207,10 +207,6 @@ def cast_columns(records: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------- record handling
 
-def latest_first() -> list[Column]:
-    return [F.col("received_at").desc(), F.col("file_name").desc(), F.col("line_no").desc()]
-
-
 def latest_by(df: DataFrame, key: str | Column, *keep: str) -> DataFrame:
     """Per key, the row of the latest received file (then larger file name, then line).
 

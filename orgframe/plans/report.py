@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,10 +44,6 @@ def write_report_json(report_json: DataFrame, path: str) -> None:
     report_json.coalesce(1).write.mode("errorifexists").text(path)
 
 
-def parse_report_json(text: str) -> dict:
-    return json.loads(text)
-
-
 # ------------------------------------------------------------------ jobs
 
 def _tables(spark: SparkSession, data_dir: str):
