@@ -20,6 +20,7 @@ from orgframe.functions.text import (
     salary_value,
 )
 from orgframe.operators.sizing import broadcast_if_small
+from orgframe.runtime import cut_lineage
 from orgframe.sources.feeds import fail_unless
 
 ROOT, MANAGER, WORKER = 0, 1, 2
@@ -106,15 +107,16 @@ def classify_hierarchy_rows(records: DataFrame) -> DataFrame:
 
 
 def union_tiers(records: DataFrame) -> DataFrame:
-    """The three tiers built separately and concatenated without removing duplicates."""
-    kept = _kept(records).withColumn("root", is_root_int())
-    bosses = referenced_bosses(records)
-    roots = kept.filter(F.col("root")).withColumn("tier", F.lit(ROOT))
-    others = kept.filter(~F.col("root"))
-    managers = others.join(bosses, "employee_id", "left_semi").withColumn("tier", F.lit(MANAGER))
-    workers = others.join(bosses, "employee_id", "left_anti").withColumn("tier", F.lit(WORKER))
+    """The three tiers as separate frames, concatenated without removing duplicates.
+
+    The feed is classified once and the narrow (file, line, tier) result is
+    checkpointed, so the three branches read it instead of parsing and
+    joining the feed once per tier.
+    """
     cols = ["file_name", "line_no", "tier"]
-    return roots.select(cols).unionByName(managers.select(cols)).unionByName(workers.select(cols))
+    tiered = cut_lineage(classify_hierarchy(records).select(cols))
+    parts = [tiered.filter(F.col("tier") == t).select(cols) for t in (ROOT, MANAGER, WORKER)]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def distinct_boss_ids(records: DataFrame) -> DataFrame:
