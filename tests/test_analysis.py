@@ -112,3 +112,8 @@ def test_salary_outliers_flags_extreme_pay(spark):
     flagged = {r.employee_id for r in outliers.salary_outliers(employee).filter("is_outlier").collect()}
     assert 99 in flagged and not (flagged & set(range(2, 42)))
 
+
+
+def test_approx_top_names_bounds_when_sampling(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(approx, "SAMPLE_ROWS", 6000)
+    test_approx_top_names_bounds(spark, medium_dir)
