@@ -85,19 +85,16 @@ def org_depth(employee: DataFrame) -> DataFrame:
     return out
 
 
-def closure(employee: DataFrame, keep_self: bool = False) -> DataFrame:
-    """All (employee_id, ancestor, levels) pairs reachable by one or more boss steps.
+def _closure_general(links: DataFrame) -> DataFrame:
+    """Semi-naive closure over non-self edges ``(employee_id, boss)``, any graph shape.
 
-    Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before, so rounds
-    equal the longest shortest path and ``levels`` is the fewest hops.  Self
-    steps (a root naming itself) are not followed.  Cycles end because a pair
-    is never added twice; ``keep_self`` keeps the pairs where an id reaches
-    itself around a cycle.
+    Each round extends the pairs found in the previous round by one edge and
+    keeps those not seen before (an anti-join against all pairs so far), so
+    rounds equal the longest shortest path, ``levels`` is the fewest hops and
+    cycles end.  Pairs where an id reaches itself around a cycle are kept.
     """
-    e = _persisted(edges(employee).filter(F.col("employee_id") != F.col("boss")))
-    step = e.select(F.col("employee_id").alias("ancestor"), F.col("boss").alias("next_ancestor"))
-    delta = cut_lineage(e.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels")))
+    step = links.select(F.col("employee_id").alias("ancestor"), F.col("boss").alias("next_ancestor"))
+    delta = cut_lineage(links.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels")))
     rounds = [delta]
     level = 1
     while True:
@@ -116,7 +113,69 @@ def closure(employee: DataFrame, keep_self: bool = False) -> DataFrame:
         if _is_empty(delta):
             break
         rounds = _compact(rounds + [delta])
-    found = _union_all(rounds)
+    return _union_all(rounds)
+
+
+def _closure_from_roots(links: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs of every id whose single-boss chain reaches a root, built top-down.
+
+    Round ``k`` reaches the ids ``k`` levels below a root; each inherits its
+    boss's pairs one level further plus the boss itself.  With one boss per id
+    and no cycle on these chains a pair can never be found twice, so no
+    anti-join is needed, and each round joins only the newly reached ids with
+    the pairs of the previous round.  Returns the pairs and the reached ids.
+    """
+    frontier = cut_lineage(roots.select("employee_id"))
+    reached = [frontier]
+    pairs: list[DataFrame] = []
+    previous = None
+    level = 0
+    while True:
+        level += 1
+        if level > MAX_LEVELS:
+            raise RuntimeError("hierarchy deeper than the round limit")
+        children = links.join(frontier.select(F.col("employee_id").alias("boss")), "boss")
+        direct = children.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels"))
+        if previous is not None:
+            inherited = children.join(
+                previous.select(F.col("employee_id").alias("boss"), "ancestor", "levels"), "boss"
+            ).select("employee_id", "ancestor", (F.col("levels") + 1).alias("levels"))
+            direct = direct.unionByName(inherited)
+        new_pairs = cut_lineage(direct)
+        if _is_empty(new_pairs):
+            break
+        # The ids reached this round are the ones paired with their direct boss.
+        frontier = new_pairs.filter(F.col("levels") == 1).select("employee_id")
+        reached = _compact(reached + [frontier])
+        pairs = _compact(pairs + [new_pairs])
+        previous = new_pairs
+    return (_union_all(pairs) if pairs else None), _union_all(reached)
+
+
+def closure(employee: DataFrame, keep_self: bool = False) -> DataFrame:
+    """All (employee_id, ancestor, levels) pairs reachable by one or more boss steps.
+
+    ``levels`` is the fewest hops.  Self steps (a root naming itself) are not
+    followed; ``keep_self`` keeps pairs where an id reaches itself around a
+    cycle.  When every id has one boss, the ids under a root (or under a boss
+    with no row) are expanded top-down without duplicate checks, and only ids
+    whose chain enters a cycle go through the general method.
+    """
+    e = _persisted(edges(employee))
+    links = e.filter(F.col("employee_id") != F.col("boss"))
+    several = e.groupBy("employee_id").agg(F.count(F.lit(1)).alias("bosses")).filter(F.col("bosses") > 1)
+    if _is_empty(several):
+        # Chains end at a root or at a boss with no row of its own; both start
+        # the top-down expansion, since neither has ancestors to inherit.
+        roots = e.filter(F.col("employee_id") == F.col("boss")).select("employee_id")
+        dangling = links.select(F.col("boss").alias("employee_id")).distinct().join(
+            e.select("employee_id"), "employee_id", "left_anti"
+        )
+        tree, reached = _closure_from_roots(links, roots.unionByName(dangling))
+        rest = _closure_general(links.join(reached, "employee_id", "left_anti"))
+        found = rest if tree is None else tree.unionByName(rest)
+    else:
+        found = _closure_general(links)
     e.unpersist()
     if not keep_self:
         found = found.filter(F.col("employee_id") != F.col("ancestor"))

@@ -51,3 +51,24 @@ def test_small_graph(spark):
     assert heads[1] == 4 and heads[5] == 3 and heads[6] == 3
     orphan_input = spark.createDataFrame([(1, 1), (2, 1), (3, 9), (4, 3), (5, 6), (6, 5), (7, None)], "employee_id bigint, boss_id bigint")
     assert sorted(r[0] for r in H.orphans(orphan_input).collect()) == [3, 4]
+
+
+def test_single_boss_graph_with_cycles_and_tails(spark):
+    # Every id has one boss: a tree under root 1, a three-person cycle 20-21-22
+    # with a tail 23 -> 22 and 24 -> 23, and a chain 30 -> 31 -> missing 99.
+    g = _graph(spark, [
+        (1, 1, 10), (2, 1, 5), (3, 2, 6), (4, 3, 1), (5, 2, 2),
+        (20, 21, 1), (21, 22, 1), (22, 20, 1), (23, 22, 1), (24, 23, 1),
+        (30, 31, 1), (31, 99, 1), (3, 2, 6),
+    ])
+    chain = {(r.employee_id, r.ancestor): r.levels for r in H.reporting_chain(g).collect()}
+    expected = {
+        (2, 1): 1, (3, 2): 1, (3, 1): 2, (4, 3): 1, (4, 2): 2, (4, 1): 3, (5, 2): 1, (5, 1): 2,
+        (20, 21): 1, (20, 22): 2, (21, 22): 1, (21, 20): 2, (22, 20): 1, (22, 21): 2,
+        (23, 22): 1, (23, 20): 2, (23, 21): 3, (24, 23): 1, (24, 22): 2, (24, 20): 3, (24, 21): 4,
+        (30, 31): 1, (30, 99): 2, (31, 99): 1,
+    }
+    assert chain == expected
+    assert dict(H.boss_cycles(g).collect()) == {20: 3, 21: 3, 22: 3}
+    heads = dict(H.headcount_under_manager(g).collect())
+    assert heads[1] == 4 and heads[2] == 3 and heads[22] == 4 and heads[99] == 2
