@@ -106,10 +106,13 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
     Lines are split on ``\\n`` only, so a carriage return stays in the text
     as it does in the stored feed.  A gzip file is read by one task; plain
-    files are split and the line order is rebuilt from the split offset and
-    the row position inside the split.  ``received_at`` is the file's
-    modification time.
+    files are split across tasks.  Line numbers come from each row's position
+    inside its split plus the line count of the file's earlier splits (a small
+    per-split table), so a large file is never numbered by a single task.
+    ``received_at`` is the file's modification time.
     """
+    from orgframe.operators.sizing import broadcast_if_small
+
     raw = spark.read.option("lineSep", "\n").text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_name").alias("file_name"),
@@ -117,10 +120,14 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    per_file = Window.partitionBy("file_name").orderBy("_block", "_pos")
-    return raw.select(
-        "file_name", "received_at", F.row_number().over(per_file).cast("bigint").alias("line_no"), "line"
+    splits = raw.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select(
+        "file_name", "_block", "_first", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
     )
+    numbered = raw.join(broadcast_if_small(splits), ["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("bigint")
+    return numbered.select("file_name", "received_at", line_no.alias("line_no"), "line")
 
 
 def read_department_file(spark: SparkSession, path: str) -> DataFrame:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import gzip
 import os
 
+from pyspark.sql import functions as F
+
 from orgframe.plans import imports
 from orgframe.sources import feeds as src
 from orgframe.sources.datasets import read_published
@@ -68,3 +70,22 @@ def test_headerless_csv_keeps_quotes_and_spaces(spark, scratch):
     write_headerless_csv(rows, out)
     text = "".join(open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert text.splitlines() == ['1,R&D "Blue", Ash ,O\'Neil', "2,,x,"]
+
+
+def test_line_numbers_across_splits_of_a_plain_file(spark, scratch):
+    folder = os.path.join(scratch, "split-file")
+    os.makedirs(folder, exist_ok=True)
+    # Made-up rows; the file is cut into many small splits below.
+    lines = ["id,first_name,last_name,department,city,boss,salary"] + [f"{i},N{i},L{i},OPS,YORK,1,{i}" for i in range(1, 401)]
+    with open(os.path.join(folder, "staff_20250101_big.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
+    try:
+        df = src.read_feed_files(spark, folder)
+        splits = df.select(F.spark_partition_id()).distinct().count()
+        got = sorted((r.line_no, r.line) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits > 1
+    assert got == [(i + 1, line) for i, line in enumerate(lines)]
