@@ -2,6 +2,7 @@
 
     python -m orgframe stats_report /lake/current --show 5
     spark-submit --py-files orgframe.zip orgframe/cli.py import_feeds_quarantine /lake/in --out /lake/out/employee
+    python -m orgframe import-files DEPTS.csv 'staff/*.csv.gz' /lake/v7 --quarantine
 
 The result is shown, or written as Parquet with ``--out``.  Spark settings
 come from ``spark-submit`` / ``spark-defaults.conf`` as usual.
@@ -31,7 +32,29 @@ def jobs() -> dict:
     return found
 
 
+def import_files_main(argv: list[str]) -> int:
+    """Import department and staff CSV files (plain or gzipped) into a new dataset folder."""
+    parser = argparse.ArgumentParser(prog="orgframe import-files", description=import_files_main.__doc__)
+    parser.add_argument("department_csv")
+    parser.add_argument("staff_csv", help="file, folder or glob of staff CSV files")
+    parser.add_argument("target", help="dataset folder to create (must not exist)")
+    parser.add_argument("--quarantine", action="store_true", help="set bad lines aside instead of rejecting the import")
+    args = parser.parse_args(argv)
+
+    from pyspark.sql import SparkSession
+
+    from orgframe.plans.imports import import_files
+
+    spark = SparkSession.builder.appName("orgframe-import-files").getOrCreate()
+    import_files(spark, args.department_csv, args.staff_csv, args.target, quarantine=args.quarantine)
+    print(f"published {args.target}")
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "import-files":
+        return import_files_main(argv[1:])
     available = jobs()
     parser = argparse.ArgumentParser(prog="orgframe", description="Run one workforce data job.")
     parser.add_argument("job", choices=sorted(available))
