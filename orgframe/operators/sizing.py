@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows, counting no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, small: bool | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
 
     The count stops early, so the check costs a small job.  Larger inputs are
     returned unchanged and Spark (with adaptive execution) picks a shuffle join.
+    ``small`` passes in the result of an earlier :func:`is_small` check on a
+    table that bounds ``df`` (a projection or aggregate of it), saving the job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if small is None:
+        small = is_small(df, max_rows)
+    return F.broadcast(df) if small else df

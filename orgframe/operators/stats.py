@@ -62,22 +62,25 @@ def most_common_name(employee: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------- department cities
 
-def join_department(employee: DataFrame, department: DataFrame) -> DataFrame:
-    """Employee rows paired with their department (inner match on the id)."""
-    dept = broadcast_if_small(department.select("department_id", "department_name", "department_city"))
+def join_department(employee: DataFrame, department: DataFrame, department_small: bool | None = None) -> DataFrame:
+    """Employee rows paired with their department (inner match on the id).
+
+    ``department_small`` is an earlier size check of ``department``, if any.
+    """
+    dept = broadcast_if_small(department.select("department_id", "department_name", "department_city"), small=department_small)
     return employee.join(dept, employee[DEPT] == dept["department_id"], "inner").select(
         "employee_id", "employee_city", "department_id", "department_name", "department_city"
     )
 
 
-def outside_city_rows(employee: DataFrame, department: DataFrame) -> DataFrame:
-    joined = join_department(employee.select("employee_id", DEPT, "employee_city"), department)
+def outside_city_rows(employee: DataFrame, department: DataFrame, department_small: bool | None = None) -> DataFrame:
+    joined = join_department(employee.select("employee_id", DEPT, "employee_city"), department, department_small)
     return joined.filter(F.col("employee_city") != F.col("department_city"))
 
 
-def outside_department_city(employee: DataFrame, department: DataFrame) -> DataFrame:
+def outside_department_city(employee: DataFrame, department: DataFrame, department_small: bool | None = None) -> DataFrame:
     """hw2: employee rows whose city differs from their department's city."""
-    n = outside_city_rows(employee, department).agg(F.count(F.lit(1)))
+    n = outside_city_rows(employee, department, department_small).agg(F.count(F.lit(1)))
     return _one_row(employee.sparkSession, hw2=n.scalar())
 
 
@@ -245,11 +248,11 @@ def pay_gap_all_departments(employee: DataFrame, department: DataFrame) -> DataF
     )
 
 
-def widest_pay_gap(employee: DataFrame, department: DataFrame, k: int = 2) -> DataFrame:
+def widest_pay_gap(employee: DataFrame, department: DataFrame, k: int = 2, department_small: bool | None = None) -> DataFrame:
     """hw5 rows: the first ``k`` departments by ratio that have a department row."""
     top = pay_gap_ratios(employee).orderBy(F.desc_nulls_first("ratio"), F.asc(DEPT)).limit(k)
     top = top.withColumn("rank", F.row_number().over(_gap_order()).cast("int"))
-    dept = broadcast_if_small(department.select("department_id", "department_name"))
+    dept = broadcast_if_small(department.select("department_id", "department_name"), small=department_small)
     return top.join(dept, top[DEPT] == dept["department_id"], "inner").select(
         "rank", "department_id", "department_name", "ratio"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orgframe.operators import stats
+from orgframe.operators.sizing import is_small
 from orgframe.runtime import work_dir
 from orgframe.sources.tables import read_table
 
@@ -21,12 +22,14 @@ def build_report(employee: DataFrame, department: DataFrame) -> DataFrame:
     cross-joined and no table is collected.
     """
     spark = employee.sparkSession
-    hw5 = stats.widest_pay_gap(employee, department).agg(
+    # One size check of the department table serves both joins against it.
+    small = is_small(department)
+    hw5 = stats.widest_pay_gap(employee, department, department_small=small).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "department_name"))), lambda s: s["department_name"])
     )
     return spark.range(1).select(
         stats.most_common_name(employee).select("hw1").scalar().alias("hw1"),
-        stats.outside_department_city(employee, department).select("hw2").scalar().cast("bigint").alias("hw2"),
+        stats.outside_department_city(employee, department, small).select("hw2").scalar().cast("bigint").alias("hw2"),
         stats.paid_above_boss_count(employee).scalar().cast("bigint").alias("hw3"),
         stats.top_salary_department(employee, department).select("hw4").scalar().alias("hw4"),
         F.coalesce(hw5.scalar(), F.array().cast("array<string>")).alias("hw5"),
