@@ -34,8 +34,13 @@ def normalize_city(city="department_city") -> Column:
 
 
 def strip_one_cr(line="line") -> Column:
-    """Drop one trailing carriage return (CRLF line ends)."""
-    return F.regexp_replace(col_of(line), r"\r\z", "")
+    """Drop one trailing carriage return (CRLF line ends).
+
+    A suffix test and a substring rather than a regular expression, so each
+    line costs a byte comparison inside generated code.
+    """
+    c = col_of(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def is_digits(c) -> Column:
