@@ -18,6 +18,7 @@ Hashes only route text; whether phrases are equal is decided by the automata.
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import ahocorasick
@@ -130,35 +131,48 @@ def _cut_passages(table: pa.Table, answers: pa.Table, window: int, shards: int)
             for i, owner in zip(hits[first], owners[first], strict=True):
                 if (known := seen.get(key := int(s.key[i]))) is None:
                     text = raw[words.starts[s.begin[i]] : words.ends[s.end[i] + window - 1]]
-                    seen[key] = [int(s.anchor[i]) % shards, owner, b" ".join(text.split())]
+                    seen[key] = [int(s.anchor[i]), owner, b" ".join(text.split())]
                 elif owner < known[1]:
                     known[1] = owner
     block = table.column("block")[0].as_py() if table.num_rows else 0
-    shard, owner, passage = zip(*seen.values(), strict=True) if seen else ((), (), ())
+    anchor, owner, passage = zip(*seen.values(), strict=True) if seen else ((), (), ())
+    anchor = np.array(anchor, np.uint64)
     return pa.table({
-        "shard": pa.array(shard, pa.int64()), "block": pa.array([block] * len(seen), pa.int64()),
+        "shard": pa.array((anchor % np.uint64(shards)).astype(np.int64)), "block": pa.array([block] * len(seen), pa.int64()),
+        "anchor": pa.array(anchor.view(np.int64)),
         "key": pa.array(np.fromiter(seen, np.uint64, len(seen)).view(np.int64)),
         "owner": pa.array(owner, pa.int64()), "passage": pa.array(passage, pa.binary()),
     })
 
 
+def _letter(number: int) -> str:
+    """A letter of its own for each number, leaving out the code points reserved for surrogates."""
+    return chr(number if number < 0xD800 else number + 0x800)
+
+
 def _locate_phrases(table: pa.Table, window: int) -> pa.Table:
     """Compiles a shard's phrases into an automaton and reports, for each passage, the first owner of its phrases."""
     owners = table.column("owner").to_numpy()
-    passages = table.column("passage").to_pylist()
+    passages, anchors = table.column("passage").to_pylist(), table.column("anchor").to_pylist()
     first: dict[bytes, int] = {}
-    for i in np.argsort(owners, kind="stable"):
-        first.setdefault(passages[i], int(owners[i]))
-    numbers: dict[bytes, int] = {}
-    coded = {p: tuple(numbers.setdefault(w, len(numbers)) for w in p.split(b" ")) for p in first}
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for passage, owner in first.items():  # by ascending owner, so that the first entry of a phrase stays
-        code = coded[passage]
-        for at in range(len(code) - window + 1):
-            if (phrase := code[at : at + window]) not in automaton:
-                automaton.add_word(phrase, owner)
+    anchor_of: dict[bytes, int] = {}
+    for i in np.argsort(-owners, kind="stable"):  # so that the smallest owner stays
+        first[passages[i]] = int(owners[i])
+        anchor_of[passages[i]] = anchors[i]
+    variants = Counter(anchor_of.values())
+    letters: dict[bytes, str] = {}  # a shard's words as single letters: the automaton then works on short strings
+    coded = {p: "".join([letters.setdefault(w, _letter(len(letters))) for w in p.split(b" ")]) for p in first}
+    automaton = ahocorasick.Automaton()
+    for passage, code in sorted(coded.items(), key=lambda item: -first[item[0]]):
+        # Equal phrases have equal anchors.  Where an anchor has one passage, that passage is the phrase.
+        span = len(code) if variants[anchor_of[passage]] == 1 else window
+        for at in range(len(code) - span + 1):
+            automaton.add_word(code[at : at + span], first[passage])
     automaton.make_automaton()
-    located = {p: [owner for _, owner in automaton.iter(code)] for p, code in coded.items()}
+    located = {}
+    for passage, code in coded.items():
+        hits = [owner for _, owner in automaton.iter(code)]
+        located[passage] = hits * (len(code) - window + 1) if variants[anchor_of[passage]] == 1 else hits
     return pa.table({
         "block": table.column("block"), "key": table.column("key"),
         "owners": pa.array([located[p] for p in passages], pa.list_(pa.int64())),
@@ -246,7 +260,7 @@ def remove_repeats(
     recurring = anchors.groupBy("shard").applyInArrow(_keep_recurring, "block long, anchors binary")
     passages = by_block.cogroup(recurring.groupBy("block")).applyInArrow(
         lambda t, a: _cut_passages(t, a, window, shards),
-        "shard long, block long, key long, owner long, passage binary",
+        "shard long, block long, anchor long, key long, owner long, passage binary",
     )
     located = passages.groupBy("shard").applyInArrow(
         lambda t: _locate_phrases(t, window), "block long, key long, owners array<long>"
