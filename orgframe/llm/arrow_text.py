@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20  # texts handled in one array pass; bounds a task's memory
+CHUNK_BYTES = 1 << 20  # texts handled in one array pass; bounds a task's memory
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -32,8 +32,8 @@ SEPARATOR = 0  # id that closes each document
 SENTENCE_CUT = 1.0  # padding tokens that an unbroken document is worth
 INNER_CUT = 4.0  # and an unbroken sentence
 INNER_EVERY = 48  # tokens between possible cuts within a sentence
-REMEMBERED_WORDS = 400_000  # ids kept by word in each worker
-_RUN_BYTES = 8 << 20
+REMEMBERED_WORDS = 300_000  # ids kept by word in each worker
+_RUN_BYTES = 4 << 20
 
 
 # How byte-level BPE splits a text before merging.
