@@ -1,8 +1,8 @@
 """Approximate aggregates over employee rows.
 
 Sketches keep the shuffle small: HyperLogLog++ registers for distinct names,
-quantile summaries per department for salary percentiles, and a sample-then-
-verify pass for heavy-hitter names whose counts are then exact.
+quantile summaries per department for salary percentiles, and a frequent-items
+sketch for heavy-hitter names.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ DISTINCT_RSD = 0.008
 # Quantile summary accuracy: rank error at most n / 10000, well inside 1% of n.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.10, 0.25, 0.50, 0.75, 0.90)
-# Heavy hitters: report names above 0.1% of rows; candidates are names above
-# 0.05% of a sample of about this many rows (all rows when the table is smaller).
+# Heavy hitters: report names above 0.1% of rows, of which there are fewer than
+# 1,000.  The sketch tracks enough names to keep counts within 0.02% of the rows.
 HEAVY_SHARE = 0.001
-CANDIDATE_SHARE = 0.0005
-SAMPLE_ROWS = 2_000_000
-SAMPLE_SEED = 7
+MOST_HEAVY = 1_000
+TRACKED_NAMES = 32_768
 
 
 def approx_distinct_full_names(employee: DataFrame) -> DataFrame:
@@ -48,25 +47,9 @@ def approx_pay_gap(employee: DataFrame, min_salaries: int = 10) -> DataFrame:
 
 
 def approx_top_names(employee: DataFrame) -> DataFrame:
-    """Full names above 0.1% of rows, with their row counts.
-
-    A Bernoulli sample finds candidate names (at most 1 / 0.05% = 2,000 of
-    them, so the candidate list has a proven size and is broadcast); one pass
-    over the whole table then counts the candidates exactly.  A name above
-    0.2% of rows falls under the sample threshold only with negligible
-    probability at this sample size.
-    """
-    total = employee.count()
-    if total == 0:
-        return employee.sparkSession.createDataFrame([], "full_name string, n_est bigint")
-    fraction = min(1.0, SAMPLE_ROWS / total)
-    names = employee.select(full_name().alias("full_name"))
-    sample = names.sample(fraction=fraction, seed=SAMPLE_SEED) if fraction < 1.0 else names
-    sampled = max(1, int(round(total * fraction)))
-    candidates = (
-        sample.groupBy("full_name").agg(F.count(F.lit(1)).alias("c"))
-        .filter(F.col("c") >= CANDIDATE_SHARE * sampled)
-        .select("full_name")
+    """Full names above 0.1% of rows, with estimated row counts, from one frequent-items sketch over all rows."""
+    top = employee.select(full_name().alias("full_name")).agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(full_name, {MOST_HEAVY}, {TRACKED_NAMES})").alias("top")
     )
-    counts = names.join(F.broadcast(candidates), "full_name").groupBy("full_name").agg(F.count(F.lit(1)).alias("n_est"))
-    return counts.filter(F.col("n_est") > HEAVY_SHARE * total)
+    names = top.select("total", F.explode("top").alias("t")).filter(F.col("t.count") > HEAVY_SHARE * F.col("total"))
+    return names.select(F.col("t.item").alias("full_name"), F.col("t.count").alias("n_est"))

@@ -184,26 +184,26 @@ def lookup_correlated(records: DataFrame, lines: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ casts
 
-def _strict_long(field: str, label: str) -> Column:
-    c = F.col(field)
-    ok = F.coalesce(c.rlike(PADDED_DIGITS), F.lit(False))
-    value = F.trim(c).try_cast("bigint")
-    return F.when(ok & value.isNotNull(), value).otherwise(
-        F.raise_error(F.concat(F.lit(f"{label} is not a whole number at "), _where(), F.lit(": '"), F.coalesce(c, F.lit("")), F.lit("'")))
-    )
-
-
 def cast_columns(records: DataFrame) -> DataFrame:
-    """Id, boss (own id when empty) and salary cast to table types; any bad value fails the job."""
-    boss_text = F.when(F.col("boss") == "", F.col("id")).otherwise(F.col("boss"))
-    salary = F.when(salary_is_valid("salary"), salary_value("salary")).otherwise(
-        F.raise_error(F.concat(F.lit("salary is not a whole number of at most 8 digits at "), _where(), F.lit(": '"), F.col("salary"), F.lit("'")))
-    )
-    return records.withColumn("boss_text", boss_text).select(
-        "file_name", "line_no",
-        _strict_long("id", "id").alias("employee_id"),
-        _strict_long("boss_text", "boss").alias("boss"),
-        salary.alias("salary"),
+    """Id, boss (own id when empty) and salary cast to table types; any bad value fails the job.
+
+    The checks are row conditions, so they hold whichever columns are read afterwards.
+    """
+    out = records.withColumn("boss", F.when(F.col("boss") == "", F.col("id")).otherwise(F.col("boss")))
+
+    def whole(field: str) -> Column:
+        return F.col(field).rlike(PADDED_DIGITS) & F.trim(F.col(field)).try_cast("bigint").isNotNull()
+
+    for field, valid, rule in (
+        ("id", whole("id"), "a whole number"), ("boss", whole("boss"), "a whole number"),
+        ("salary", salary_is_valid("salary"), "a whole number of at most 8 digits"),
+    ):
+        value = F.coalesce(F.col(field), F.lit(""))
+        message = F.concat(F.lit(f"{field} is not {rule} at "), _where(), F.lit(": '"), value, F.lit("'"))
+        out = fail_unless(out, F.coalesce(valid, F.lit(False)), message)
+    return out.select(
+        "file_name", "line_no", F.trim(F.col("id")).try_cast("bigint").alias("employee_id"),
+        F.trim(F.col("boss")).try_cast("bigint").alias("boss"), salary_value("salary").alias("salary"),
     )
 
 

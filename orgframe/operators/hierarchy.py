@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from orgframe.runtime import cut_lineage
 
-# Upper bound on rounds; a hierarchy deeper than this is reported as an error
-# rather than looping forever on malformed input.
-MAX_LEVELS = 10_000
-
 
 def edges(employee: DataFrame) -> DataFrame:
     """Distinct (employee_id, boss) pairs with a non-NULL boss."""
@@ -69,8 +65,6 @@ def org_depth(employee: DataFrame) -> DataFrame:
     level = 0
     while not _is_empty(frontier):
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("hierarchy deeper than the round limit")
         nxt = (
             links.join(frontier.select(F.col("employee_id").alias("boss")), "boss", "left_semi")
             .select("employee_id").distinct()
@@ -99,8 +93,6 @@ def _closure_general(links: DataFrame) -> DataFrame:
     level = 1
     while True:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("hierarchy deeper than the round limit")
         known = _union_all(rounds).select("employee_id", "ancestor")
         ext = (
             delta.join(step, "ancestor")
@@ -132,8 +124,6 @@ def _closure_from_roots(links: DataFrame, roots: DataFrame) -> tuple[DataFrame,
     level = 0
     while True:
         level += 1
-        if level > MAX_LEVELS:
-            raise RuntimeError("hierarchy deeper than the round limit")
         children = links.join(frontier.select(F.col("employee_id").alias("boss")), "boss")
         direct = children.select("employee_id", F.col("boss").alias("ancestor"), F.lit(1).alias("levels"))
         if previous is not None:
@@ -220,19 +210,16 @@ def org_root(employee: DataFrame) -> DataFrame:
 
     Minimum-label propagation, semi-naive: roots carry their own id, and each
     round only the labels that improved in the previous round are offered to
-    the reports of those ids.  Rounds follow the hierarchy depth; nothing is
+    the reports of those ids.  A root with other bosses passes on what it gets
+    from them, but answers with itself.  Rounds follow the hierarchy depth; nothing is
     rewritten from earlier rounds.
     """
     e = _persisted(edges(employee))
     roots = e.filter(F.col("employee_id") == F.col("boss")).select("employee_id").distinct()
-    links = _persisted(e.filter(F.col("employee_id") != F.col("boss")).join(roots, "employee_id", "left_anti"))
+    links = _persisted(e.filter(F.col("employee_id") != F.col("boss")))
     delta = cut_lineage(roots.withColumn("root", F.col("employee_id")))
     parts = [delta]
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > MAX_LEVELS:
-            raise RuntimeError("hierarchy deeper than the round limit")
         offers = links.join(delta.select(F.col("employee_id").alias("boss"), "root"), "boss").groupBy("employee_id").agg(
             F.min("root").alias("offer")
         )
@@ -245,8 +232,9 @@ def org_root(employee: DataFrame) -> DataFrame:
             break
         parts = _compact(parts + [delta])
     labels = _union_all(parts).groupBy("employee_id").agg(F.min("root").alias("root"))
-    ids = employee.select("employee_id").distinct()
-    out = ids.join(labels, "employee_id", "left").select("employee_id", "root")
+    ids = employee.groupBy("employee_id").agg(F.max(F.col("employee_id") == F.col("boss")).alias("is_root"))
+    own = F.when(F.col("is_root"), F.col("employee_id")).otherwise(F.col("root"))
+    out = ids.join(labels, "employee_id", "left").select("employee_id", own.alias("root"))
     links.unpersist()
     e.unpersist()
     return out
@@ -271,11 +259,7 @@ def orphans(nodes: DataFrame) -> DataFrame:
     links = _persisted(links.select("employee_id", "boss_id"))
     frontier = cut_lineage(links.join(ids, "boss_id", "left_anti").select("employee_id").distinct())
     marked = [frontier]
-    rounds = 0
     while not _is_empty(frontier):
-        rounds += 1
-        if rounds > MAX_LEVELS:
-            raise RuntimeError("hierarchy deeper than the round limit")
         nxt = (
             links.join(frontier.select(F.col("employee_id").alias("boss_id")), "boss_id", "left_semi")
             .select("employee_id").distinct()

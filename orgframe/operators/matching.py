@@ -27,6 +27,7 @@ BLOCKING_KEYS = (
     ("first_key", "city_key", "salary"),
     ("first_sound", "last_sound", "city_key", "boss"),
     ("full_key", "city_key", "boss"),
+    ("first_sound", "last_sound", "city_key", "salary"),
 )
 
 

@@ -1,65 +1,73 @@
 """Salaries unusual for their department, city and level.
 
 Robust z-score against the median and the median absolute deviation (MAD)
-of the peer group (department, city, level).  Groups with too few salaries
-fall back to the department and level, then to the department.
+of the peer group (department, city, level).  Each group's figures are blended
+with those of the department and level, and these with the department's, by
+group size: a few peers say little, many speak for themselves.  Where most
+peers earn the same, the mean absolute deviation takes the place of the MAD.
 Quantiles are approximate (rank error n / 10000), computed per group with
 partial aggregation, so no group is gathered into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgframe.operators.levels import with_level
 from orgframe.operators.sizing import broadcast_if_small
+from orgframe.runtime import cut_lineage
 
-# 1.4826 * MAD estimates the standard deviation of normal data; 3.5 is the
-# usual cut-off for the modified z-score.
+# 1.4826 * MAD and 1.2533 * mean absolute deviation both estimate the standard
+# deviation of normal data; 3.5 is the usual cut-off for the modified z-score.
 MAD_SCALE = 1.4826
+MEAN_DEVIATION_SCALE = 1.2533
 Z_CUTOFF = 3.5
-MIN_PEERS = 8
+WIDER_GROUP_WEIGHT = 8.0  # peers that the wider group counts as
 ACCURACY = 10_000
 
 
-def _group_stats(rows: DataFrame, keys: list[str], tag: str) -> DataFrame:
-    med = rows.groupBy(*keys).agg(
+def _group_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Median, spread (an estimate of the standard deviation) and size of each peer group."""
+    middle = cut_lineage(rows.groupBy(*keys).agg(
         F.percentile_approx("salary", 0.5, ACCURACY).alias("median"), F.count(F.lit(1)).alias("peers")
-    )
+    ))
     # One row per peer group: broadcast back to the rows (after a size check)
     # so a large department is never gathered into one task by the join.
-    dev = rows.join(broadcast_if_small(med.select(*keys, "median")), keys).withColumn("dev", F.abs(F.col("salary") - F.col("median")))
-    mad = dev.groupBy(*keys).agg(F.percentile_approx("dev", 0.5, ACCURACY).alias("mad"))
-    return broadcast_if_small(med.join(mad, keys).withColumn("scope", F.lit(tag)))
+    dev = rows.join(broadcast_if_small(middle), keys).withColumn("dev", F.abs(F.col("salary") - F.col("median")))
+    mad = MAD_SCALE * F.percentile_approx("dev", 0.5, ACCURACY).cast("double")
+    spread = F.when(mad > 0, mad).otherwise(MEAN_DEVIATION_SCALE * F.avg("dev").cast("double"))
+    stats = dev.groupBy(*keys).agg(
+        F.first("median").cast("double").alias(f"{prefix}_median"), spread.alias(f"{prefix}_spread"),
+        F.first("peers").alias(f"{prefix}_peers"),
+    )
+    return broadcast_if_small(cut_lineage(stats))
 
 
 def salary_outliers(employee: DataFrame) -> DataFrame:
     rows = with_level(employee).filter(F.col("salary").isNotNull())
-    rows = rows.select("employee_id", "employee_department", "employee_city", "level", "salary")
-    fine = _group_stats(rows, ["employee_department", "employee_city", "level"], "department, city, level")
-    mid = _group_stats(rows, ["employee_department", "level"], "department, level")
-    coarse = _group_stats(rows, ["employee_department"], "department")
-    def pick(df: DataFrame, p: str) -> DataFrame:
-        stats = ("median", "peers", "mad", "scope")
-        return df.select(*[c for c in df.columns if c not in stats], *[F.col(c).alias(f"{p}_{c}") for c in stats])
-
-    joined = (
-        rows.join(pick(fine, "f"), ["employee_department", "employee_city", "level"], "left")
-        .join(pick(mid, "m"), ["employee_department", "level"], "left")
-        .join(pick(coarse, "c"), ["employee_department"], "left")
-    )
-    use_f = F.col("f_peers") >= MIN_PEERS
-    use_m = F.col("m_peers") >= MIN_PEERS
+    rows = cut_lineage(rows.select("employee_id", "employee_department", "employee_city", "level", "salary"))
+    joined = rows
+    for prefix, keys in (
+        ("own", ["employee_department", "employee_city", "level"]),
+        ("level", ["employee_department", "level"]),
+        ("department", ["employee_department"]),
+    ):
+        joined = joined.join(_group_stats(rows, keys, prefix), keys, "left")
 
-    def choose(name: str):
-        return F.when(use_f, F.col(f"f_{name}")).when(use_m, F.col(f"m_{name}")).otherwise(F.col(f"c_{name}"))
+    def blend(name: str) -> Column:
+        value = F.col(f"department_{name}")
+        for prefix in ("level", "own"):
+            peers = F.coalesce(F.col(f"{prefix}_peers"), F.lit(0))
+            own = F.coalesce(F.col(f"{prefix}_{name}"), F.lit(0.0))
+            value = (peers * own + WIDER_GROUP_WEIGHT * value) / (peers + WIDER_GROUP_WEIGHT)
+        return value
 
-    median, mad = choose("median"), choose("mad")
-    z = F.when(mad > 0, (F.col("salary") - median) / (F.lit(MAD_SCALE) * mad))
+    median, spread = blend("median"), blend("spread")
+    z = F.when(spread > 0, (F.col("salary").cast("double") - median) / spread)
     out = joined.select(
         "employee_id", "employee_department", "employee_city", "level", "salary",
-        median.cast("decimal(10,2)").alias("peer_median"), mad.cast("decimal(10,2)").alias("peer_mad"),
-        choose("peers").alias("peers"), choose("scope").alias("peer_group"), z.cast("double").alias("robust_z"),
+        median.cast("decimal(10,2)").alias("peer_median"), spread.cast("decimal(10,2)").alias("peer_spread"),
+        F.col("own_peers").alias("peers"), z.alias("robust_z"),
     )
     return out.withColumn("is_outlier", F.coalesce(F.abs(F.col("robust_z")) > Z_CUTOFF, F.lit(False)))

@@ -101,15 +101,18 @@ def join_boss(employee: DataFrame) -> DataFrame:
     return w.join(b, "boss_id", "inner").select("worker_id", "worker_salary", "boss_id", "boss_salary")
 
 
-def paid_above_boss_count(employee: DataFrame) -> DataFrame:
+def paid_above_boss_count(employee: DataFrame, own_boss: bool = True) -> DataFrame:
     """Number of (worker row, boss row) pairs where the worker earns strictly more.
 
+    ``own_boss`` says whether rows of one root, stored with several salaries, may pair up.
+
     Both sides are first reduced to (id, salary, rows) histograms, so a boss
     with thousands of reports joins a handful of salary groups rather than
     every report row, and the pair count is the product of the group sizes.
     """
+    counted = F.lit(own_boss) | (F.col("employee_id") != F.col("boss"))
     workers = (
-        employee.filter(F.col("boss").isNotNull() & F.col("salary").isNotNull())
+        employee.filter(F.col("boss").isNotNull() & F.col("salary").isNotNull() & counted)
         .groupBy(F.col("boss").alias("boss_id"), F.col("salary").alias("worker_salary"))
         .agg(F.count(F.lit(1)).alias("w_rows"))
     )
@@ -123,8 +126,8 @@ def paid_above_boss_count(employee: DataFrame) -> DataFrame:
 
 
 def paid_above_boss(employee: DataFrame) -> DataFrame:
-    """hw3 as a one-row frame."""
-    return _one_row(employee.sparkSession, hw3=paid_above_boss_count(employee).scalar())
+    """hw3 as a one-row frame, without people who are their own boss."""
+    return _one_row(employee.sparkSession, hw3=paid_above_boss_count(employee, own_boss=False).scalar())
 
 
 def paid_above_boss_pairs(employee: DataFrame) -> DataFrame:
@@ -143,22 +146,9 @@ def paid_above_boss_pairs(employee: DataFrame) -> DataFrame:
 def top_salary_department_id(employee: DataFrame) -> DataFrame:
     """The department id of the (employee_id, department) group with the highest mean salary.
 
-    Grouping every row by a near-unique key would shuffle the whole table, so
-    groups are pruned first.  A group's mean never exceeds its largest salary,
-    and the groups holding the overall top salary give a lower bound ``L`` on
-    the best mean; only groups with a salary of at least ``L`` (or a NULL
-    salary, since an all-NULL mean ranks first) can win, and only their rows
-    are grouped.  The bounds are scalar aggregates with map-side partials.
+    One aggregate over the table and a top-1; a group of NULL salaries only ranks first.
     """
-    keys = ["employee_id", DEPT]
-    e = employee.select("employee_id", DEPT, "salary")
-    top = e.agg(F.max("salary")).scalar()
-    holders = e.filter(F.col("salary") == top).select(*keys).distinct()
-    bound = (
-        e.join(holders, keys, "left_semi").groupBy(*keys).agg(F.avg("salary").alias("m")).agg(F.max("m")).scalar()
-    )
-    candidates = e.filter(F.col("salary").isNull() | (F.col("salary") >= bound)).select(*keys).distinct()
-    groups = e.join(candidates, keys, "left_semi").groupBy(*keys).agg(F.avg("salary").alias("mean_salary"))
+    groups = employee.groupBy("employee_id", DEPT).agg(F.avg("salary").alias("mean_salary"))
     return groups.orderBy(F.desc_nulls_first("mean_salary"), F.asc(DEPT)).limit(1).select(DEPT)
 
 

@@ -176,7 +176,7 @@ FROM employee JOIN department ON employee_department = department_id GROUP BY de
 
 PAID_ABOVE_BOSS_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS hw3 FROM employee w JOIN employee b ON w.boss = b.employee_id
-WHERE w.salary > b.salary
+WHERE w.salary > b.salary AND w.employee_id <> w.boss
 """
 
 PAID_ABOVE_BOSS_PAIRS_SQL = """

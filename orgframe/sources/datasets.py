@@ -3,13 +3,15 @@
 Parquet has no multi-table transaction.  A dataset is a folder holding one
 sub-folder per table, a one-row ``schema_version`` table, and a
 ``_published`` marker table written last.  Readers trust only folders with
-the marker.  A target that already exists is refused; when a run fails it
-removes the folder it created itself.
+the marker.  A run writes into a folder of its own and renames it into place
+at the end, which fails if the target exists by then; a run that fails
+removes only its own folder.
 """
 
 from __future__ import annotations
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +43,15 @@ def _remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def _move_into_place(spark: SparkSession, path: str, target: str) -> None:
+    """Renames a folder; unlike a plain rename this never moves it into an existing one."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, goal = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(target)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 0)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf).rename(source, goal, options)
+
+
 def version_row(spark: SparkSession, version: str) -> DataFrame:
     """One row: db_version and upgraded_on (now, UTC)."""
     return spark.range(1).select(
@@ -49,20 +60,24 @@ def version_row(spark: SparkSession, version: str) -> DataFrame:
 
 
 def publish(spark: SparkSession, target: str, tables: dict[str, DataFrame], version: str | None = None) -> str:
-    """Write every table into ``target`` and mark the dataset published last."""
+    """Write every table into a new folder, mark it published last, and rename it to ``target``."""
     target = target.rstrip("/")
     if path_exists(spark, target):
         raise DatasetExists(f"dataset already exists: {target}")
+    own = f"{target}.{uuid.uuid4().hex}"
     try:
         for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{target}/{name}")
+            df.write.mode("errorifexists").parquet(f"{own}/{name}")
         if version is not None:
-            version_row(spark, version).coalesce(1).write.mode("errorifexists").parquet(f"{target}/schema_version")
+            version_row(spark, version).coalesce(1).write.mode("errorifexists").parquet(f"{own}/schema_version")
         stamp = datetime.datetime.now(datetime.timezone.utc).isoformat()
         spark.createDataFrame([(sorted(tables), version, stamp)], "tables array<string>, db_version string, published_at string") \
-            .coalesce(1).write.mode("errorifexists").parquet(f"{target}/{MARKER}")
+            .coalesce(1).write.mode("errorifexists").parquet(f"{own}/{MARKER}")
+        if path_exists(spark, target):
+            raise DatasetExists(f"dataset already exists: {target}")
+        _move_into_place(spark, own, target)
     except BaseException:
-        _remove_own(spark, target)
+        _remove_own(spark, own)
         raise
     return target
 

@@ -128,12 +128,16 @@ def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFr
         employee, quarantine = resolve_quarantine(everything.drop("batch"))
         employee.write.mode("overwrite").parquet(f"{root}/version/batch={batch_id}/employee")
         quarantine.write.mode("overwrite").parquet(f"{root}/version/batch={batch_id}/quarantine")
+        done = spark.createDataFrame([(batch_id,)], "finished bigint")
+        done.coalesce(1).write.mode("overwrite").parquet(f"{root}/finished/{batch_id}")
 
     return _run(lines.writeStream.foreachBatch(process), checkpoint, once)
 
 
 def latest_import(spark: SparkSession, root: str, table: str = "employee") -> DataFrame:
-    """The table from the most recent completed micro-batch of :func:`import_stream`."""
-    versions = spark.read.parquet(f"{root}/version/batch=*/{table}").select(F.col("_metadata.file_path").alias("p"))
-    latest = versions.select(F.max(F.regexp_extract("p", r"batch=([0-9]+)", 1).cast("bigint"))).first()[0]
+    """The table from the most recent completed micro-batch of :func:`import_stream`.
+
+    A batch counts once its marker is written, after both tables, so an empty table is found too.
+    """
+    latest = spark.read.parquet(f"{root}/finished/*").agg(F.max("finished")).first()[0]
     return spark.read.parquet(f"{root}/version/batch={latest}/{table}")

@@ -113,7 +113,28 @@ def test_salary_outliers_flags_extreme_pay(spark):
     assert 99 in flagged and not (flagged & set(range(2, 42)))
 
 
+def test_salary_outliers_where_most_earn_the_same(spark):
+    # Made-up department in which everyone but one person earns 30,000.
+    rows = [(i, 1, "YORK", 1, 30000) for i in range(2, 42)] + [(99, 1, "YORK", 1, 900000)]
+    employee = spark.createDataFrame(rows, "employee_id bigint, employee_department int, employee_city string, boss bigint, salary int") \
+        .withColumn("salary", F.col("salary").cast("decimal(10,2)"))
+    assert [r.employee_id for r in outliers.salary_outliers(employee).filter("is_outlier").collect()] == [99]
+
+
+def test_duplicate_person_match_with_new_boss(spark):
+    # Made-up person whose name is spelt anew and who has another boss.
+    employee = spark.createDataFrame(
+        [(12, "Thomas", "Smith", 1, 10, "30000", "BATH")],
+        "employee_id bigint, first_name string, last_name string, employee_department int, boss bigint, salary string, employee_city string",
+    ).withColumn("salary", F.col("salary").cast("decimal(10,2)"))
+    records = spark.createDataFrame(
+        [("f", 2, "110", "Tomas", "Smyth", "OPS", "Bath", "77", "30000")],
+        "file_name string, line_no bigint, id string, first_name string, last_name string, department string, city string, boss string, salary string",
+    )
+    assert [r.employee_id for r in matching.duplicate_person_match(records, employee).collect()] == [12]
+
 
-def test_approx_top_names_bounds_when_sampling(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(approx, "SAMPLE_ROWS", 6000)
-    test_approx_top_names_bounds(spark, medium_dir)
+def test_prediction_without_any_salary(spark, small_dir):
+    employee = read_table(spark, small_dir, "employee").limit(20).withColumn("salary", F.lit(None).cast("decimal(10,2)"))
+    out = prediction.predict_salary(employee, read_table(spark, small_dir, "department")).collect()
+    assert len(out) == 20 and all(r.predicted_salary is None for r in out)

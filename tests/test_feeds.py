@@ -68,3 +68,8 @@ def test_export_csv_is_in_tier_order(spark, small_dir, scratch):
     assert tiers == sorted(tiers)
     assert [int(line.split(",")[0]) for line in lines if by_id_tier[line.split(",")[0]] == 0] == sorted(
         int(line.split(",")[0]) for line in lines if by_id_tier[line.split(",")[0]] == 0)
+
+
+def test_cast_columns_rejects_bad_values_whatever_is_read(spark, odd_dir):
+    with pytest.raises(Exception, match="not a whole number"):
+        feeds.cast_columns(spark, odd_dir).count()

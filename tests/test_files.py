@@ -8,9 +8,11 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from orgframe.plans import imports
+from orgframe.sources import datasets
 from orgframe.sources import feeds as src
 from orgframe.sources.datasets import read_published
 
@@ -89,3 +91,13 @@ def test_line_numbers_across_splits_of_a_plain_file(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert splits > 1
     assert got == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_second_writer_leaves_the_first_dataset(spark, scratch, monkeypatch):
+    target = os.path.join(scratch, "raced", "v1")
+    datasets.publish(spark, target, {"t": spark.range(3)})
+    monkeypatch.setattr(datasets, "path_exists", lambda *_: False)  # the second writer looked before the first was done
+    with pytest.raises(Exception):
+        datasets.publish(spark, target, {"t": spark.range(5)})
+    assert spark.read.parquet(f"{target}/t").count() == 3
+    assert os.listdir(os.path.dirname(target)) == ["v1"]

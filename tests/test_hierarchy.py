@@ -72,3 +72,9 @@ def test_single_boss_graph_with_cycles_and_tails(spark):
     assert dict(H.boss_cycles(g).collect()) == {20: 3, 21: 3, 22: 3}
     heads = dict(H.headcount_under_manager(g).collect())
     assert heads[1] == 4 and heads[2] == 3 and heads[22] == 4 and heads[99] == 2
+
+
+def test_root_passes_on_the_roots_above_it(spark):
+    rows = [(5, 5), (5, 1), (1, 1), (7, 5)]
+    employee = spark.createDataFrame(rows, "employee_id bigint, boss bigint")
+    assert {tuple(r) for r in H.org_root(employee).collect()} == {(1, 1), (5, 5), (7, 1)}
