@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgframe.llm import chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
+from orgframe.llm import binary_codes, chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
 from orgframe.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -29,6 +29,14 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
 
 
+def nearest_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors whose sign bits differ least from those of every hundredth vector."""
+    usable = F.when(vectors.usable(F.col("embedding")), F.col("embedding"))
+    return binary_codes.nearest_codes(
+        read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 20, "vec_id", binary_codes.sign_code(usable)
+    )
+
+
 def formatted_conversations(rows: DataFrame) -> DataFrame:
     """Digests of all conversations, read back from their formatted text and its loss mask."""
     done = chat.format_conversations(rows).select(

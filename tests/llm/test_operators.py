@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orgframe.llm import chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
+from orgframe.llm import binary_codes, chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
 
 DOCS = "doc_id long, text string, lang string, source string, row string, key string"
 
@@ -283,6 +283,30 @@ def test_nearest_vectors_recall(spark):
     assert hits / (20 * len(by_query)) >= 0.9
 
 
+def test_nearest_codes_are_exact(spark, monkeypatch):
+    pick = random.Random(8)
+    centres = [pick.getrandbits(64) for _ in range(5)]
+    codes = [pick.choice(centres) ^ sum(1 << b for b in pick.sample(range(64), pick.randint(0, 12))) for _ in range(400)]
+    codes += [pick.getrandbits(64) for _ in range(200)] + [codes[0]] * 60
+    rows = [(i, c - (1 << 64) if c >> 63 else c) for i, c in enumerate(codes)]
+    table = spark.createDataFrame([*rows, rows[10], (None, 5), (2000, None)], "vec_id long, code long")
+    monkeypatch.setattr(binary_codes, "PART_CODES", 150)
+    monkeypatch.setattr(binary_codes, "BLOCK_QUERIES", 7)
+    found = binary_codes.nearest_codes(table, F.col("vec_id") % 20 == 0, 9, "vec_id", F.col("code"))
+    answers = collections.defaultdict(list)
+    for r in found.orderBy("query_id", "rank").collect():
+        answers[r.query_id].append((r.distance, r.vec_id))
+    assert answers == {
+        q: sorted(((codes[q] ^ c).bit_count(), i) for i, c in enumerate(codes) if i != q)[:9] for q in range(0, len(codes), 20)
+    }
+
+
+def test_sign_code(spark):
+    vector = [1.0 if i in (0, 5, 63) else -1.0 for i in range(64)]
+    table = spark.createDataFrame([(vector,), (None,)], "v array<float>")
+    assert [r[0] for r in table.select(binary_codes.sign_code(F.col("v"))).collect()] == [1 + 32 - (1 << 63), None]
+
+
 def test_chat_layouts_and_round_trip(spark):
     # Made-up records, one for each layout, with texts that imitate marks.
     records = [
