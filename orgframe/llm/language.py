@@ -141,7 +141,8 @@ def identify(
     """
     text = F.col(text_column)
     known = docs.where(train & F.col(language_column).isNotNull() & text.isNotNull()).select(
-        text.cast("binary").alias("text"), F.col(language_column).cast("string").alias("language")
+        text.cast("binary").alias("text"), F.col(language_column).cast("string").alias("language"),
+        F.xxhash64(id_column, text).alias("key"),
     )
     trees = train_trees(known, per_language)
     rows = docs.select(

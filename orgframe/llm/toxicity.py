@@ -185,7 +185,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray) -> Field:
     return Field(weights.astype(np.float32), moves)
 
 
-def _train(rows: DataFrame, per_label: int) -> Field:
+def _train(sample: DataFrame) -> Field:
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by("text")
         toxic = np.asarray(table.column("toxic"))
@@ -193,8 +193,7 @@ def _train(rows: DataFrame, per_label: int) -> Field:
         field = fit(table.column("text").combine_chunks(), toxic, stands_for)
         return pa.table({"weights": pa.array([field.weights.tobytes()]), "moves": pa.array([field.moves.tobytes()])})
 
-    sample = sample_by_label(rows, "toxic", per_label).select("text", "toxic", "size", F.lit(0).alias("all"))
-    found = sample.groupBy("all").applyInArrow(run, "weights binary, moves binary").first()
+    found = sample.select("text", "toxic", "size", F.lit(0).alias("all")).groupBy("all").applyInArrow(run, "weights binary, moves binary").first()
     if found is None:
         return Field(np.zeros(BUCKETS + 1, np.float32), np.zeros((2, 2)))
     return Field(np.frombuffer(found["weights"], np.float32), np.frombuffer(found["moves"]).reshape(2, 2))
@@ -228,10 +227,12 @@ def score_toxicity(
     marks = labels.where(F.col(label_column).isin(0, 1)).groupBy(F.col(id_column).alias("_id")).agg(
         (F.max(label_column) == 1).alias("toxic")
     )
-    known = docs.where(train & F.col(text_column).isNotNull()).select(
-        F.col(id_column).alias("_id"), F.col(text_column).cast("binary").alias("text")
-    ).join(marks, "_id")
-    shared = docs.sparkSession.sparkContext.broadcast(_train(known, per_label))
+    key = F.xxhash64(id_column, text_column).alias("key")
+    known = docs.where(train & F.col(text_column).isNotNull()).select(F.col(id_column).alias("_id"), key).join(marks, "_id")
+    chosen = sample_by_label(known.select("key", "toxic"), "toxic", per_label).dropDuplicates(["key"])
+    # The sample is bounded by per_label, so it goes to the texts rather than the texts to it.
+    sample = docs.select(key, F.col(text_column).cast("binary").alias("text")).join(F.broadcast(chosen), "key")
+    shared = docs.sparkSession.sparkContext.broadcast(_train(sample))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         field = shared.value
