@@ -11,10 +11,10 @@ partial aggregation, so no group is gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orgframe.operators.levels import with_level
+from orgframe.operators.levels import MANAGER, ROOT, WORKER, with_level
 from orgframe.operators.sizing import broadcast_if_small
 from orgframe.runtime import cut_lineage
 
@@ -71,3 +71,40 @@ def salary_outliers(employee: DataFrame) -> DataFrame:
         F.col("own_peers").alias("peers"), z.alias("robust_z"),
     )
     return out.withColumn("is_outlier", F.coalesce(F.abs(F.col("robust_z")) > Z_CUTOFF, F.lit(False)))
+
+
+QUARTILE_FENCE = 1.5  # quartile distances beyond the quartiles at which a salary is an outlier
+
+
+def quartile_outliers(employee: DataFrame) -> DataFrame:
+    """Salaries far outside the quartiles of their department, city and level.
+
+    Quartiles are exact: they are read from each peer group's count per
+    salary, so a large group is reduced before it reaches one task.  City names
+    are compared upper-cased and without spaces at either end.  Someone whose
+    only report is themselves is no manager here.
+    """
+    peers = ["peer_department", "peer_city", "level"]
+    bosses = employee.filter(F.col("boss") != F.col("employee_id")).select(F.col("boss").alias("employee_id")).distinct()
+    level = (
+        F.when(F.col("boss").isNull() | (F.col("boss") == F.col("employee_id")), F.lit(ROOT))
+        .when(F.col("is_boss"), F.lit(MANAGER)).otherwise(F.lit(WORKER))
+    )
+    paid = employee.filter(F.col("salary").isNotNull()).join(bosses.withColumn("is_boss", F.lit(True)), "employee_id", "left")
+    rows = paid.select(
+        "employee_id", "employee_department", "employee_city", level.alias("level"), "salary",
+        F.coalesce(F.col("employee_department").cast("string"), F.lit("")).alias("peer_department"),
+        F.upper(F.trim("employee_city")).alias("peer_city"),
+    ).fillna("", ["peer_city"])
+    group = Window.partitionBy(*peers)
+    counts = rows.groupBy(*peers, "salary").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumn("upto", F.sum("n").over(group.orderBy("salary"))).withColumn("size", F.sum("n").over(group))
+    quartiles = cut_lineage(ranked.groupBy(*peers).agg(
+        F.min(F.when(F.col("upto") * 4 >= F.col("size"), F.col("salary"))).alias("lower_quartile"),
+        F.min(F.when(F.col("upto") * 4 >= F.col("size") * 3, F.col("salary"))).alias("upper_quartile"),
+    ))
+    fence = F.lit(QUARTILE_FENCE).cast("decimal(2,1)") * (F.col("upper_quartile") - F.col("lower_quartile"))
+    outside = (F.col("salary") < F.col("lower_quartile") - fence) | (F.col("salary") > F.col("upper_quartile") + fence)
+    return rows.join(broadcast_if_small(quartiles), peers).filter(outside).select(
+        "employee_id", "employee_department", "employee_city", "level", "salary", "lower_quartile", "upper_quartile"
+    )

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgframe.operators import feed, quality, tables
+from orgframe.operators import constraints, feed, quality, tables
 from orgframe.operators.loading import employee_rows, typed_lines
 from orgframe.runtime import work_dir
 from orgframe.schemas import DEPARTMENT_1_4, EMPLOYEE_1_4, EMPLOYEE_COLUMNS, SCHEMA_VERSION, conform
@@ -124,6 +124,14 @@ def materialize_tables(spark, data_dir):
     return read_published(spark, target, "employee")
 
 
+def enforce_table_constraints(spark, data_dir):
+    """Publishes the rows that keep every constraint beside those that do not; returns the loaded employees."""
+    t = _both(spark, data_dir)
+    target = work_dir(spark, "constrained-1.4")
+    publish(spark, target, constraints.enforce_constraints(t["employee"], t["department"]), version=SCHEMA_VERSION)
+    return read_published(spark, target, "employee")
+
+
 def _ddl(schema) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
@@ -246,7 +254,7 @@ BULK_LOAD_EMPLOYEE_SQL = MATERIALIZE_TABLES_SQL
 
 INSERT_BY_NAME_SQL = "SELECT department_id, department_name, department_city FROM department"
 
-_FEED = """
+FEED_CTE = """
 lines AS (SELECT file_name, received_at, line_no, line, regexp_replace(line, '\\r$', '') AS text FROM staff_feed),
 data AS (SELECT *, string_split(text, ',') AS f FROM lines WHERE line_no > 1 AND text <> ''),
 records AS (
@@ -269,7 +277,7 @@ valid AS (
     AND length(first_name) <= 255 AND length(last_name) <= 255 AND length(department) <= 255 AND length(city) <= 255)
 """
 
-MERGE_FEED_INTO_EMPLOYEE_SQL = f"""WITH {_FEED},
+MERGE_FEED_INTO_EMPLOYEE_SQL = f"""WITH {FEED_CTE},
 latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
                           FROM valid) WHERE rn = 1)
 SELECT employee_id, first_name, last_name, employee_department, boss_id AS boss, salary_value AS salary, city AS employee_city FROM latest
@@ -278,7 +286,7 @@ SELECT employee_id, first_name, last_name, employee_department, boss, salary, em
 WHERE employee_id NOT IN (SELECT employee_id FROM latest)
 """
 
-IMPORT_FEEDS_QUARANTINE_SQL = f"""WITH RECURSIVE {_FEED},
+IMPORT_FEEDS_QUARANTINE_SQL = f"""WITH RECURSIVE {FEED_CTE},
 variants AS (SELECT employee_id, count(DISTINCT [id, first_name, last_name, department, city, boss, salary]) AS v FROM valid GROUP BY employee_id),
 single AS (
   SELECT DISTINCT employee_id, first_name, last_name, employee_department, boss_id, salary_value, city FROM valid
@@ -293,7 +301,7 @@ FROM single WHERE employee_id NOT IN (SELECT employee_id FROM orphan)
 
 # The quarantining import's tables as CTEs named like the stored tables, so a
 # statement over ``employee`` and ``department`` can run on freshly loaded data.
-IMPORTED_TABLES_CTE = f"""RECURSIVE {_FEED},
+IMPORTED_TABLES_CTE = f"""RECURSIVE {FEED_CTE},
 variants AS (SELECT employee_id, count(DISTINCT [id, first_name, last_name, department, city, boss, salary]) AS v FROM valid GROUP BY employee_id),
 single AS (
   SELECT DISTINCT employee_id, first_name, last_name, employee_department, boss_id, salary_value, city FROM valid
@@ -309,6 +317,23 @@ department AS (
   SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS department_id, f[1] AS department_name,
          upper(trim(f[2], chr(10))) AS department_city FROM dlines)"""
 
+ENFORCE_TABLE_CONSTRAINTS_SQL = """
+WITH RECURSIVE sound_departments AS (
+  SELECT DISTINCT * FROM department WHERE department_id IS NOT NULL AND length(department_name) <= 255 AND length(department_city) <= 255),
+departments AS (SELECT department_id FROM sound_departments GROUP BY 1 HAVING count(*) = 1),
+sound AS (
+  SELECT DISTINCT * FROM employee
+  WHERE employee_id IS NOT NULL AND length(first_name) <= 255 AND length(last_name) <= 255 AND length(employee_city) <= 255
+    AND employee_department IN (SELECT department_id FROM departments)),
+single AS (SELECT * FROM sound WHERE employee_id IN (SELECT employee_id FROM sound GROUP BY 1 HAVING count(*) = 1)),
+orphan(employee_id) AS (
+  SELECT employee_id FROM single WHERE boss IS NOT NULL AND boss NOT IN (SELECT employee_id FROM single)
+  UNION
+  SELECT s.employee_id FROM single s JOIN orphan o ON s.boss = o.employee_id)
+SELECT employee_id, first_name, last_name, employee_department, boss, salary, employee_city
+FROM single WHERE employee_id NOT IN (SELECT employee_id FROM orphan)
+"""
+
 CITY_CASE_COLLISIONS_SQL = """
 WITH v AS (SELECT upper(city_name) AS k, count(DISTINCT city_name) AS variants FROM city GROUP BY 1)
 SELECT city_id, city_name, variants FROM city JOIN v ON upper(city_name) = v.k WHERE variants > 1

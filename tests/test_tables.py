@@ -29,6 +29,7 @@ CASES = [
     (imports.feed_report, imports.FEED_REPORT_SQL),
     (tables.city_case_collisions, tables.CITY_CASE_COLLISIONS_SQL),
     (tables.department_drift, tables.DEPARTMENT_DRIFT_SQL),
+    (tables.enforce_table_constraints, tables.ENFORCE_TABLE_CONSTRAINTS_SQL),
 ]
 
 
