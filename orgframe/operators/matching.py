@@ -58,35 +58,63 @@ def stored_people(employee: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame:
+def match_people(people: DataFrame, employee: DataFrame, key: list[str]) -> DataFrame:
+    """Pairs of people and stored rows that probably describe the same person, with their score.
+
+    ``people`` holds ``first_name``, ``last_name``, ``city``, ``boss`` and
+    ``salary`` beside the columns of ``key``, which identify a row and are
+    not compared.
+    """
     # Both sides are normalised once (the accent folding runs in Python) and
     # materialised, because every blocking key and the scoring read them again.
-    f = cut_lineage(_prepare(feed_people(records), "f_"))
+    f = cut_lineage(_prepare(people, "f_"))
     e = cut_lineage(_prepare(stored_people(employee), "e_"))
+    f_key = [f"f_{k}" for k in key]
     pairs = None
-    for key in BLOCKING_KEYS:
-        cond = [f[f"f_{k}"] == e[f"e_{k}"] for k in key]
-        keyed = f.filter(F.col(f"f_{key[0]}") != "") if key[0].endswith("_key") else f
-        found = keyed.join(e, cond).select("f_file_name", "f_line_no", "e_employee_id")
+    for block in BLOCKING_KEYS:
+        cond = [f[f"f_{k}"] == e[f"e_{k}"] for k in block]
+        keyed = f.filter(F.col(f"f_{block[0]}") != "") if block[0].endswith("_key") else f
+        found = keyed.join(e, cond).select(*f_key, "e_employee_id")
         pairs = found if pairs is None else pairs.unionByName(found)
-    pairs = pairs.distinct()
-    scored = pairs.join(f, ["f_file_name", "f_line_no"]).join(e, "e_employee_id")
+    scored = pairs.distinct().join(f, f_key).join(e, "e_employee_id")
     longest = F.greatest(F.length("f_full_key"), F.length("e_full_key"), F.lit(1))
     name_sim = 1 - F.levenshtein("f_full_key", "e_full_key") / longest
 
-    def agree(a: str, b: str):
-        return F.coalesce(F.col(a) == F.col(b), F.lit(False)).cast("double")
+    def agree(c: str):
+        return F.coalesce(F.col(f"f_{c}") == F.col(f"e_{c}"), F.lit(False)).cast("double")
 
     score = (
         F.lit(NAME_WEIGHT) * name_sim
-        + F.lit(SALARY_WEIGHT) * agree("f_salary", "e_salary")
-        + F.lit(CITY_WEIGHT) * agree("f_city_key", "e_city_key")
-        + F.lit(BOSS_WEIGHT) * agree("f_boss", "e_boss")
+        + F.lit(SALARY_WEIGHT) * agree("salary")
+        + F.lit(CITY_WEIGHT) * agree("city_key")
+        + F.lit(BOSS_WEIGHT) * agree("boss")
     )
     out = scored.select(
-        F.col("f_file_name").alias("file_name"), F.col("f_line_no").alias("line_no"), F.col("f_feed_id").alias("feed_id"),
-        F.col("e_employee_id").alias("employee_id"), name_sim.cast("double").alias("name_similarity"),
-        score.cast("double").alias("score"),
-        (digits_to_long("f_feed_id") == F.col("e_employee_id")).alias("same_id"),
+        *[F.col(f"f_{c}").alias(c) for c in people.columns], F.col("e_employee_id").alias("employee_id"),
+        name_sim.cast("double").alias("name_similarity"), score.cast("double").alias("score"),
     )
     return out.filter((F.col("name_similarity") >= MIN_NAME_SIMILARITY) & (F.col("score") >= MIN_SCORE))
+
+
+def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame:
+    return match_people(feed_people(records), employee, ["file_name", "line_no"]).select(
+        "file_name", "line_no", "feed_id", "employee_id", "name_similarity", "score",
+        (digits_to_long("feed_id") == F.col("employee_id")).alias("same_id"),
+    )
+
+
+def best_matches(people: DataFrame, employee: DataFrame, key: str) -> DataFrame:
+    """Every person with ``matched_id``, the stored id that fits best (ties: the smallest), or NULL."""
+    best = F.max_by("employee_id", F.struct("score", -F.col("employee_id")))
+    return people.join(match_people(people, employee, [key]).groupBy(key).agg(best.alias("matched_id")), key, "left")
+
+
+def match_quality(matched: DataFrame) -> DataFrame:
+    """One row: share of found partners that are true, and share of true partners that are found.
+
+    ``employee_id`` is the true partner and ``matched_id`` the one found.
+    """
+    right = F.count_if(F.col("employee_id") == F.col("matched_id"))
+    return matched.agg(
+        F.try_divide(right, F.count("matched_id")).alias("precision"), F.try_divide(right, F.count("employee_id")).alias("recall")
+    )

@@ -108,7 +108,7 @@ def stage_feed(spark, data_dir):
     """Write every data line once as text fields, partitioned by delivered file, and read it back."""
     staged = feed.stage_rows(src.feed_lines(read_table(spark, data_dir, "staff_feed")))
     out = work_dir(spark, "staging")
-    staged.repartition("file_name").write.mode("errorifexists").partitionBy("file_name").parquet(out)
+    src.spread_by_file(staged).write.mode("errorifexists").partitionBy("file_name").parquet(out)
     back = spark.read.parquet(out)
     return back.select("file_name", "line_no", "n_fields", *[f"f{i}" for i in range(1, 8)])
 

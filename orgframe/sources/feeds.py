@@ -20,6 +20,8 @@ from orgframe.functions.text import strip_one_cr
 STAFF_FIELDS = ("id", "first_name", "last_name", "department", "city", "boss", "salary")
 # Field names of a department feed line, in file order.
 DEPARTMENT_FIELDS = ("department_name", "department_city")
+# Lines of one delivered file that a task writes, about 60 MB of text.
+LINES_A_TASK = 1_000_000
 
 
 def fail_unless(df: DataFrame, ok: Column, message: Column) -> DataFrame:
@@ -48,6 +50,11 @@ def feed_lines(staff_feed: DataFrame) -> DataFrame:
     )
 
 
+def spread_by_file(lines: DataFrame) -> DataFrame:
+    """Gathers each delivered file's lines for writing, a long file's over several tasks."""
+    return lines.repartition("file_name", F.floor(F.col("line_no") / LINES_A_TASK))
+
+
 def data_lines(staff_feed: DataFrame) -> DataFrame:
     """Lines after each file's header that are not blank."""
     return feed_lines(staff_feed).filter(~F.col("is_header") & ~F.col("is_blank"))

@@ -101,3 +101,15 @@ def test_second_writer_leaves_the_first_dataset(spark, scratch, monkeypatch):
         datasets.publish(spark, target, {"t": spark.range(5)})
     assert spark.read.parquet(f"{target}/t").count() == 3
     assert os.listdir(os.path.dirname(target)) == ["v1"]
+
+
+def test_long_delivery_is_written_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(src, "LINES_A_TASK", 10)
+    lines = spark.range(1, 101).select(F.lit("one.csv").alias("file_name"), F.col("id").alias("line_no"))
+    tasks = src.spread_by_file(lines).select(F.spark_partition_id().alias("task")).distinct()
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert tasks.count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
