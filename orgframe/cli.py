@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from orgframe.plans import analysis, feeds, hierarchy, imports, report, tables
+from orgframe.plans import analysis, feeds, hierarchy, history, imports, report, tables
 
-MODULES = (report, feeds, hierarchy, tables, imports, analysis)
+MODULES = (report, feeds, hierarchy, tables, imports, history, analysis)
 
 
 def jobs() -> dict:
