@@ -9,12 +9,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orgframe.llm import binary_codes, chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
+from orgframe.llm.blocks import deal_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, row string, key string"
 
@@ -47,7 +49,9 @@ def no_docs(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_repeated_passages_match_brute_force(docs, rows):
+@pytest.mark.parametrize("crowd", [substrings.CROWD, 3])
+def test_repeated_passages_match_brute_force(docs, rows, monkeypatch, crowd):
+    monkeypatch.setattr(substrings, "CROWD", crowd)
     last = 1 << 62
     first: dict[tuple, int] = {}
     for i, text, *_ in rows:
@@ -71,6 +75,26 @@ def test_repeated_passages_match_brute_force(docs, rows):
     assert all(r.text == untouched[r.doc_id] for r in found if r.doc_id is not None and not r.n_removed)
 
 
+def test_a_stock_line_sends_only_recurring_phrases(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "CROWD", 20)
+    line, said_twice = "all rights of this work reserved", " ".join(f"again{i}" for i in range(10))
+    texts = [" ".join([*(f"a{i}x{j}" for j in range(12)), line, *(f"b{i}x{j}" for j in range(12))]) for i in range(200)]
+    texts += [f"{line} {said_twice} {i}" for i in "xy"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    blocks, shards = deal_blocks(docs, "doc_id", "text", 5000)
+    sent = {r.passage.decode() for r in substrings.recurring_passages(blocks, 13, shards).collect()}
+    assert sent and all("again" in p for p in sent)
+
+
+def test_a_shard_may_hold_more_words_than_there_are_letters():
+    n = 90_000
+    passages = [" ".join(f"{i * 13 + j:x}" for j in range(13)).encode() for i in range(n)]
+    number = pa.array(range(n), pa.int64())
+    table = pa.table({"block": number, "anchor": number, "key": number, "owner": number, "passage": passages, "crowd": number})
+    found = substrings._locate_phrases(table, 13)
+    assert found.column("owners").to_pylist() == [[i] for i in found.column("key").to_pylist()]
+
+
 def _simhash(text: str | None) -> int:
     w = [x.lower() for x in words_of(text)]
     shingles = [b" ".join(w[i : i + 3]) for i in range(max(1, len(w) - 2))] if w else []
