@@ -12,6 +12,7 @@ computed side by side, so long texts need few steps and stay exact.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,7 @@ PASSES = 40
 PURE = 30  # times likelier in toxic texts than in clean ones
 SPAN_LEVEL = 0.5
 _RUN_BYTES = 1 << 20
+_STEP_WORDS = 1 << 16
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -104,9 +106,9 @@ def marginals(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple
             if back:
                 if keep is not None:
                     keep[:, t] = state[:, 0]
-                new = (state * emit[:, None, t]) @ step.T
+                new = ((state * emit[:, None, t]).reshape(-1, 2) @ step.T).reshape(state.shape)
             else:
-                new = (state @ step) * emit[:, None, t]
+                new = (state.reshape(-1, 2) @ step).reshape(state.shape) * emit[:, None, t]
             new /= new.sum((1, 2), keepdims=True)
             state = np.where(inside[:, t, None, None], new, state)
             if not back and keep is not None:
@@ -159,27 +161,30 @@ def fit(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray) -> Field:
     labels = marks[features].any(1) & toxic[text]
     weights, moves = np.zeros(BUCKETS + 1), np.zeros((2, 2))
     squares, move_squares = np.full(BUCKETS + 1, 1e-3), np.full((2, 2), 1e-3)
-    # Pieces with a marked word, in toxic and clean texts alike, and every 16th other piece carry the gradient.
-    piece = np.arange(len(labels)) // PIECE
-    chosen = np.isin(piece, piece[marks[features].any(1)]) | (piece % 16 == 0)
-    features, labels, text = features[chosen], labels[chosen].astype(np.int64), text[chosen]
-    first = np.searchsorted(text, np.arange(len(toxic) + 1))
+    labels = labels.astype(np.int64)
     before = np.append(-1, labels[:-1])
     before[first[:-1][first[:-1] < len(labels)]] = -1
     inner, weight = before >= 0, stands_for[text]
     seen = np.zeros((2, 2))
     np.add.at(seen, (before[inner], labels[inner]), weight[inner])
+    # Texts go through the recursion some at a time, which bounds its memory.
+    cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, first[-1], _STEP_WORDS)), len(toxic)))
+    columns = [np.ascontiguousarray(column) for column in features.T]
     for _ in range(PASSES if len(labels) else 0):
-        guess, joint = marginals(Field(weights, moves).favour(features), moves, first)
+        favour, gap, expected = Field(weights, moves).favour(features), np.empty(len(labels)), np.zeros((2, 2))
+        for a, b in itertools.pairwise(cuts):
+            part = slice(first[a], first[b])
+            guess, joint = marginals(favour[part], moves, first[a : b + 1] - first[a])
+            gap[part] = weight[part] * (labels[part] - guess)
+            expected += np.tensordot(weight[part] * inner[part], joint, 1)
         slope = np.zeros(BUCKETS + 1)
-        gap = weight * (labels - guess)
-        for column in features.T:
+        for column in columns:
             slope += np.bincount(column, gap, BUCKETS + 1)
         slope[-1] = gap.sum()
         slope -= 1e-2 * weights
         squares += slope * slope
         weights += slope / np.sqrt(squares)
-        pull = (seen - np.tensordot(weight[inner], joint[inner], 1)) - 1e-2 * moves
+        pull = (seen - expected) - 1e-2 * moves
         move_squares += pull * pull
         moves += 0.3 * pull / np.sqrt(move_squares)
     return Field(weights.astype(np.float32), moves)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from orgframe.llm import binary_codes, chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
+from orgframe.llm.arrow_text import text_runs
 from orgframe.llm.blocks import deal_blocks
 
 DOCS = "doc_id long, text string, lang string, source string, row string, key string"
@@ -259,6 +260,21 @@ def test_toxic_words_are_learned_and_located(spark):
     assert [tuple(s) for s in by_id[1002].spans] == [(2, 6)]
 
 
+def test_all_words_of_clean_texts_count_as_clean():
+    pick = random.Random(7)
+    plain = ["".join(pick.choices("abcdefgh", k=5)) for _ in range(200)]
+    texts = [pick.choices(plain, k=64) for _ in range(200)]
+    for i in range(0, 200, 5):
+        texts[i][pick.randrange(64)] = "zzword"  # made up for the test
+    clean = [f"clean{i}" for i in range(200)]
+    for i, text in enumerate(texts):
+        text[20] = clean[i]  # a word that only this text has
+    toxic = np.arange(200) % 5 == 0
+    field = toxicity.fit(pa.array([" ".join(t).encode() for t in texts], pa.binary()), toxic, np.ones(200))
+    _, features = toxicity.read_words(next(text_runs(pa.array([" ".join(clean).encode()], pa.binary()))))
+    assert (field.weights[features[:, 0]] < 0).all()
+
+
 def test_mix_reaches_its_targets(spark):
     pick = random.Random(6)
     rows = [(i, pick.choice("abc") if i % 50 else None, " ".join(["w"] * int(pick.expovariate(0.02)))) for i in range(5000)]
