@@ -43,12 +43,12 @@ def span_of_control(spark, data_dir):
 EDGES_CTE = "edges AS (SELECT DISTINCT employee_id, boss FROM employee WHERE boss IS NOT NULL)"
 
 CHAIN_CTE = f"""{EDGES_CTE},
-walk(employee_id, ancestor, levels) AS (
+chain(employee_id, ancestor, levels) USING KEY (employee_id, ancestor) AS (
   SELECT employee_id, boss, 1 FROM edges WHERE employee_id <> boss
   UNION
-  SELECT w.employee_id, e.boss, w.levels + 1 FROM walk w JOIN edges e ON e.employee_id = w.ancestor
-  WHERE e.employee_id <> e.boss AND w.levels < 64),
-chain AS (SELECT employee_id, ancestor, min(levels) AS levels FROM walk GROUP BY employee_id, ancestor)"""
+  SELECT w.employee_id, e.boss, w.levels + 1 FROM chain w JOIN edges e ON e.employee_id = w.ancestor
+  LEFT JOIN recurring.chain known ON known.employee_id = w.employee_id AND known.ancestor = e.boss
+  WHERE e.employee_id <> e.boss AND known.employee_id IS NULL)"""
 
 REPORTING_CHAIN_SQL = f"""WITH RECURSIVE {CHAIN_CTE}
 SELECT employee_id, ancestor, CAST(levels AS INTEGER) AS levels FROM chain WHERE employee_id <> ancestor"""
@@ -77,11 +77,12 @@ SELECT ids.employee_id,
 FROM ids"""
 
 ORG_DEPTH_SQL = f"""WITH RECURSIVE {EDGES_CTE},
-bfs(employee_id, depth) AS (
+bfs(employee_id, depth) USING KEY (employee_id) AS (
   SELECT employee_id, 0 FROM edges WHERE employee_id = boss
   UNION
   SELECT e.employee_id, b.depth + 1 FROM bfs b JOIN edges e ON e.boss = b.employee_id
-  WHERE e.employee_id <> e.boss AND b.depth < 64),
+  LEFT JOIN recurring.bfs known ON known.employee_id = e.employee_id
+  WHERE e.employee_id <> e.boss AND known.employee_id IS NULL),
 ids AS (SELECT DISTINCT employee_id FROM employee)
 SELECT ids.employee_id, CAST((SELECT min(depth) FROM bfs WHERE bfs.employee_id = ids.employee_id) AS INTEGER) AS depth
 FROM ids"""

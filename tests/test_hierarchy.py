@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from orgframe.operators import hierarchy as H
@@ -26,6 +27,14 @@ def test_matches_sql(spark, request, which, job, sql):
     assert_same(job(spark, data_dir), data_dir, sql)
 
 
+def test_sql_reaches_every_level():
+    con = duckdb.connect()
+    con.execute("CREATE TABLE employee AS SELECT i AS employee_id, greatest(i - 1, 0) AS boss, 1 AS salary FROM range(100) t(i)")
+    assert dict(con.execute(hierarchy.ORG_DEPTH_SQL).fetchall()) == {i: i for i in range(100)}
+    chain = con.execute(hierarchy.REPORTING_CHAIN_SQL).fetchall()
+    assert sorted(chain) == [(i, j, i - j) for i in range(100) for j in range(i)]
+
+
 def _graph(spark, pairs):
     df = spark.createDataFrame(pairs, "employee_id bigint, boss bigint, salary int")
     return df.withColumn("salary", df["salary"].cast("decimal(10,2)"))
