@@ -1,7 +1,7 @@
 """Chat records of many layouts in one marked text format.
 
-A record's layout is recognised by its schema fingerprint, the hash of its
-nested field paths.  Each known layout has a declarative mapping, a SQL
+A record's layout is recognised by its schema fingerprint, the hash of those
+field paths that the layout reads; further fields do not matter.  Each known layout has a declarative mapping, a SQL
 expression that turns the record into canonical ``(role, text)`` turns, so
 records of different layouts can stand in one column.
 
@@ -18,29 +18,38 @@ from pyspark.sql import functions as F
 END = "<|end|>"
 TURNS = "array<struct<role: string, text: string>>"
 
-#: Field paths of each known layout, as Spark writes a variant's schema without scalar types, and its turns.
+#: Field paths that each known layout reads, and its turns.  The first layout that fits a record counts.
 LAYOUTS = {
-    "OBJECT<messages: ARRAY<OBJECT<content, role>>>":
+    ("messages[].role", "messages[].content"):
         "transform(cast(record:messages AS array<struct<role: string, content: string>>), m -> struct(m.role AS role, m.content AS text))",
-    "OBJECT<conversations: ARRAY<OBJECT<from, value>>>":
+    ("conversations[].from", "conversations[].value"):
         "transform(cast(record:conversations AS array<struct<from: string, value: string>>), m -> struct("
         "CASE m.from WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.from END AS role, m.value AS text))",
-    "OBJECT<completion, prompt>":
+    ("prompt", "completion"):
         "array(struct('user' AS role, record:prompt::string AS text), struct('assistant' AS role, record:completion::string AS text))",
-    "OBJECT<prompt, response>":
+    ("prompt", "response"):
         "array(struct('user' AS role, record:prompt::string AS text), struct('assistant' AS role, record:response::string AS text))",
-    "OBJECT<instruction, output>":
-        "array(struct('user' AS role, record:instruction::string AS text), struct('assistant' AS role, record:output::string AS text))",
-    "OBJECT<input, instruction, output>":
+    ("instruction", "input", "output"):
         "array(struct('user' AS role, concat_ws('\\n\\n', record:instruction::string, nullif(record:input::string, '')) AS text), "
         "struct('assistant' AS role, record:output::string AS text))",
+    ("instruction", "output"):
+        "array(struct('user' AS role, record:instruction::string AS text), struct('assistant' AS role, record:output::string AS text))",
 }
 
 
-def fingerprint(record: Column) -> Column:
-    """Hash of a variant record's nested field paths, whatever the types of its scalars."""
-    paths = F.regexp_replace(F.schema_of_variant(record), r": (?!ARRAY<|OBJECT<)[A-Z]+(\([0-9, ]+\))?", "")
-    return F.xxhash64(paths)
+def fingerprint(paths: tuple[str, ...]) -> Column:
+    """Hash of those of ``paths`` that lead to scalars in the variant ``record``; an empty list has all paths below it."""
+    def scalar(value: str) -> str:
+        return f"coalesce(schema_of_variant({value}) NOT RLIKE '^(ARRAY|OBJECT)<', false)"
+
+    found = []
+    for path in paths:
+        field, is_list, inner = path.partition("[].")
+        items = f"try_variant_get(record, '$.{field}', 'array<variant>')"
+        inside = scalar(f"try_variant_get(m, '$.{inner}', 'variant')")
+        has = f"size({items}) = 0 OR exists({items}, m -> {inside})" if is_list else scalar(f"record:{field}")
+        found.append(F.when(F.expr(has), F.lit(path)))
+    return F.xxhash64(F.concat_ws(",", *found))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
@@ -48,15 +57,14 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
     Null roles and texts become empty.
     """
-    layout = F.col("_layout")
     turns = F.lit(None).cast(TURNS)
-    for paths, mapping in LAYOUTS.items():
-        turns = F.when(layout == F.xxhash64(F.lit(paths)), F.expr(mapping).cast(TURNS)).otherwise(turns)
+    for paths, mapping in reversed(LAYOUTS.items()):
+        turns = F.when(fingerprint(paths) == F.xxhash64(F.lit(",".join(paths))), F.expr(mapping).cast(TURNS)).otherwise(turns)
     clean = F.transform(F.col("_turns"), lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
     ))
-    marked = records.withColumn("_layout", fingerprint(F.col("record"))).withColumn("_turns", turns)
-    return marked.withColumn("turns", clean).drop("_layout", "_turns")
+    marked = records.withColumn("_turns", turns)
+    return marked.withColumn("turns", clean).drop("_turns")
 
 
 def escape(text: Column) -> Column:

@@ -364,6 +364,17 @@ def test_chat_layouts_and_round_trip(spark):
     assert turns[1:] == [[("user", "a"), ("assistant", "b")]] * 5 + [None, None]
 
 
+def test_further_fields_do_not_hide_a_layout(spark):
+    # Made-up records.
+    records = [
+        '{"id": 7, "messages": [{"role": "user", "content": "a", "name": "x"}, {"role": "assistant", "content": "b"}]}',
+        '{"source": "s", "prompt": "a", "completion": "b"}', '{"messages": []}',
+    ]
+    table = spark.createDataFrame([(r,) for r in records], "json string").select(F.parse_json("json").alias("record"))
+    turns = [r.turns and [tuple(t) for t in r.turns] for r in chat.canonical_turns(table).collect()]
+    assert turns == [[("user", "a"), ("assistant", "b")]] * 2 + [[]]
+
+
 def test_conversations_keep_texts_and_loss_mask(spark):
     rows = [(1, 1, "assistant", "x|y\\"), (1, 0, "user", "é<|end|>"), (1, 2, None, None), (2, 0, "assistant", ""), (1, 1, "assistant", "x|y\\")]
     table = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
