@@ -108,12 +108,14 @@ def read_turns(formatted: Column) -> Column:
 
 def read_learned(formatted: Column, mask: Column) -> Column:
     """All text under the loss mask, read back from a formatted text and joined without anything between."""
-    learned = F.transform(
-        F.filter(mask, lambda _, i: i % 3 == 1), lambda m: m["learned"]
-    )
-    return F.array_join(F.zip_with(
-        read_turns(formatted), learned, lambda t, keep: F.when(keep, t["text"]).otherwise("")
-    ), "")
+    def add(done: Column, stretch: Column) -> Column:
+        text = unescape(F.substr(formatted, done["at"], stretch["length"]))
+        return F.struct(
+            (done["at"] + stretch["length"]).alias("at"),
+            F.concat(done["text"], F.when(stretch["learned"], text).otherwise("")).alias("text"),
+        )
+
+    return F.aggregate(mask, F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), add, lambda done: done["text"])
 
 
 def format_conversations(

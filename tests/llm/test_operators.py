@@ -386,6 +386,13 @@ def test_conversations_keep_texts_and_loss_mask(spark):
     assert sum(m.length for m in one.mask) == len(one.formatted)
 
 
+def test_learned_text_is_cut_by_the_masks_lengths(spark):
+    # A made-up text whose mask covers only the first two letters of the answer.
+    mask = "array(struct(13 AS length, false AS learned), struct(2 AS length, true AS learned), struct(8 AS length, false AS learned))"
+    table = spark.range(1).select(F.lit("<|assistant|>abc<|end|>").alias("formatted"), F.expr(mask).alias("mask"))
+    assert table.select(chat.read_learned(F.col("formatted"), F.col("mask"))).first()[0] == "ab"
+
+
 def test_empty_tables_give_empty_results(spark, no_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
