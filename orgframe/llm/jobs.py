@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orgframe.llm import binary_codes, chat, language, maxent, mixing, packing, simhash, substrings, toxicity, vectors
+from orgframe.llm import (
+    binary_codes, chat, infill, language, lexical, maxent, mixing, packing, sharding, simhash, substrings, toxicity, vectors,
+)
 from orgframe.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +108,28 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).cast("long").alias("taken")
     )
+
+
+def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document and its place there; 24 shards of near equal bytes."""
+    checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", checksum.alias("text_crc32"))
+    return sharding.shard_evenly(docs, 24).select(
+        "row.doc_id", "size", "row.text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents whose words fit each benchmark item best."""
+    return lexical.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document with its middle moved to the back, and of the text rebuilt from that."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = infill.fill_in_middle(docs)
+    return made.select(
+        "row.doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
