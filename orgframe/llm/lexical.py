@@ -26,7 +26,7 @@ from orgframe.runtime import cut_lineage
 
 ITEM_BYTES = 1 << 20  # text of the items that are searched together; it bounds what each task holds of them
 BUCKET = 2048  # document vectors of similar length
-FIRST_BUCKET = 1000  # longest vectors of all, which give each item its first least score
+FIRST_SHARE = 0.01  # of all vectors, the longest, which give each item its first least score
 STEPS = 4  # parts in which an item's coordinates are summed, with a check after each
 
 # Words are runs of ASCII letters and digits and of characters beyond ASCII.
@@ -189,8 +189,8 @@ def _rank_block(docs: DataFrame, items: pa.Table, k: int) -> DataFrame:
         _weigh(documents, max(all_words, 1)), "id long, length double, words array<long>, values array<long>"
     )
     found_schema, least = "item long, id long, score long", np.ones(len(asked), np.int64)
-    longest = weighed.orderBy(F.desc("length"), "id").limit(FIRST_BUCKET)
-    first = _best(longest.mapInArrow(_search(asked, least, k), found_schema), k)
+    long_from = weighed.agg(F.percentile_approx("length", 1 - FIRST_SHARE, F.lit(1000))).first()[0]
+    first = _best(weighed.where(F.col("length") >= F.lit(long_from)).mapInArrow(_search(asked, least, k), found_schema), k)
     for item, score in first.where(F.col("rank") == k).select("item", "score").collect():
         least[item] = score
     ordered = weighed.sortWithinPartitions(F.desc("length"))

@@ -42,7 +42,7 @@ def _expected(docs, items, k):
 def test_matches_scoring_everything(spark, monkeypatch, item_bytes):
     monkeypatch.setattr(lexical, "ITEM_BYTES", item_bytes)
     monkeypatch.setattr(lexical, "BUCKET", 16)
-    monkeypatch.setattr(lexical, "FIRST_BUCKET", 20)
+    monkeypatch.setattr(lexical, "FIRST_SHARE", 0.1)
     pick = random.Random(4)
     vocabulary = [f"w{i}" for i in range(40)] + ["É", "中文", "İ", "x9"]
     often = [1 / (i + 1) for i in range(len(vocabulary))]
