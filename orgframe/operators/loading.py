@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orgframe.functions.text import digits_to_long, is_digits, salary_is_valid, salary_value, too_long
 from orgframe.operators import hierarchy
 from orgframe.operators.feed import department_lookup
+from orgframe.runtime import cut_lineage
 from orgframe.schemas import EMPLOYEE_COLUMNS
 from orgframe.sources.feeds import STAFF_FIELDS
 
@@ -93,25 +94,39 @@ def strict_violations(typed: DataFrame) -> DataFrame:
     )
 
 
+def records_by_id(valid: DataFrame) -> DataFrame:
+    """One row for each id of valid typed lines, and whether it is ``conflicted``: its lines hold differing records.
+
+    A single aggregate finds the least and the greatest record of each id;
+    repeated lines are reduced before they are moved.
+    """
+    record = F.struct(*STAFF_FIELDS, "boss_id", "salary_value", "employee_department")
+    ends = valid.groupBy("employee_id").agg(F.min(record).alias("least"), F.max(record).alias("greatest"))
+    return ends.select("employee_id", "least.*", (F.col("least") != F.col("greatest")).alias("conflicted"))
+
+
 def resolve_quarantine(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split typed lines into loaded employee rows and quarantined lines with a reason.
 
     Identical records (same seven fields) count once; an id with differing
     records is set aside whole; then records whose boss chain leaves the
-    remaining records are set aside as orphans, level by level.
+    remaining records are set aside as orphans.
     """
     valid = typed.filter(F.col("reason").isNull())
-    fields = list(STAFF_FIELDS)
-    per_id = valid.groupBy("employee_id").agg(F.count_distinct(F.struct(*fields)).alias("variants"))
-    conflicted = per_id.filter(F.col("variants") > 1).select("employee_id")
-    single = valid.join(conflicted, "employee_id", "left_anti")
-    one = single.dropDuplicates(["employee_id"])
-    nodes = one.select("employee_id", "boss_id")
-    orphan_ids = hierarchy.orphans(nodes)
-    loaded = one.join(orphan_ids, "employee_id", "left_anti")
-    quarantine = (
-        typed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-        .unionByName(valid.join(conflicted, "employee_id", "left_semi").select("file_name", "line_no", "line", F.lit(REASON_CONFLICT).alias("reason")))
-        .unionByName(single.join(orphan_ids, "employee_id", "left_semi").select("file_name", "line_no", "line", F.lit(REASON_ORPHAN).alias("reason")))
+    people = cut_lineage(records_by_id(valid))
+    single = people.where("NOT conflicted")
+    orphan_ids = hierarchy.orphans(single.select("employee_id", "boss_id"))
+    loaded = single.join(orphan_ids, "employee_id", "left_anti")
+    set_aside = people.where("conflicted").select("employee_id", F.lit(REASON_CONFLICT).alias("why")).unionByName(
+        orphan_ids.select("employee_id", F.lit(REASON_ORPHAN).alias("why"))
+    )
+    return employee_rows(loaded).select(*EMPLOYEE_COLUMNS), quarantined_lines(typed, set_aside)
+
+
+def quarantined_lines(typed: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Lines that break a rule themselves, and valid lines of the ids in ``set_aside`` with the reason ``why``."""
+    columns = ("file_name", "line_no", "line")
+    valid = typed.where("reason IS NULL")
+    return typed.where("reason IS NOT NULL").select(*columns, "reason").unionByName(
+        valid.join(set_aside, "employee_id").select(*columns, F.col("why").alias("reason"))
     )
-    return employee_rows(loaded).select(*EMPLOYEE_COLUMNS), quarantine

@@ -57,7 +57,9 @@ def lookup_department(spark, data_dir):
 
 
 def lookup_correlated(spark, data_dir):
-    return feed.lookup_correlated(_records(spark, data_dir), _dept_lines(spark, data_dir))
+    """Department ids by the checked department list, in which no name may stand twice."""
+    departments = src.department_lines(read_table(spark, data_dir, "clean_department_feed"))
+    return feed.lookup_correlated(_records(spark, data_dir), departments)
 
 
 def distinct_boss_ids(spark, data_dir):
@@ -73,7 +75,8 @@ def load_summary(spark, data_dir):
 
 
 def cast_columns(spark, data_dir):
-    return feed.cast_columns(_records(spark, data_dir))
+    """The second register's records with table types; any value that is no whole number fails the job."""
+    return feed.cast_columns(src.feed_records(read_table(spark, data_dir, "clean_staff_feed")))
 
 
 def project_employee(spark, data_dir):
@@ -253,7 +256,12 @@ SELECT CAST(CASE WHEN boss = '' OR TRY_CAST(boss AS BIGINT) = employee_id THEN 0
        CAST(CAST(trim(salary) AS BIGINT) AS DECIMAL(10,2)) AS salary, city AS employee_city
 FROM kept ORDER BY tier, employee_id"""
 
-CAST_COLUMNS_SQL = f"""WITH {FEED_RECORDS_CTE}
+LOOKUP_CORRELATED_SQL = f"""WITH {FEED_RECORDS_CTE},
+{DEPARTMENT_LINES_CTE.replace("department_feed", "clean_department_feed")}
+SELECT file_name, line_no, (SELECT d.department_id FROM depts d WHERE d.department_name = records.department) AS department_id
+FROM records"""
+
+CAST_COLUMNS_SQL = f"""WITH {FEED_RECORDS_CTE.replace("staff_feed", "clean_staff_feed")}
 SELECT file_name, line_no, CAST(trim(id) AS BIGINT) AS employee_id,
        CAST(trim(CASE WHEN boss = '' THEN id ELSE boss END) AS BIGINT) AS boss,
        CAST(CAST(trim(salary) AS BIGINT) AS DECIMAL(10,2)) AS salary

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from orgframe.operators import hierarchy
+from orgframe.runtime import work_dir
+from orgframe.sources.datasets import publish, read_published
 from orgframe.sources.tables import read_table
 
 
@@ -38,6 +42,14 @@ def span_of_control(spark, data_dir):
     return hierarchy.span_of_control(_employee(spark, data_dir))
 
 
+def raise_underpaid_bosses(spark, data_dir):
+    """Publishes the raises that bosses need to earn no less than their people, and what all of them cost; returns the raises."""
+    raises, target = hierarchy.raises_to_boss_level(_employee(spark, data_dir)), work_dir(spark, "raises")
+    cost = raises.agg(F.count(F.lit(1)).alias("people"), F.coalesce(F.sum(F.col("new_salary") - F.col("salary")), F.lit(0)).alias("total"))
+    publish(spark, target, {"salary_raise": raises, "raise_cost": cost})
+    return read_published(spark, target, "salary_raise")
+
+
 # ----------------------------------------------------- reference SQL (DuckDB)
 
 EDGES_CTE = "edges AS (SELECT DISTINCT employee_id, boss FROM employee WHERE boss IS NOT NULL)"
@@ -89,3 +101,10 @@ FROM ids"""
 
 SPAN_OF_CONTROL_SQL = f"""WITH {EDGES_CTE}
 SELECT boss, count(*) AS direct_reports FROM edges WHERE employee_id <> boss GROUP BY boss"""
+
+RAISE_UNDERPAID_BOSSES_SQL = f"""WITH RECURSIVE pay AS (
+  SELECT employee_id, max(salary) AS salary FROM employee GROUP BY employee_id HAVING max(salary) IS NOT NULL),
+{CHAIN_CTE.replace("WHERE boss IS NOT NULL", "WHERE boss IN (FROM pay SELECT employee_id) AND employee_id IN (FROM pay SELECT employee_id)")}
+SELECT boss.employee_id, boss.salary, max(below.salary) AS new_salary
+FROM chain JOIN pay below ON below.employee_id = chain.employee_id JOIN pay boss ON boss.employee_id = ancestor
+GROUP BY ALL HAVING max(below.salary) > boss.salary"""

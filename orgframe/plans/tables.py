@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from orgframe.operators import constraints, feed, quality, tables
 from orgframe.operators.loading import employee_rows, typed_lines
 from orgframe.runtime import work_dir
-from orgframe.schemas import DEPARTMENT_1_4, EMPLOYEE_1_4, EMPLOYEE_COLUMNS, SCHEMA_VERSION, conform
+from orgframe.schemas import (
+    CITY_1_3, DEPARTMENT_1_3, DEPARTMENT_1_4, EMPLOYEE_1_3, EMPLOYEE_1_4, EMPLOYEE_COLUMNS, OLDER_VERSION, SCHEMA_VERSION, conform,
+)
 from orgframe.sources import feeds as src
 from orgframe.sources.datasets import publish, read_published
 from orgframe.sources.tables import read_table
@@ -107,6 +109,31 @@ def migrate_inline_city(spark, data_dir):
     return read_published(spark, target, "employee")
 
 
+def restore_city_table(spark: SparkSession, employee: DataFrame, department: DataFrame, city: DataFrame, target: str) -> str:
+    """Publish the 1.4 tables as a 1.3 dataset: a city table and its ids in place of names, version 1.3."""
+    named = employee.select(F.col("employee_city").alias("city_name")).unionByName(department.select(F.col("department_city").alias("city_name")))
+    keys = tables.city_table(named, city)
+    return publish(
+        spark,
+        target,
+        {
+            "city": conform(keys, CITY_1_3),
+            "department": conform(tables.with_city_keys(department, keys, "department_city"), DEPARTMENT_1_3),
+            "employee": conform(tables.with_city_keys(employee, keys, "employee_city"), EMPLOYEE_1_3),
+        },
+        version=OLDER_VERSION,
+    )
+
+
+def roll_back_city_names(spark, data_dir):
+    """The stored tables taken back to 1.3; returns the employees with the name that the city table has for their key."""
+    target = work_dir(spark, "rolled-back-1.3")
+    restore_city_table(spark, *_both(spark, data_dir).values(), read_table(spark, data_dir, "city"), target)
+    names = read_published(spark, target, "city").withColumnRenamed("city_id", "employee_city")
+    employee = read_published(spark, target, "employee")
+    return employee.join(names, "employee_city", "left").select(*employee.columns, "city_name")
+
+
 # ---------------------------------------------------------------- writing
 
 def materialize(spark: SparkSession, employee: DataFrame, department: DataFrame, target: str) -> str:

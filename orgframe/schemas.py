@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 SCHEMA_VERSION = "1.4"
+OLDER_VERSION = "1.3"
 
 DEPARTMENT_1_4 = T.StructType([
     T.StructField("department_id", T.IntegerType()),

@@ -14,8 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orgframe.operators import hierarchy
 from orgframe.operators.feed import department_lookup, departments_from_lines
-from orgframe.operators.loading import resolve_quarantine, typed_lines
+from orgframe.operators.loading import (
+    REASON_CONFLICT, REASON_ORPHAN, employee_rows, quarantined_lines, records_by_id, typed_lines,
+)
+from orgframe.runtime import cut_lineage
+from orgframe.schemas import EMPLOYEE_COLUMNS
 from orgframe.sources import feeds as src
 from orgframe.sources.datasets import path_exists
 
@@ -105,16 +110,78 @@ def quarantine_lines(lines: DataFrame, out: str, checkpoint: str, once: bool = T
 
 # ------------------------------------------------------------------ import
 
+LOADED, WAITING, CONFLICTED = "loaded", "waiting", "conflicted"
+PEOPLE_SCHEMA = (
+    "employee_id bigint, id string, first_name string, last_name string, department string, city string, boss string, salary string, "
+    "boss_id bigint, salary_value decimal(10,2), employee_department int, standing string, batch bigint"
+)
+
+
+def _latest(people: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The newest row of each person, or of those in ``ids``."""
+    rows = people if ids is None else people.join(ids, "employee_id", "left_semi")
+    newest = F.max_by(F.struct(*(c for c in people.columns if c not in ("employee_id", "batch"))), "batch")
+    return rows.groupBy("employee_id").agg(newest.alias("row")).select("employee_id", "row.*")
+
+
+def _loaded_below(people: DataFrame, bosses: DataFrame) -> DataFrame:
+    """Ids of loaded people whose chain of bosses leads to ``bosses``; a round for each level."""
+    reports = people.where(F.col("standing") == LOADED).select("employee_id", "boss_id")
+    frontier, found = bosses, bosses
+    while frontier.limit(1).count():
+        below = reports.join(frontier.select(F.col("employee_id").alias("boss_id")), "boss_id", "left_semi").select("employee_id").distinct()
+        frontier = cut_lineage(below.join(found, "employee_id", "left_anti"))
+        found = cut_lineage(found.unionByName(frontier))
+    still_loaded = _latest(people, found).where(F.col("standing") == LOADED)
+    return still_loaded.join(bosses, "employee_id", "left_anti")
+
+
+def changed_people(people: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The people whose record or standing changes when the valid typed lines ``arrived`` come in.
+
+    ``people`` holds all earlier changes, newest ``batch`` last.  An id that
+    gets a second, differing record is conflicted from then on, and loaded
+    people below it wait again.  New people, and those who already wait, are
+    loaded if their chain of bosses stays among themselves and loaded people.
+    """
+    now = records_by_id(arrived)
+    known = _latest(people, now.select("employee_id"))
+    same = F.struct(*(now[c] for c in src.STAFF_FIELDS)) == F.struct(*(known[c] for c in src.STAFF_FIELDS))
+    joined = now.join(known, now["employee_id"] == known["employee_id"], "left")
+    is_new, settled = known["employee_id"].isNull(), known["standing"] == CONFLICTED
+    news = cut_lineage(joined.where(is_new | (~settled & (now["conflicted"] | ~same))).select(
+        *(now[c] for c in now.columns if c != "conflicted"), (now["conflicted"] | ~is_new).alias("broken"), is_new.alias("is_new")
+    ))
+    broken = news.where("broken").drop("broken", "is_new")
+    fallen = cut_lineage(_loaded_below(people, news.where("broken AND NOT is_new").select("employee_id")))
+
+    waiting_ids = people.where(F.col("standing") == WAITING).select("employee_id").distinct()
+    waited = _latest(people, waiting_ids).where(F.col("standing") == WAITING).join(broken, "employee_id", "left_anti")
+    pool = cut_lineage(news.where("NOT broken").drop("broken", "is_new").withColumn("was", F.lit(None).cast("string")).unionByName(
+        waited.withColumnRenamed("standing", "was")
+    ))
+    bosses = _latest(people, pool.select(F.col("boss_id").alias("employee_id")).distinct()).where(F.col("standing") == LOADED)
+    bosses = bosses.join(fallen, "employee_id", "left_anti").join(broken, "employee_id", "left_anti")
+    held = bosses.select(F.col("employee_id").alias("boss_id"), F.lit(True).alias("held"))
+    nodes = pool.join(held, "boss_id", "left").select("employee_id", F.when(F.col("held").isNull(), F.col("boss_id")).alias("boss_id"))
+    orphan_ids = hierarchy.orphans(nodes).withColumn("standing", F.lit(WAITING))
+    resolved = pool.join(orphan_ids, "employee_id", "left").withColumn("standing", F.coalesce("standing", F.lit(LOADED)))
+    return (
+        resolved.where(~F.col("was").eqNullSafe(F.col("standing"))).drop("was")
+        .unionByName(broken.withColumn("standing", F.lit(CONFLICTED)))
+        .unionByName(fallen.withColumn("standing", F.lit(WAITING)))
+    )
+
+
 def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFrame, root: str, checkpoint: str, once: bool = True):
     """Continuously import deliveries into employee and quarantine tables.
 
-    Each micro-batch types and validates its lines and writes them to
-    ``root/typed/batch=<id>`` (replacing that batch's folder if the batch is
-    replayed after a failure).  The employee and quarantine tables are then
-    resolved from every typed line received so far and written as
-    ``root/version/batch=<id>``; a record whose boss has not arrived yet is
-    quarantined as an orphan only until the boss's delivery lands.  The
-    department table is written once.
+    Each micro-batch writes its typed lines to ``root/lines/batch=<id>`` and
+    only those people whose record or standing it changes to
+    ``root/people/batch=<id>``.  A batch that is replayed after a failure
+    looks only at earlier batches and replaces its own folders.  People wait
+    until their boss's delivery lands.  The department table is written once.
+    :func:`latest_import` puts the tables together.
     """
     dept_lines = src.department_lines(department_feed)
     departments = departments_from_lines(dept_lines)
@@ -122,12 +189,14 @@ def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFr
         departments.write.mode("overwrite").parquet(f"{root}/department")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_lines(src.data_lines(batch), dept_lines)
-        typed.write.mode("overwrite").parquet(f"{root}/typed/batch={batch_id}")
-        everything = spark.read.parquet(f"{root}/typed")
-        employee, quarantine = resolve_quarantine(everything.drop("batch"))
-        employee.write.mode("overwrite").parquet(f"{root}/version/batch={batch_id}/employee")
-        quarantine.write.mode("overwrite").parquet(f"{root}/version/batch={batch_id}/quarantine")
+        own = f"{root}/lines/batch={batch_id}"
+        typed_lines(src.data_lines(batch), dept_lines).write.mode("overwrite").parquet(own)
+        if path_exists(spark, f"{root}/people"):
+            people = spark.read.schema(PEOPLE_SCHEMA).parquet(f"{root}/people").where(F.col("batch") < batch_id)
+        else:
+            people = spark.createDataFrame([], PEOPLE_SCHEMA)
+        changes = changed_people(people, spark.read.parquet(own).where("reason IS NULL"))
+        changes.write.mode("overwrite").parquet(f"{root}/people/batch={batch_id}")
         done = spark.createDataFrame([(batch_id,)], "finished bigint")
         done.coalesce(1).write.mode("overwrite").parquet(f"{root}/finished/{batch_id}")
 
@@ -135,9 +204,14 @@ def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFr
 
 
 def latest_import(spark: SparkSession, root: str, table: str = "employee") -> DataFrame:
-    """The table from the most recent completed micro-batch of :func:`import_stream`.
+    """The ``employee`` or ``quarantine`` table after the last completed micro-batch of :func:`import_stream`.
 
-    A batch counts once its marker is written, after both tables, so an empty table is found too.
+    A batch counts once its marker is written, after all else.
     """
-    latest = spark.read.parquet(f"{root}/finished/*").agg(F.max("finished")).first()[0]
-    return spark.read.parquet(f"{root}/version/batch={latest}/{table}")
+    finished = spark.read.parquet(f"{root}/finished/*").agg(F.max("finished")).first()[0]
+    people = _latest(spark.read.schema(PEOPLE_SCHEMA).parquet(f"{root}/people").where(F.col("batch") <= finished))
+    if table == "employee":
+        return employee_rows(people.where(F.col("standing") == LOADED)).select(*EMPLOYEE_COLUMNS)
+    why = F.when(F.col("standing") == WAITING, REASON_ORPHAN).when(F.col("standing") == CONFLICTED, REASON_CONFLICT)
+    typed = spark.read.parquet(f"{root}/lines").where(F.col("batch") <= finished)
+    return quarantined_lines(typed, people.select("employee_id", why.alias("why")).where("why IS NOT NULL"))

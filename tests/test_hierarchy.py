@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import duckdb
 import pytest
 
@@ -17,6 +19,7 @@ CASES = [
     (hierarchy.boss_cycles, hierarchy.BOSS_CYCLES_SQL),
     (hierarchy.org_root, hierarchy.ORG_ROOT_SQL),
     (hierarchy.span_of_control, hierarchy.SPAN_OF_CONTROL_SQL),
+    (hierarchy.raise_underpaid_bosses, hierarchy.RAISE_UNDERPAID_BOSSES_SQL),
 ]
 
 
@@ -87,3 +90,40 @@ def test_root_passes_on_the_roots_above_it(spark):
     rows = [(5, 5), (5, 1), (1, 1), (7, 5)]
     employee = spark.createDataFrame(rows, "employee_id bigint, boss bigint")
     assert {tuple(r) for r in H.org_root(employee).collect()} == {(1, 1), (5, 5), (7, 1)}
+
+
+@pytest.mark.parametrize("people,several", [(40, 0.2), (25, 0.8)])
+def test_tangled_graphs_match_brute_force(spark, people, several):
+    pick = random.Random(people + several)
+    pairs = {(i, pick.randrange(people + 3)) for i in range(people) for _ in range(1 + (pick.random() < several))}
+    salary = {i: pick.choice([None, *range(1, 9)]) for i in range(people)}
+    bosses = {i: {b for j, b in pairs if j == i and b != i} for i in range(people + 3)}
+    above = {i: set(bosses[i]) for i in bosses}
+    while any(len(above[i]) < len(above[i].union(*(above[b] for b in above[i]))) for i in above):
+        above = {i: above[i].union(*(above[b] for b in above[i])) for i in above}
+    below = {m: {i for i in range(people) if m in above[i] and i != m} for m in above}
+    g = _graph(spark, [(i, b, salary[i]) for i, b in pairs])
+
+    assert dict(H.headcount_under_manager(g).collect()) == {m: len(b) for m, b in below.items() if b}
+    totals = {r.manager: (r.people, r.total) for r in H.salary_under_manager(g).collect()}
+    paid = {m: [salary[i] for i in b if salary[i] is not None] for m, b in below.items()}
+    assert totals == {m: (len(b), sum(paid[m]) if paid[m] else None) for m, b in below.items() if b}
+    assert dict(H.boss_cycles(g).collect()) == {i: sum(i in above[j] for j in above[i]) for i in above if i in above[i]}
+    assert {(r.employee_id, r.ancestor) for r in H.reporting_chain(g).collect()} == {(i, m) for m, b in below.items() for i in b}
+
+
+def test_a_long_chain_and_a_long_cycle_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(H, "_cut", lambda df, cut=H._cut: rounds.append(1) or cut(df))
+    chain = _graph(spark, [(i, max(i - 1, 0), 1) for i in range(500)])
+    heads = {r.manager: r.headcount for r in H.headcount_under_manager(chain).collect()}
+    assert heads == {i: 499 - i for i in range(499)} and len(rounds) < 40
+
+
+def test_raises_stop_once_paid(spark):
+    # 4 earns more than 3, 3 is below 2 without a salary, 5 and 6 lead each other.
+    g = _graph(spark, [(1, 1, 5), (2, 1, None), (3, 2, 4), (4, 3, 7), (5, 6, 3), (6, 5, 8), (7, 5, 9), (7, 1, 9)])
+    raised = {r.employee_id: int(r.new_salary) for r in H.raises_to_boss_level(g).collect()}
+    assert raised == {1: 9, 3: 7, 5: 9, 6: 9}
+    after = _graph(spark, [(1, 1, 9), (2, 1, None), (3, 2, 7), (4, 3, 7), (5, 6, 9), (6, 5, 9), (7, 5, 9), (7, 1, 9)])
+    assert H.raises_to_boss_level(after).collect() == []

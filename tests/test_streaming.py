@@ -34,7 +34,7 @@ def _lines(spark, deliveries):
 
 
 def _land(spark, folder, deliveries, first_stamp):
-    _lines(spark, deliveries).write.mode("append").partitionBy("file_name").parquet(folder)
+    _lines(spark, deliveries).coalesce(1).write.mode("append").partitionBy("file_name").parquet(folder)
     for i, (name, _) in enumerate(deliveries):
         part_dir = os.path.join(folder, f"file_name={name}")
         for f in os.listdir(part_dir):
@@ -68,6 +68,37 @@ def test_import_stream_resumes_and_matches_batch(spark, scratch):
     assert reasons[("staff_20250102_b.csv.gz", 4)].startswith("boss chain")
 
 
+def _deliver(rows):
+    """Made-up deliveries of (id, boss, salary) records."""
+    return [HEADER, *(f"{i},P{i},Q,OPS,YORK,{b},{s}" for i, b, s in rows)]
+
+
+def test_import_stream_writes_only_changes(spark, scratch):
+    root = os.path.join(scratch, "stream-changes")
+    # 3 waits for 2; 5 and 6 are each other's boss; then 2 arrives, later 2 turns out to have two records and all below it fall.
+    steps = [
+        [(1, "", 9), (3, 2, 1), (4, 3, 1), (5, 6, 1), (7, 1, 1)], [(2, 1, 5), (6, 5, 1), (7, 1, 1)],
+        [(2, 1, 6), (8, 4, 1), (9, 8, 1)], [(8, 4, 2), (1, "", 9), (10, 7, 3)],
+    ]
+    deliveries = [(f"staff_{i}.csv.gz", _deliver(rows)) for i, rows in enumerate(steps)]
+    standings = []
+    for i, delivery in enumerate(deliveries):
+        _land(spark, f"{root}/landing", [delivery], 1_000_000_000 + i * 1000)
+        fs.import_stream(spark, fs.read_deliveries(spark, f"{root}/landing", 1), _departments(spark), f"{root}/out", f"{root}/ck")
+        changed = spark.read.parquet(f"{root}/out/people").where(f"batch = {i}").collect()
+        standings.append({r.employee_id: r.standing for r in changed})
+        typed = typed_lines(src.data_lines(_lines(spark, deliveries[: i + 1])), src.department_lines(_departments(spark)))
+        for table, want in zip(("employee", "quarantine"), resolve_quarantine(typed), strict=True):
+            got = fs.latest_import(spark, f"{root}/out", table)
+            assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+    assert standings == [
+        {1: "loaded", 3: "waiting", 4: "waiting", 5: "waiting", 7: "loaded"},
+        {2: "loaded", 3: "loaded", 4: "loaded", 5: "loaded", 6: "loaded"},
+        {2: "conflicted", 3: "waiting", 4: "waiting", 8: "waiting", 9: "waiting"},
+        {8: "conflicted", 10: "loaded"},
+    ]
+
+
 def test_headcount_and_quarantine_survive_restart(spark, scratch):
     root = os.path.join(scratch, "stream-counts")
     landing = os.path.join(root, "landing")
