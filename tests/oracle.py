@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("department_feed", "staff_feed", "department", "employee", "city", "legacy_department", "legacy_employee")
+TABLES = ("department_feed", "staff_feed", "department", "employee", "city", "legacy_department", "legacy_employee",
+          "clean_department_feed", "clean_staff_feed")
 
 
 def duck(data_dir: str):

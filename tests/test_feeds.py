@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from orgframe.operators import feed
 from orgframe.plans import feeds
+from orgframe.sources import feeds as src
+from orgframe.sources.tables import read_table
 from tests.oracle import assert_same
 
 CASES = [
@@ -41,9 +44,13 @@ def test_cast_columns_on_clean_feed(spark, small_dir):
     assert_same(feeds.cast_columns(spark, small_dir), small_dir, feeds.CAST_COLUMNS_SQL)
 
 
+def test_lookup_in_a_checked_department_list(spark, small_dir):
+    assert_same(feeds.lookup_correlated(spark, small_dir), small_dir, feeds.LOOKUP_CORRELATED_SQL)
+
+
 def test_cast_columns_rejects_fractional_salary(spark, odd_dir):
     with pytest.raises(Exception, match="salary is not a whole number"):
-        feeds.cast_columns(spark, odd_dir).collect()
+        feed.cast_columns(src.feed_records(read_table(spark, odd_dir, "staff_feed"))).collect()
 
 
 def test_export_csv_is_in_tier_order(spark, small_dir, scratch):
@@ -72,4 +79,4 @@ def test_export_csv_is_in_tier_order(spark, small_dir, scratch):
 
 def test_cast_columns_rejects_bad_values_whatever_is_read(spark, odd_dir):
     with pytest.raises(Exception, match="not a whole number"):
-        feeds.cast_columns(spark, odd_dir).count()
+        feed.cast_columns(src.feed_records(read_table(spark, odd_dir, "staff_feed"))).count()
