@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,8 +25,9 @@ SAMPLE = 20_000  # vectors on which the tree is fitted
 BRANCHES = 8
 LEAF_SAMPLE = 100  # sample vectors below which a node is not divided further
 CALIBRATION_QUERIES = 200
-TARGET_RECALL = 0.96  # on calibration queries
-PART_ROWS = 50_000  # vectors of one leaf that are searched in one task
+TARGET_RECALL = 0.94  # on calibration queries
+PART_ROWS = 50_000  # vectors, of neighbouring leaves or of a large one, that are searched in one task
+PART_QUERIES = 50_000  # queries for which a task searches them
 
 
 class Tree:
@@ -88,11 +90,15 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _products(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, vector and inner product of each query's ``k`` largest products and of those equal to the last."""
+    """Query, vector and inner product of each query's ``k`` largest products, and of the first few equal to the last."""
     rough = queries @ vectors.T
     if rough.shape[1] > k:
-        least = np.partition(rough, -k, axis=1)[:, -k]
+        least = np.partition(rough, -k, axis=1)[:, -k:].min(1)
         query, vector = np.nonzero(rough >= least[:, None] - 1e-9)
+        level = rough[query, vector] <= least[query] + 1e-9
+        place = np.concatenate([[0], level.cumsum()])
+        few = place[1:] - place[np.searchsorted(query, query)] <= 4 * k
+        query, vector = query[~level | few], vector[~level | few]
     else:
         query, vector = (x.ravel() for x in np.indices(rough.shape))
     return query, vector, (queries[query] * vectors[vector]).sum(1)
@@ -132,6 +138,19 @@ def _calibrate(tree: Tree, distinct: DataFrame, queries: np.ndarray, k: int) ->
     return int(needed[min(len(needed) - 1, int(np.ceil(TARGET_RECALL * len(needed))))]) + 1
 
 
+def _group_leaves(sizes: dict[int, int]) -> tuple[dict[int, int], dict[int, int]]:
+    """A group for each leaf, neighbours together up to ``PART_ROWS`` vectors, and the number of parts of each group."""
+    group: dict[int, int] = {}
+    rows: dict[int, int] = {}
+    last = 0
+    for leaf in sorted(sizes):
+        if rows.get(last, 0) + sizes[leaf] > PART_ROWS:
+            last += 1
+        group[leaf] = last
+        rows[last] = rows.get(last, 0) + sizes[leaf]
+    return group, {g: 1 + n // PART_ROWS for g, n in rows.items()}
+
+
 def nearest_neighbours(
     table: DataFrame, is_query: Column, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -162,36 +181,65 @@ def nearest_neighbours(
         for batch in batches:
             yield batch.append_column("leaf", pa.array(tree.leaves(_matrix(batch.column("vector")))))
 
+    kind = distinct.schema["vector"].dataType.simpleString()
+    filed = distinct.mapInArrow(file, f"vector {kind}, ids array<long>, key long, leaf long")
+    group, parts = _group_leaves({r["leaf"]: r["count"] for r in filed.groupBy("leaf").count().collect()})
+
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for every group of leaves in which it visits some."""
         for batch in batches:
-            paths = [[leaf for leaf, _ in zip(tree.walk(q), range(visits), strict=False)] for q in _matrix(batch.column("vector"))]
-            yield batch.append_column("leaf", pa.array(paths, pa.list_(pa.int64())))
+            rows, groups, leaves = [], [], []
+            for row, query in enumerate(_matrix(batch.column("vector"))):
+                chosen: dict[int, list[int]] = {}
+                for leaf, _ in zip(tree.walk(query), range(visits), strict=False):
+                    if leaf in group:
+                        chosen.setdefault(group[leaf], []).append(leaf)
+                rows += [row] * len(chosen)
+                groups += chosen
+                leaves += chosen.values()
+            asked = batch.take(pa.array(rows, pa.int64())).append_column("group", pa.array(groups, pa.int64()))
+            yield asked.append_column("leaves", pa.array(leaves, pa.list_(pa.int64())))
 
-    kind = distinct.schema["vector"].dataType.simpleString()
-    filed = distinct.mapInArrow(file, f"vector {kind}, ids array<long>, key long, leaf long")
-    sizes = {r["leaf"]: 1 + r["count"] // PART_ROWS for r in filed.groupBy("leaf").count().collect()}
-    # Both sides of the search meet by leaf and part, which must have one type to hash alike.
-    parts = F.create_map(*(F.lit(x).cast("long") for pair in sizes.items() for x in pair))
-    filed = filed.withColumn("part", F.pmod("key", parts[F.col("leaf")]))
     asking = rows.where("asks").select(F.xxhash64("vector").alias("key"), F.col("id").alias("query_id")).distinct()
     asked = distinct.join(asking.select("key").distinct(), "key", "left_semi").select("vector", "key")
-    visiting = asked.mapInArrow(visit, f"vector {kind}, key long, leaf array<long>")
-    visiting = visiting.select("vector", "key", F.explode("leaf").alias("leaf")).select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(parts[F.col("leaf")], F.lit(1)) - 1)).alias("part")
-    )
+    visiting = cut_lineage(asked.mapInArrow(visit, f"vector {kind}, key long, group long, leaves array<long>"))
+    chunks = {r["group"]: 1 + r["count"] // PART_QUERIES for r in visiting.groupBy("group").count().collect()}
+
+    def looked_up(table: dict[int, int], column: str) -> Column:
+        if not table:
+            return F.lit(1).cast("long")
+        return F.coalesce(F.create_map(*(F.lit(x).cast("long") for pair in table.items() for x in pair))[F.col(column)], F.lit(1))
+
+    def every(numbers: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), numbers - 1))
+
+    # A part of the vectors and a chunk of the queries meet in one task.
+    filed = filed.withColumn("group", looked_up(group, "leaf")).withColumn("part", F.pmod("key", looked_up(parts, "group")))
+    filed = filed.withColumn("chunk", every(looked_up(chunks, "group")))
+    visiting = visiting.withColumn("chunk", F.pmod("key", looked_up(chunks, "group"))).withColumn("part", every(looked_up(parts, "group")))
 
     def search(queries: pa.Table, members: pa.Table) -> pa.Table:
-        keys, ids = queries.column("key").to_numpy(), members.column("ids").combine_chunks()
         out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        ids = members.column("ids").combine_chunks()
+        first_id = pc.list_element(ids, 0).to_numpy(zero_copy_only=False) if len(ids) else np.zeros(0, np.int64)
         if members.num_rows and queries.num_rows:
             vectors, asking = _matrix(members.column("vector")), _matrix(queries.column("vector"))
-            for at in range(0, len(keys), 256):
-                query, vector, score = _products(asking[at : at + 256], vectors, k + 1)
-                out.append((keys[at + query], vector, score))
+            visited = queries.column("leaves").combine_chunks()
+            visitor = np.repeat(np.arange(len(visited)), np.diff(visited.offsets.to_numpy()))
+            visited, leaf = visited.flatten().to_numpy(), members.column("leaf").to_numpy()
+            for own in np.unique(leaf):
+                inside, here = np.flatnonzero(leaf == own), visitor[visited == own]
+                inside = inside[first_id[inside].argsort()]
+                for at in range(0, len(here), 256):
+                    query, vector, score = _products(asking[here[at : at + 256]], vectors[inside], k + 1)
+                    out.append((here[at + query], inside[vector], score))
         query, vector, score = (np.concatenate(x) for x in zip(*out, strict=True))
-        return pa.table({"key": query, "ids": ids.take(pa.array(vector)), "score": score})
+        best = np.lexsort([first_id[vector], -score, query])
+        best = best[np.arange(len(best)) - np.searchsorted(query[best], query[best]) <= k]
+        keys = queries.column("key").to_numpy()
+        return pa.table({"key": keys[query[best]], "ids": ids.take(pa.array(vector[best])), "score": score[best]})
 
-    found = visiting.groupBy("leaf", "part").cogroup(filed.groupBy("leaf", "part")).applyInArrow(
+    found = visiting.groupBy("group", "part", "chunk").cogroup(filed.groupBy("group", "part", "chunk")).applyInArrow(
         search, "key long, ids array<long>, score double"
     )
     order = [F.desc("score"), F.asc("vec_id")]
