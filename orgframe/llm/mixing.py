@@ -6,16 +6,18 @@ the cube method turns the probabilities into yes or no: it moves three
 documents at a time along the one direction that changes neither their
 expected number of words nor their expected number of documents, until one of
 them is settled.  Each group of documents ends with at most two undecided
-ones; these meet those of other groups, until at most two of a source are left
-for the landing, which takes whichever choice misses the totals least.
+ones; these meet those of other groups, until one group of a source is left.
+A dozen of its documents, from the longest to the shortest, are kept out of
+the moves for the landing, which tries every choice among what is undecided
+and takes the one that misses the totals least.
 """
 
 from __future__ import annotations
 
 import itertools
 import random
-from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +28,8 @@ from orgframe.runtime import cut_lineage
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in order, repeating
 MOST_COPIES = 3
 GROUP = 2000  # documents settled together in one task
+LANDING = 12  # documents of a source, spread over all lengths, for which every choice is tried
+NUMBER_WEIGHT = 0.1  # of a miss in documents, against one in words
 _NEAR = 1e-9
 
 
@@ -63,21 +67,26 @@ def flight(sizes: list[float], chances: list[float], pick: random.Random) -> lis
 
 
 def land(sizes: list[float], chances: list[float]) -> list[float]:
-    """Settles the last chances by the choice whose total size is nearest to the expected one."""
+    """Settles the last chances by the choice that misses the expected size and number least, relative to each."""
     left = [i for i, p in enumerate(chances) if 0 < p < 1]
-    aim = sum(sizes[i] * chances[i] for i in left)
-    choices: Iterable[tuple] = itertools.product((0.0, 1.0), repeat=len(left))
-    best = min(choices, key=lambda take: abs(sum(sizes[i] * t for i, t in zip(left, take, strict=True)) - aim))
+    choices = np.arange(1 << len(left))[:, None] >> np.arange(len(left)) & 1
+    size, chance = np.array(sizes)[left], np.array(chances)[left]
+    miss = np.abs(choices @ size - size @ chance) / max(float(np.dot(sizes, chances)), 1.0)
+    miss += NUMBER_WEIGHT * np.abs(choices.sum(1) - chance.sum()) / max(sum(chances), 1.0)
     settled = list(chances)
-    for i, take in zip(left, best, strict=True):
-        settled[i] = take
+    for i, take in zip(left, choices[miss.argmin()].tolist(), strict=True):
+        settled[i] = float(take)
     return settled
 
 
 def _settle(table: pa.Table, last: bool) -> pa.Table:
     table = table.sort_by([("size", "descending"), ("key", "ascending")])  # leaves small documents undecided
     sizes, chances = table.column("size").to_pylist(), table.column("chance").to_pylist()
-    chances = flight(sizes, chances, random.Random(table.column("key")[0].as_py()))
+    kept = set(np.linspace(0, len(sizes) - 1, LANDING).astype(int).tolist()) if last else set()
+    moved = [i for i in range(len(sizes)) if i not in kept]
+    flown = flight([sizes[i] for i in moved], [chances[i] for i in moved], random.Random(table.column("key")[0].as_py()))
+    for i, chance in zip(moved, flown, strict=True):
+        chances[i] = chance
     if last:
         chances = land(sizes, chances)
     return table.select(["key", "source", "size"]).append_column("chance", pa.array(chances, pa.float64()))

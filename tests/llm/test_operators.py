@@ -294,6 +294,17 @@ def test_mix_reaches_its_targets(spark):
     assert collections.Counter((r.doc_id, r.copies) for r in again) == collections.Counter((r.doc_id, r.copies) for r in found)
 
 
+def test_small_sources_reach_their_targets_too(spark):
+    pick = random.Random(8)
+    rows = [(i, f"s{i % 12:02}", " ".join(["w"] * int(20 + pick.expovariate(0.005)))) for i in range(12 * 15)]
+    found = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    for source in {r.row.source for r in found}:
+        own = [r for r in found if r.row.source == source]
+        assert abs(sum(r.size * r.copies for r in own) / own[0].target - 1) < 0.03
+        rate = own[0].target / own[0].source_size
+        assert {r.copies for r in own} <= {int(rate), int(rate) + 1} and abs(sum(r.copies for r in own) - rate * len(own)) < 3
+
+
 def test_shares_stop_at_the_cap():
     shares = mixing.share_out({"a": 10, "b": 1000, "c": 0}, {"a": 5, "b": 2, "c": 1}, 3)
     assert shares == {"a": 30, "b": 980, "c": 0}
