@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orgframe.functions.text import too_long
-from orgframe.operators.sizing import broadcast_if_small
+from orgframe.operators.sizing import broadcast_if_small, computed_side
 from orgframe.schemas import PRIMARY_KEYS, REQUIRED, TEXT_COLUMNS
 
 # Smallest salary magnitude DECIMAL(10,2) cannot hold (eight integer digits).
@@ -70,13 +70,13 @@ def check_foreign_key(employee: DataFrame, department: DataFrame) -> DataFrame:
     bad_dept = (
         employee.select(F.col("employee_department").alias("ref_id")).distinct().join(dept_ids, "ref_id", "left_anti")
     )
-    bad_dept = broadcast_if_small(bad_dept)
+    bad_dept = computed_side(bad_dept)
     dept_rows = employee.join(bad_dept, employee["employee_department"] == bad_dept["ref_id"]).select(
         "employee_id", F.lit("department").alias("ref"), F.col("employee_department").cast("bigint").alias("value")
     )
     ids = employee.select(F.col("employee_id").alias("ref_id")).distinct()
     bad_boss = employee.filter(F.col("boss").isNotNull()).select(F.col("boss").alias("ref_id")).distinct().join(ids, "ref_id", "left_anti")
-    bad_boss = broadcast_if_small(bad_boss)
+    bad_boss = computed_side(bad_boss)
     boss_rows = employee.join(bad_boss, employee["boss"] == bad_boss["ref_id"]).select(
         "employee_id", F.lit("boss").alias("ref"), F.col("boss").cast("bigint").alias("value")
     )

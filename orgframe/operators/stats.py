@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from orgframe.functions.text import full_name
 from orgframe.operators.ranking import row_numbers
-from orgframe.operators.sizing import broadcast_if_small
+from orgframe.operators.sizing import broadcast_if_small, computed_side
 
 DEPT = "employee_department"
 # Band rule of the pay-gap question: rank * 10 <= n is the top band and
@@ -271,7 +271,7 @@ def department_size(employee: DataFrame) -> DataFrame:
     Counts are aggregated per department and broadcast back (one row per
     department), so rows are never shuffled by a skewed department key.
     """
-    sizes = broadcast_if_small(employee.groupBy(DEPT).agg(F.count(F.lit(1)).alias("n")))
+    sizes = computed_side(employee.groupBy(DEPT).agg(F.count(F.lit(1)).alias("n")))
     return employee.select("employee_id", DEPT).join(sizes, DEPT).select("employee_id", DEPT, "n")
 
 
@@ -303,5 +303,5 @@ def top_earners_per_department(employee: DataFrame, k: int = 3) -> DataFrame:
     hist = distinct_rows.groupBy(DEPT, "salary").agg(F.count(F.lit(1)).alias("c"))
     above = Window.partitionBy(DEPT).orderBy(F.desc("salary")).rowsBetween(Window.unboundedPreceding, -1)
     hist = hist.withColumn("rank", (F.coalesce(F.sum("c").over(above), F.lit(0)) + 1).cast("int")).filter(F.col("rank") <= k)
-    kept = broadcast_if_small(hist.select(DEPT, "salary", "rank"))
+    kept = computed_side(hist.select(DEPT, "salary", "rank"))
     return distinct_rows.join(kept, [DEPT, "salary"]).select(DEPT, "employee_id", "salary", "rank")

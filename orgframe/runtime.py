@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,18 @@ WORK_DIR_CONF = "orgframe.work.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    ``spark.checkpoint.dir`` is read from the session.  When it is unset the
-    warehouse folder is used instead, and registered as the checkpoint folder
-    so that ``DataFrame.checkpoint()`` works.
+    ``spark.checkpoint.dir`` is read from the session.  Only a local session
+    may leave it unset: the warehouse folder is then used and registered as
+    the checkpoint folder, so that ``DataFrame.checkpoint()`` works.  On a
+    cluster that folder may lie on one machine's disk, so the job fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_orgframe_checkpoints"
     spark.sparkContext.setCheckpointDir(base)
     return base

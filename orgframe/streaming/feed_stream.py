@@ -58,22 +58,28 @@ def _overwrite_result(path: str):
 # ------------------------------------------------------ department headcount
 
 def department_headcount(lines: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Running records and distinct ids per department field.
+    """Running records and distinct ids per department field; each batch writes only what it changes.
 
-    The state is one row per (department, id) with its record count; each
-    trigger folds the complete state into per-department totals and replaces
-    the result table, which makes a replayed trigger harmless.
+    The state holds each (department, id) with its number of records.  Only
+    those that a batch touches leave it, to ``out/batch=<id>``, and
+    :func:`read_headcount` adds the newest numbers up.  A replayed batch
+    replaces its folder.
     """
     records = src.feed_records(lines, keep=("file_name", "line_no"))
     state = records.groupBy("department", "id").agg(F.count(F.lit(1)).alias("records"))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy("department").agg(
-            F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("distinct_ids")
-        )
-        totals.write.mode("overwrite").parquet(out)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return _run(state.writeStream.outputMode("complete").foreachBatch(fold), checkpoint, once)
+    return _run(state.writeStream.outputMode("update").foreachBatch(keep), checkpoint, once)
+
+
+def read_headcount(spark: SparkSession, out: str) -> DataFrame:
+    """``department``, ``records`` and ``distinct_ids`` after the last batch."""
+    newest = spark.read.parquet(out).groupBy("department", "id").agg(F.max("records").alias("records"))
+    return newest.groupBy("department").agg(
+        F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("distinct_ids")
+    )
 
 
 # ------------------------------------------------------- outside-city count

@@ -109,7 +109,7 @@ def test_headcount_and_quarantine_survive_restart(spark, scratch):
     _land(spark, landing, DELIVERIES[1:], 1_000_001_000)
     fs.department_headcount(fs.read_deliveries(spark, landing, 1), f"{root}/hc", f"{root}/hc-ck")
     fs.quarantine_lines(fs.read_deliveries(spark, landing, 1), f"{root}/q", f"{root}/q-ck")
-    hc = {r.department: (r.records, r.distinct_ids) for r in spark.read.parquet(f"{root}/hc").collect()}
+    hc = {r.department: (r.records, r.distinct_ids) for r in fs.read_headcount(spark, f"{root}/hc").collect()}
     assert hc == {"OPS": (4, 3), "LAB": (4, 4), "NOPE": (1, 1)}
     q = sorted((r.file_name, r.line_no, r.n_fields) for r in spark.read.parquet(f"{root}/q").collect())
     assert q == [("staff_20250101_a.csv.gz", 7, 8)]
