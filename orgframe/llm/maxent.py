@@ -1,11 +1,14 @@
 """A hashed maximum-entropy language model over words.
 
-``P(word | before) = P(class | before) * P(word | class)``.  Words fall into
-``CLASSES`` classes by their last letters.  The class is predicted by a softmax
-over the summed weights of hashed features of the words before it: the last
-word, the last two words, and the second last word alone (a skip).  Within a
-class, words have their smoothed share of the training tokens, with one entry
-for every word never seen.
+Every word has a place in a tree of classes: its last letters choose one of
+``CLASSES`` classes, and digits of its hash choose a smaller class within that,
+``LEVELS`` steps in all.  ``P(word | before)`` is the product of the steps'
+probabilities and the word's share of its smallest class.  Each step is a
+softmax over the summed weights of hashed features: the class reached so far,
+alone and with the last word, the last two words, and the second last word
+(a skip).  The words before thus predict the word itself, up to the few that
+share its smallest class.  There, words have their smoothed share of the
+training tokens, with one entry for every word never seen.
 
 Weights are learned in rounds.  In each round every task starts from the
 common weights, runs gradient steps over its own documents, and the results
@@ -29,8 +32,11 @@ from orgframe.llm.blocks import BLOCK_BYTES, deal_blocks, with_row
 from orgframe.runtime import cut_lineage
 
 CLASSES = 32
-FEATURE_ROWS = 4096  # weight rows of each of the three kinds of feature
-ROWS = 1 + 3 * FEATURE_ROWS
+LEVELS = 2
+CELLS = CLASSES**LEVELS  # smallest classes
+FEATURE_ROWS = 4096  # weight rows of each of the three kinds of feature, for each step
+HEADS = CLASSES ** (LEVELS - 1)  # weight rows of the classes reached so far
+ROWS = HEADS + 3 * FEATURE_ROWS
 ROUNDS = 2
 STEP_TOKENS = 4096
 RATE = 0.3
@@ -41,14 +47,28 @@ _START = np.uint64(0xBE5466CF34E90C6C)  # stands for the places before a text
 
 
 class Tokens(NamedTuple):
-    """The words of a run of texts, each text closed by an end token."""
+    """The words of a run of texts, each text closed by an end token.
+
+    ``digits`` and ``features`` hold one row for each step down the tree:
+    the class chosen there, and the weight rows that predict it.
+    """
 
     words: np.ndarray
-    classes: np.ndarray
+    cells: np.ndarray
+    digits: np.ndarray
     features: np.ndarray
     first: np.ndarray
 
 
+def feature_rows(kinds: tuple[np.ndarray, ...], reached: np.ndarray) -> np.ndarray:
+    """The weight rows that predict the next step from the class reached and each kind of context."""
+    rows = np.empty((len(reached), 1 + len(kinds)), np.uint16)
+    rows[:, 0] = reached
+    for k, key in enumerate(kinds):
+        rows[:, k + 1] = mix(key + reached.astype(np.uint64) * _END) % np.uint64(FEATURE_ROWS) + np.uint64(HEADS + k * FEATURE_ROWS)
+    return rows
+
+
 def read_tokens(texts: Texts) -> Tokens:
     texts = lower_ascii(texts)
     words = split_words(texts)
@@ -58,40 +78,56 @@ def read_tokens(texts: Texts) -> Tokens:
     place = np.arange(len(hashes)) + np.repeat(np.arange(len(counts)), counts)
     all_words = np.full(len(hashes) + len(counts), _END, np.uint64)
     all_words[place] = hashes
-    classes = np.zeros(len(all_words), np.int64)
+    digits = np.zeros((LEVELS, len(all_words)), np.int64)
     if len(hashes):
         last = texts.data[words.ends - 1].astype(np.uint64)
         before = np.where(words.ends - words.starts > 1, texts.data[words.ends - 2], 0).astype(np.uint64)
-        classes[place] = 1 + (mix(last * np.uint64(256) + before) % np.uint64(CLASSES - 1)).astype(np.int64)
+        digits[0, place] = 1 + (mix(last * np.uint64(256) + before) % np.uint64(CLASSES - 1)).astype(np.int64)
+        for level in range(1, LEVELS):
+            digits[level, place] = (hashes // np.uint64(CLASSES ** (level - 1)) % np.uint64(CLASSES)).astype(np.int64)
     one = np.concatenate([[_START], all_words[:-1]])
     one[first[:-1]] = _START
     two = np.concatenate([[_START], one[:-1]])
     two[first[:-1]] = _START
-    features = np.zeros((len(all_words), 4), np.int64)
     kinds = (one, one * np.uint64(3) + two * np.uint64(5), two * np.uint64(7))
-    for k, key in enumerate(kinds):
-        features[:, k + 1] = 1 + k * FEATURE_ROWS + (mix(key) % np.uint64(FEATURE_ROWS)).astype(np.int64)
-    return Tokens(all_words, classes, features, first)
+    features = np.zeros((LEVELS, len(all_words), 4), np.uint16)
+    cells = np.zeros(len(all_words), np.int64)
+    for level in range(LEVELS):
+        features[level] = feature_rows(kinds, cells)
+        cells = cells * CLASSES + digits[level]
+    return Tokens(all_words, cells, digits, features, first)
 
 
 def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of all classes, one row per token."""
+    """Natural log probabilities of the classes of one step, one column per token."""
     scores = weights[features[:, 0]]
     for k in range(1, features.shape[1]):
         scores += weights[features[:, k]]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    scores = np.ascontiguousarray(scores.T)
+    scores -= scores.max(0)
+    return scores - np.log(np.exp(scores).sum(0))
+
+
+def log_probabilities(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Natural log probability of each token's smallest class."""
+    total = np.zeros(len(tokens.words))
+    for at in range(0, len(total), STEP_TOKENS):
+        step = slice(at, at + STEP_TOKENS)
+        for level in range(LEVELS):
+            digits = tokens.digits[level, step]
+            total[step] += _log_shares(weights[level], tokens.features[level, step])[digits, np.arange(len(digits))]
+    return total
 
 
-def _learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, classes: np.ndarray) -> None:
-    """One gradient step over a batch of tokens, in place."""
+def _learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, digits: np.ndarray) -> None:
+    """One gradient step over a batch of tokens for one step down the tree, in place."""
     slope = np.exp(_log_shares(weights, features))
-    slope[np.arange(len(classes)), classes] -= 1
+    slope[digits, np.arange(len(digits))] -= 1
     flat = features.ravel()
     order = np.argsort(flat, kind="stable")
     rows = flat[order]
     at = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    total = np.add.reduceat(slope[order // features.shape[1]], at, axis=0)
+    total = np.add.reduceat(slope.take(order // features.shape[1], 1), at, axis=1).T
     rows = rows[at]
     squares[rows] += (total * total).mean(1)
     weights[rows] -= RATE * total / np.sqrt(squares[rows] + 1)[:, None]
@@ -99,34 +135,43 @@ def _learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, class
 
 def train_weights(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     """Class weights learned from all ``text`` values (bytes); each round reads its own share of the rows."""
-    weights = np.zeros((ROWS, CLASSES), np.float32)
+    weights = np.zeros((LEVELS, ROWS, CLASSES), np.float32)
     for turn in range(rounds):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
         parts = share.mapInArrow(_round(weights), "part long, used binary, rows binary")
         merged = parts.groupBy("part").applyInArrow(_average, "part long, used binary, rows binary").collect()
         weights = weights.copy()
+        flat = weights.reshape(-1, CLASSES)
         for part in merged:
             used = np.frombuffer(part["used"], np.float64)
             rows = np.frombuffer(part["rows"], np.float32).reshape(-1, CLASSES)
-            weights[part["part"] :: _PARTS][used > 0] = rows[used > 0]
+            flat[part["part"] :: _PARTS][used > 0] = rows[used > 0]
     return weights
 
 
+def learn_texts(weights: np.ndarray, squares: np.ndarray, tokens: Tokens) -> None:
+    """Gradient steps over a run of texts, in place."""
+    for at in range(0, len(tokens.words), STEP_TOKENS):
+        step = slice(at, at + STEP_TOKENS)
+        for level in range(LEVELS):
+            _learn(weights[level], squares[level], tokens.features[level, step], tokens.digits[level, step])
+
+
 def _round(start: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, squares, used = start.copy(), np.zeros(ROWS, np.float32), np.zeros(ROWS)
+        weights, squares, used = start.copy(), np.zeros((LEVELS, ROWS), np.float32), np.zeros((LEVELS, ROWS))
         for batch in batches:
             for texts in text_runs(batch.column(0)):
                 tokens = read_tokens(texts)
-                for at in range(0, len(tokens.words), STEP_TOKENS):
-                    step = slice(at, at + STEP_TOKENS)
-                    _learn(weights, squares, tokens.features[step], tokens.classes[step])
-                used += np.bincount(tokens.features.ravel(), minlength=ROWS)
+                learn_texts(weights, squares, tokens)
+                for level in range(LEVELS):
+                    used[level] += np.bincount(tokens.features[level].ravel(), minlength=ROWS)
         if used.any():
+            rows, used = weights.reshape(-1, CLASSES), used.ravel()
             yield pa.RecordBatch.from_arrays([
                 pa.array(range(_PARTS), pa.int64()),
                 pa.array([used[k::_PARTS].tobytes() for k in range(_PARTS)], pa.binary()),
-                pa.array([weights[k::_PARTS].tobytes() for k in range(_PARTS)], pa.binary()),
+                pa.array([rows[k::_PARTS].tobytes() for k in range(_PARTS)], pa.binary()),
             ], ["part", "used", "rows"])
 
     return run
@@ -144,22 +189,22 @@ def _average(table: pa.Table) -> pa.Table:
 
 
 def _block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct words of a block (ascending), how often its training texts have them, and their classes."""
-    words, classes, learned = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """The distinct words of a block (ascending), how often its training texts have them, and their smallest classes."""
+    words, cells, learned = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for batch in table.combine_chunks().to_batches():
         train = np.asarray(batch.column("train").fill_null(False))
         for texts in text_runs(batch.column("text")):
             tokens = read_tokens(texts)
             words.append(tokens.words)
-            classes.append(tokens.classes)
+            cells.append(tokens.cells)
             learned.append(np.repeat(train[texts.rows], np.diff(tokens.first)))
     distinct, first, number = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
     counts = np.bincount(number, np.concatenate(learned), len(distinct)).astype(np.int64)
-    return distinct, counts, np.concatenate(classes)[first]
+    return distinct, counts, np.concatenate(cells)[first]
 
 
 def _ask_counts(table: pa.Table, shards: int) -> pa.Table:
-    words, counts, classes = _block_words(table)
+    words, counts, cells = _block_words(table)
     home = (words % np.uint64(shards)).astype(np.int64)
     order = np.argsort(home, kind="stable")
     cuts = np.flatnonzero(np.diff(home[order])) + 1
@@ -169,21 +214,21 @@ def _ask_counts(table: pa.Table, shards: int) -> pa.Table:
         "block": pa.array([table.column("block")[0].as_py()] * len(parts), pa.int64()),
         "words": pa.array([words[p].tobytes() for p in parts], pa.binary()),
         "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary()),
-        "classes": pa.array([classes[p].astype(np.uint8).tobytes() for p in parts], pa.binary()),
+        "cells": pa.array([cells[p].astype(np.uint16).tobytes() for p in parts], pa.binary()),
     })
 
 
 def _count_words(table: pa.Table) -> pa.Table:
-    """Training counts over all blocks, sent back in each block's order, and the shard's totals by class (block -1)."""
+    """Training counts over all blocks, sent back in each block's order, and the shard's totals by smallest class (block -1)."""
     words = [np.frombuffer(x, np.uint64) for x in table.column("words").to_pylist()]
     counts = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("counts").to_pylist()])
-    classes = np.concatenate([np.frombuffer(x, np.uint8) for x in table.column("classes").to_pylist()])
+    cells = np.concatenate([np.frombuffer(x, np.uint16) for x in table.column("cells").to_pylist()])
     distinct, first, number = np.unique(np.concatenate(words), return_index=True, return_inverse=True)
     total = np.bincount(number, counts, len(distinct)).astype(np.int64)
     answers = np.split(total[number], np.cumsum([len(w) for w in words])[:-1])
     seen = total > 0
-    tokens = np.bincount(classes[first][seen], total[seen], CLASSES).astype(np.int64)
-    kinds = np.bincount(classes[first][seen], minlength=CLASSES).astype(np.int64)
+    tokens = np.bincount(cells[first][seen], total[seen], CELLS).astype(np.int64)
+    kinds = np.bincount(cells[first][seen], minlength=CELLS).astype(np.int64)
     return pa.table({
         "block": pa.array([*table.column("block").to_pylist(), -1], pa.int64()),
         "shard": pa.array([table.column("shard")[0].as_py()] * (len(words) + 1), pa.int64()),
@@ -201,7 +246,7 @@ def _score_block(
     counts[order] = np.frombuffer(b"".join(c for _, c in replies), np.int64)
     all_tokens, all_kinds = totals.sum(1)
     base_floor = np.log10(all_tokens + SMOOTHING * (all_kinds + 1))
-    class_floor = np.log10(totals[0] + SMOOTHING * (totals[1] + 1))
+    cell_floor = np.log10(totals[0] + SMOOTHING * (totals[1] + 1))
     columns = [[np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]]
     table = table.combine_chunks()
     for batch in table.to_batches():
@@ -209,12 +254,7 @@ def _score_block(
             tokens = read_tokens(texts)
             seen = counts[np.searchsorted(words, tokens.words)]
             share = np.log10(seen + SMOOTHING)
-            shape = np.empty(len(seen))
-            for at in range(0, len(seen), STEP_TOKENS):
-                step = slice(at, at + STEP_TOKENS)
-                chosen = tokens.classes[step]
-                shape[step] = _log_shares(weights, tokens.features[step])[np.arange(len(chosen)), chosen]
-            model = shape / np.log(10) + share - class_floor[tokens.classes]
+            model = log_probabilities(weights, tokens) / np.log(10) + share - cell_floor[tokens.cells]
             for column, values in zip(columns, (np.ones(len(seen), np.int64), (seen > 0).astype(np.int64), share - base_floor, model), strict=True):
                 column.append(np.add.reduceat(values, tokens.first[:-1]))
     n_tokens, n_known, base, score = (pa.array(np.concatenate(c)) for c in columns)
@@ -240,34 +280,35 @@ def score_texts(
     """
     chosen = docs.where(train).select(F.coalesce(F.col(text_column), F.lit("")).cast("binary").alias("text"))
     weights = train_weights(chosen)
-    blocks, shards = deal_blocks(docs.withColumn("_train", train), id_column, text_column, block_bytes)
-    by_block = blocks.withColumn("train", F.col("row._train")).groupBy("block")
+    flag = "_" * (1 + max(map(len, docs.columns))) + "train"  # longer than any column of the input
+    blocks, shards = deal_blocks(docs.withColumn(flag, train), id_column, text_column, block_bytes)
+    by_block = blocks.withColumn("train", F.col(f"row.{flag}")).groupBy("block")
     asked = by_block.applyInArrow(
-        lambda t: _ask_counts(t, shards), "shard long, block long, words binary, counts binary, classes binary"
+        lambda t: _ask_counts(t, shards), "shard long, block long, words binary, counts binary, cells binary"
     )
     counted = cut_lineage(asked.groupBy("shard").applyInArrow(_count_words, "block long, shard long, counts binary"))
-    totals = _class_totals(counted)
+    totals = _cell_totals(counted)
     scored = by_block.cogroup(counted.where("block >= 0").groupBy("block")).applyInArrow(
         lambda t, a: _score_block(t, a, weights, totals, shards),
         with_row(blocks, "doc_id long, n_tokens long, n_known long, base_score double, score double"),
     )
-    return scored.withColumn("row", F.col("row").dropFields("_train")).withColumn(
+    return scored.withColumn("row", F.col("row").dropFields(flag)).withColumn(
         "train_tokens", F.lit(int(totals[0].sum())).cast("long")
     )
 
 
-def _class_totals(counted: DataFrame) -> np.ndarray:
-    """Training tokens (row 0) and distinct words (row 1) of each class, added up over the shards."""
+def _cell_totals(counted: DataFrame) -> np.ndarray:
+    """Training tokens (row 0) and distinct words (row 1) of each smallest class, added up over the shards."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * CLASSES, np.int64)
+        total = np.zeros(2 * CELLS, np.int64)
         for batch in batches:
             for counts in batch.column(0):
                 total += np.frombuffer(counts.as_py(), np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(total)), pa.int64()), pa.array(total)], ["place", "n"])
 
     sums = counted.where("block < 0").select("counts").mapInArrow(add, "place long, n long").groupBy("place").sum("n")
-    totals = np.zeros(2 * CLASSES, np.int64)
+    totals = np.zeros(2 * CELLS, np.int64)
     for place, n in sums.collect():
         totals[place] = n
-    return totals.reshape(2, CLASSES)
+    return totals.reshape(2, CELLS)
