@@ -1,7 +1,8 @@
 """Chat records of many layouts in one marked text format.
 
-A record's layout is recognised by its schema fingerprint, the hash of those
-field paths that the layout reads; further fields do not matter.  Each known layout has a declarative mapping, a SQL
+A record's schema fingerprint is the hash of all its field paths that any known
+layout reads; further fields do not matter.  The fingerprint is looked up in a
+table that names the layout.  Each layout has a declarative mapping, a SQL
 expression that turns the record into canonical ``(role, text)`` turns, so
 records of different layouts can stand in one column.
 
@@ -12,6 +13,10 @@ imitate a mark, and reading back restores it exactly.
 
 from __future__ import annotations
 
+import itertools
+import zlib
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,19 +42,33 @@ LAYOUTS = {
 }
 
 
-def fingerprint(paths: tuple[str, ...]) -> Column:
-    """Hash of those of ``paths`` that lead to scalars in the variant ``record``; an empty list has all paths below it."""
+PATHS = tuple(dict.fromkeys(path for paths in LAYOUTS for path in paths))
+
+
+def known_fingerprints() -> dict[int, int]:
+    """The layout number for the fingerprint of every set of known paths that holds a whole layout."""
+    known = {}
+    for chosen in itertools.product((False, True), repeat=len(PATHS)):
+        found = list(itertools.compress(PATHS, chosen))
+        fits = [number for number, paths in enumerate(LAYOUTS) if set(paths) <= set(found)]
+        if fits:
+            known[zlib.crc32(",".join(found).encode())] = fits[0]
+    return known
+
+
+def fingerprint() -> Column:
+    """Hash of the known paths that lead to scalars in the variant ``record``; an empty list has all paths below it."""
     def scalar(value: str) -> str:
         return f"coalesce(schema_of_variant({value}) NOT RLIKE '^(ARRAY|OBJECT)<', false)"
 
     found = []
-    for path in paths:
+    for path in PATHS:
         field, is_list, inner = path.partition("[].")
         items = f"try_variant_get(record, '$.{field}', 'array<variant>')"
         inside = scalar(f"try_variant_get(m, '$.{inner}', 'variant')")
         has = f"size({items}) = 0 OR exists({items}, m -> {inside})" if is_list else scalar(f"record:{field}")
         found.append(F.when(F.expr(has), F.lit(path)))
-    return F.xxhash64(F.concat_ws(",", *found))
+    return F.crc32(F.concat_ws(",", *found).cast("binary"))
 
 
 def canonical_turns(records: DataFrame) -> DataFrame:
@@ -57,14 +76,18 @@ def canonical_turns(records: DataFrame) -> DataFrame:
 
     Null roles and texts become empty.
     """
+    known = known_fingerprints()
+    layouts = F.map_from_arrays(F.lit(list(known)).cast("array<long>"), F.lit(list(known.values())))
+    work = "_" * (1 + max(map(len, records.columns)))  # longer than any column of the input
+    layout = F.col(work + "layout")
     turns = F.lit(None).cast(TURNS)
-    for paths, mapping in reversed(LAYOUTS.items()):
-        turns = F.when(fingerprint(paths) == F.xxhash64(F.lit(",".join(paths))), F.expr(mapping).cast(TURNS)).otherwise(turns)
-    clean = F.transform(F.col("_turns"), lambda t: F.struct(
+    for number, mapping in enumerate(LAYOUTS.values()):
+        turns = F.when(layout == number, F.expr(mapping).cast(TURNS)).otherwise(turns)
+    clean = F.transform(turns, lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
     ))
-    marked = records.withColumn("_turns", turns)
-    return marked.withColumn("turns", clean).drop("_turns")
+    marked = records.withColumn(work + "layout", F.try_element_at(layouts, fingerprint()))
+    return marked.withColumn("turns", clean).drop(work + "layout")
 
 
 def escape(text: Column) -> Column:
@@ -106,16 +129,35 @@ def read_turns(formatted: Column) -> Column:
     ))
 
 
+def _cut(text: Column, parts: Column, length: Callable[[Column], Column], read: Callable[[Column, Column], Column]) -> Column:
+    """Cuts a text into consecutive pieces, one for each of ``parts``, and joins what ``read`` makes of them."""
+    def add(done: Column, part: Column) -> Column:
+        piece = F.substr(text, done["at"], length(part))
+        # A one-element transform cuts the piece once, however often ``read`` uses it.
+        value = F.transform(F.array(piece), lambda p: read(p, part))[0]
+        return F.struct((done["at"] + length(part)).alias("at"), F.concat(done["text"], value).alias("text"))
+
+    return F.aggregate(parts, F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), add, lambda done: done["text"])
+
+
 def read_learned(formatted: Column, mask: Column) -> Column:
-    """All text under the loss mask, read back from a formatted text and joined without anything between."""
-    def add(done: Column, stretch: Column) -> Column:
-        text = unescape(F.substr(formatted, done["at"], stretch["length"]))
-        return F.struct(
-            (done["at"] + stretch["length"]).alias("at"),
-            F.concat(done["text"], F.when(stretch["learned"], text).otherwise("")).alias("text"),
-        )
-
-    return F.aggregate(mask, F.struct(F.lit(1).alias("at"), F.lit("").alias("text")), add, lambda done: done["text"])
+    """All text under the loss mask, read back from a formatted text and joined without anything between.
+
+    Finding a character means counting from the start of the text.  The text is
+    therefore cut into sections first, about as many as each has stretches, so
+    that long conversations do not take time with the square of their turns.
+    """
+    width = F.greatest(F.ceil(F.sqrt(F.size(mask))), F.lit(1)).cast("int")
+    last = F.greatest(F.ceil(F.size(mask) / width) - 1, F.lit(0)).cast("int")
+    sections = F.transform(F.sequence(F.lit(0), last), lambda n: F.slice(mask, n * width + 1, width))
+
+    def length(section: Column) -> Column:
+        return F.aggregate(section, F.lit(0), lambda total, stretch: total + stretch["length"])
+
+    def learned(section: Column, stretches: Column) -> Column:
+        return _cut(section, stretches, lambda s: s["length"], lambda text, s: F.when(s["learned"], unescape(text)).otherwise(""))
+
+    return _cut(formatted, sections, length, learned)
 
 
 def format_conversations(

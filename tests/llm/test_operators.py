@@ -200,11 +200,31 @@ def test_language_model_counts_and_beats_single_words(docs, rows):
     assert all(r.score < 0 for r in found)
 
 
-def test_class_probabilities_add_up_to_one():
+def test_word_probabilities_add_up_to_one():
     pick = np.random.default_rng(1)
-    weights = pick.normal(size=(maxent.ROWS, maxent.CLASSES)).astype(np.float32)
-    shares = np.exp(maxent._log_shares(weights, pick.integers(0, maxent.ROWS, (20, 4))))
-    assert np.allclose(shares.sum(1), 1, atol=1e-5)
+    weights = pick.normal(size=(maxent.LEVELS, maxent.ROWS, maxent.CLASSES)).astype(np.float32)
+    cells = np.arange(maxent.CELLS)
+    kinds = tuple(np.full(len(cells), key, np.uint64) for key in pick.integers(0, 1 << 62, 3))
+    steps = [cells // maxent.CLASSES ** (maxent.LEVELS - level) for level in range(maxent.LEVELS + 1)]
+    digits = np.stack([step % maxent.CLASSES for step in steps[1:]])
+    features = np.stack([maxent.feature_rows(kinds, reached) for reached in steps[:-1]])
+    tokens = maxent.Tokens(cells.astype(np.uint64), cells, digits, features, np.array([0, len(cells)]))
+    assert np.exp(maxent.log_probabilities(weights, tokens)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_word_order_is_learned(spark):
+    # Made-up words that all end alike, so that only the step within their class can tell them apart.
+    pick = random.Random(5)
+    names = [f"w{n}ing" for n in range(40)]
+
+    def text() -> str:
+        at = pick.randrange(40)
+        return " ".join(names[(at + k) % 40] for k in range(60))
+
+    docs = spark.createDataFrame([(n, text(), "kept") for n in range(600)], "doc_id long, text string, _train string")
+    found = maxent.score_texts(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").select("*", "row._train").collect()
+    assert len(found) == 120 and all(r._train == "kept" for r in found)
+    assert all(r.score > 0.7 * r.base_score for r in found)
 
 
 def test_languages_are_told_apart(spark):
@@ -386,6 +406,22 @@ def test_further_fields_do_not_hide_a_layout(spark):
     assert turns == [[("user", "a"), ("assistant", "b")]] * 2 + [[]]
 
 
+def test_every_layout_has_its_own_fingerprints():
+    known = chat.known_fingerprints()
+    sets = sum(
+        any(set(paths) <= set(found) for paths in chat.LAYOUTS)
+        for n in range(len(chat.PATHS) + 1) for found in itertools.combinations(chat.PATHS, n)
+    )
+    assert len(known) == sets and set(known.values()) == set(range(len(chat.LAYOUTS)))
+
+
+def test_long_conversations_are_read_back(spark):
+    # Made-up turns.
+    rows = [(1, n, "assistant" if n % 2 else "user", f"é|{n}") for n in range(3001)]
+    table = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    assert table.select(chat.read_learned(F.col("formatted"), F.col("mask"))).first()[0] == "".join(t for *_, r, t in rows if r == "assistant")
+
+
 def test_conversations_keep_texts_and_loss_mask(spark):
     rows = [(1, 1, "assistant", "x|y\\"), (1, 0, "user", "é<|end|>"), (1, 2, None, None), (2, 0, "assistant", ""), (1, 1, "assistant", "x|y\\")]
     table = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
