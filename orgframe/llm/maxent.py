@@ -49,14 +49,14 @@ _START = np.uint64(0xBE5466CF34E90C6C)  # stands for the places before a text
 class Tokens(NamedTuple):
     """The words of a run of texts, each text closed by an end token.
 
-    ``digits`` and ``features`` hold one row for each step down the tree:
-    the class chosen there, and the weight rows that predict it.
+    ``digits`` has a row for each step down the tree, the classes chosen there.
+    ``kinds`` are the contexts of each token, one array for each kind of feature.
     """
 
     words: np.ndarray
     cells: np.ndarray
     digits: np.ndarray
-    features: np.ndarray
+    kinds: tuple[np.ndarray, ...]
     first: np.ndarray
 
 
@@ -90,45 +90,61 @@ def read_tokens(texts: Texts) -> Tokens:
     two = np.concatenate([[_START], one[:-1]])
     two[first[:-1]] = _START
     kinds = (one, one * np.uint64(3) + two * np.uint64(5), two * np.uint64(7))
-    features = np.zeros((LEVELS, len(all_words), 4), np.uint16)
     cells = np.zeros(len(all_words), np.int64)
     for level in range(LEVELS):
-        features[level] = feature_rows(kinds, cells)
         cells = cells * CLASSES + digits[level]
-    return Tokens(all_words, cells, digits, features, first)
+    return Tokens(all_words, cells, digits, kinds, first)
 
 
-def _log_shares(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of the classes of one step, one column per token."""
+def _steps(tokens: Tokens) -> Iterator[tuple[slice, int, np.ndarray, np.ndarray]]:
+    """Batches of tokens for each step down the tree: where they stand, the step, its weight rows and its classes."""
+    for at in range(0, len(tokens.words), STEP_TOKENS):
+        batch = slice(at, at + STEP_TOKENS)
+        kinds = tuple(kind[batch] for kind in tokens.kinds)
+        for level in range(LEVELS):
+            reached = tokens.cells[batch] // CLASSES ** (LEVELS - level)
+            yield batch, level, feature_rows(kinds, reached), tokens.digits[level, batch]
+
+
+def _scores(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """Summed weights of the classes of one step, one column per token, the largest of each at zero."""
     scores = weights[features[:, 0]]
     for k in range(1, features.shape[1]):
         scores += weights[features[:, k]]
     scores = np.ascontiguousarray(scores.T)
     scores -= scores.max(0)
-    return scores - np.log(np.exp(scores).sum(0))
+    return scores
 
 
 def log_probabilities(weights: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Natural log probability of each token's smallest class."""
     total = np.zeros(len(tokens.words))
-    for at in range(0, len(total), STEP_TOKENS):
-        step = slice(at, at + STEP_TOKENS)
-        for level in range(LEVELS):
-            digits = tokens.digits[level, step]
-            total[step] += _log_shares(weights[level], tokens.features[level, step])[digits, np.arange(len(digits))]
+    for batch, level, features, digits in _steps(tokens):
+        scores = _scores(weights[level], features)
+        chosen = scores[digits, np.arange(len(digits))]
+        total[batch] += chosen - np.log(np.exp(scores, out=scores).sum(0))
     return total
 
 
 def _learn(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, digits: np.ndarray) -> None:
     """One gradient step over a batch of tokens for one step down the tree, in place."""
-    slope = np.exp(_log_shares(weights, features))
+    slope = _scores(weights, features)
+    np.exp(slope, out=slope)
+    slope /= slope.sum(0)
     slope[digits, np.arange(len(digits))] -= 1
     flat = features.ravel()
     order = np.argsort(flat, kind="stable")
     rows = flat[order]
-    at = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
-    total = np.add.reduceat(slope.take(order // features.shape[1], 1), at, axis=1).T
+    token = order // features.shape[1]
+    leads = np.append(True, rows[1:] != rows[:-1])
+    at = np.flatnonzero(leads)
     rows = rows[at]
+    # Most rows occur once in a batch; only the others need sums.
+    total = np.ascontiguousarray(slope.T).take(token[at], 0)
+    often = np.diff(np.append(at, len(flat))) > 1
+    if often.any():
+        begins = (at - np.arange(len(at)))[often]
+        total[often] += np.add.reduceat(slope.take(token[~leads], 1), begins, axis=1).T
     squares[rows] += (total * total).mean(1)
     weights[rows] -= RATE * total / np.sqrt(squares[rows] + 1)[:, None]
 
@@ -149,12 +165,11 @@ def train_weights(texts: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
-def learn_texts(weights: np.ndarray, squares: np.ndarray, tokens: Tokens) -> None:
-    """Gradient steps over a run of texts, in place."""
-    for at in range(0, len(tokens.words), STEP_TOKENS):
-        step = slice(at, at + STEP_TOKENS)
-        for level in range(LEVELS):
-            _learn(weights[level], squares[level], tokens.features[level, step], tokens.digits[level, step])
+def learn_texts(weights: np.ndarray, squares: np.ndarray, used: np.ndarray, tokens: Tokens) -> None:
+    """Gradient steps over a run of texts, in place; ``used`` counts how often each weight row took part."""
+    for _, level, features, digits in _steps(tokens):
+        _learn(weights[level], squares[level], features, digits)
+        used[level] += np.bincount(features.ravel(), minlength=ROWS)
 
 
 def _round(start: np.ndarray):
@@ -162,10 +177,7 @@ def _round(start: np.ndarray):
         weights, squares, used = start.copy(), np.zeros((LEVELS, ROWS), np.float32), np.zeros((LEVELS, ROWS))
         for batch in batches:
             for texts in text_runs(batch.column(0)):
-                tokens = read_tokens(texts)
-                learn_texts(weights, squares, tokens)
-                for level in range(LEVELS):
-                    used[level] += np.bincount(tokens.features[level].ravel(), minlength=ROWS)
+                learn_texts(weights, squares, used, read_tokens(texts))
         if used.any():
             rows, used = weights.reshape(-1, CLASSES), used.ravel()
             yield pa.RecordBatch.from_arrays([

@@ -207,8 +207,7 @@ def test_word_probabilities_add_up_to_one():
     kinds = tuple(np.full(len(cells), key, np.uint64) for key in pick.integers(0, 1 << 62, 3))
     steps = [cells // maxent.CLASSES ** (maxent.LEVELS - level) for level in range(maxent.LEVELS + 1)]
     digits = np.stack([step % maxent.CLASSES for step in steps[1:]])
-    features = np.stack([maxent.feature_rows(kinds, reached) for reached in steps[:-1]])
-    tokens = maxent.Tokens(cells.astype(np.uint64), cells, digits, features, np.array([0, len(cells)]))
+    tokens = maxent.Tokens(cells.astype(np.uint64), cells, digits, kinds, np.array([0, len(cells)]))
     assert np.exp(maxent.log_probabilities(weights, tokens)).sum() == pytest.approx(1, abs=1e-4)
 
 
