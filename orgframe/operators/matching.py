@@ -9,7 +9,10 @@ Each candidate pair is scored on name similarity and agreeing attributes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orgframe.functions.names import match_key
@@ -58,46 +61,47 @@ def stored_people(employee: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def match_people(people: DataFrame, employee: DataFrame, key: list[str]) -> DataFrame:
+def match_people(people: DataFrame, employee: DataFrame) -> DataFrame:
     """Pairs of people and stored rows that probably describe the same person, with their score.
 
     ``people`` holds ``first_name``, ``last_name``, ``city``, ``boss`` and
-    ``salary`` beside the columns of ``key``, which identify a row and are
-    not compared.
+    ``salary`` and may have further columns, which are not compared.  People
+    without any name match nobody.  Repeated people count once.
     """
     # Both sides are normalised once (the accent folding runs in Python) and
-    # materialised, because every blocking key and the scoring read them again.
-    f = cut_lineage(_prepare(people, "f_"))
-    e = cut_lineage(_prepare(stored_people(employee), "e_"))
-    f_key = [f"f_{k}" for k in key]
-    pairs = None
-    for block in BLOCKING_KEYS:
-        cond = [f[f"f_{k}"] == e[f"e_{k}"] for k in block]
-        keyed = f.filter(F.col(f"f_{block[0]}") != "") if block[0].endswith("_key") else f
-        found = keyed.join(e, cond).select(*f_key, "e_employee_id")
-        pairs = found if pairs is None else pairs.unionByName(found)
-    scored = pairs.distinct().join(f, f_key).join(e, "e_employee_id")
-    longest = F.greatest(F.length("f_full_key"), F.length("e_full_key"), F.lit(1))
+    # materialised, because every blocking key reads them again.
+    f = cut_lineage(_prepare(people, "f_").where("trim(f_full_key) != ''"))
+    e = cut_lineage(_prepare(stored_people(employee), "e_").where("trim(e_full_key) != ''"))
+    longest = F.greatest(F.length("f_full_key"), F.length("e_full_key"))
     name_sim = 1 - F.levenshtein("f_full_key", "e_full_key") / longest
 
-    def agree(c: str):
-        return F.coalesce(F.col(f"f_{c}") == F.col(f"e_{c}"), F.lit(False)).cast("double")
+    def agree(c: str) -> Column:
+        return F.coalesce(F.col(f"f_{c}") == F.col(f"e_{c}"), F.lit(False))
 
     score = (
         F.lit(NAME_WEIGHT) * name_sim
-        + F.lit(SALARY_WEIGHT) * agree("salary")
-        + F.lit(CITY_WEIGHT) * agree("city_key")
-        + F.lit(BOSS_WEIGHT) * agree("boss")
+        + F.lit(SALARY_WEIGHT) * agree("salary").cast("double")
+        + F.lit(CITY_WEIGHT) * agree("city_key").cast("double")
+        + F.lit(BOSS_WEIGHT) * agree("boss").cast("double")
     )
-    out = scored.select(
+    # Pairs are judged inside the join, and each only under the first key that
+    # brings it together.  What leaves a join is the result: no later step
+    # moves pairs that do not match, however crowded a block is.
+    found, seen = [], F.lit(False)
+    for block in BLOCKING_KEYS:
+        named = F.col(f"f_{block[0]}") != ""
+        together = reduce(and_, [F.col(f"f_{k}") == F.col(f"e_{k}") for k in block])
+        fits = ~seen & (name_sim >= MIN_NAME_SIMILARITY) & (score >= MIN_SCORE)
+        found.append(f.where(named).join(e, together & fits))
+        seen = seen | (named & reduce(and_, [agree(k) for k in block]))
+    return reduce(DataFrame.unionByName, found).select(
         *[F.col(f"f_{c}").alias(c) for c in people.columns], F.col("e_employee_id").alias("employee_id"),
         name_sim.cast("double").alias("name_similarity"), score.cast("double").alias("score"),
-    )
-    return out.filter((F.col("name_similarity") >= MIN_NAME_SIMILARITY) & (F.col("score") >= MIN_SCORE))
+    ).distinct()
 
 
 def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame:
-    return match_people(feed_people(records), employee, ["file_name", "line_no"]).select(
+    return match_people(feed_people(records), employee).select(
         "file_name", "line_no", "feed_id", "employee_id", "name_similarity", "score",
         (digits_to_long("feed_id") == F.col("employee_id")).alias("same_id"),
     )
@@ -106,7 +110,7 @@ def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame
 def best_matches(people: DataFrame, employee: DataFrame, key: str) -> DataFrame:
     """Every person with ``matched_id``, the stored id that fits best (ties: the smallest), or NULL."""
     best = F.max_by("employee_id", F.struct("score", -F.col("employee_id")))
-    return people.join(match_people(people, employee, [key]).groupBy(key).agg(best.alias("matched_id")), key, "left")
+    return people.join(match_people(people, employee).groupBy(key).agg(best.alias("matched_id")), key, "left")
 
 
 def match_quality(matched: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@ matching and outliers on rows built here (names and values are made up)."""
 
 from __future__ import annotations
 
+import itertools
 import math
+import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -12,6 +15,9 @@ from orgframe.plans import analysis
 from orgframe.sources.tables import read_table
 from tests.oracle import duck
 
+# Names of the person-matching test that sound like another one there.
+SOUNDS = {"anne": "anna", "bergh": "berg", "borg": "berg", "lindquist": "lindqvist"}
+
 
 def test_approx_distinct_within_two_percent(spark, medium_dir):
     got = analysis.approx_distinct_full_names(spark, medium_dir).collect()[0].names
@@ -104,6 +110,46 @@ def test_duplicate_person_match_finds_variants(spark):
     assert got == {(2, 10), (3, 11), (4, 12)}
 
 
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_person_match_in_crowded_blocks_equals_all_pairs(spark):
+    # Made-up people of few names, one city, few bosses and salaries, so that every block is crowded; some lack a name.
+    pick = random.Random(11)
+    names = [["Anna", "Anne", "Hanna", "Bo", "Bob", "", None], ["Berg", "Bergh", "Borg", "Lindqvist", "Lindquist", "", None]]
+    people = [
+        (i, pick.choice(names[0]), pick.choice(names[1]), pick.choice(["Ulm", "Ulm", "Bonn", None]), pick.choice([1, 2]), pick.choice([100, 200, None]))
+        for i in range(240)
+    ]
+    columns = "first_name string, last_name string, {} string, boss bigint, salary decimal(10,2)"
+    people = [(*p[:5], p[5] and Decimal(p[5])) for p in people]
+    feed = spark.createDataFrame(people[:120], "line_no bigint, " + columns.format("city"))
+    stored = spark.createDataFrame(people[120:], "employee_id bigint, " + columns.format("employee_city"))
+    expected = set()
+    for a, b in itertools.product(people[:120], people[120:]):
+        (first, last, city), (other_first, other_last, other_city) = ([(x or "").lower() for x in p[1:4]] for p in (a, b))
+        name, other = f"{first} {last}", f"{other_first} {other_last}"
+        if " " in (name, other):
+            continue
+        alike = 1 - _edits(name, other) / max(len(name), len(other))
+        salary, boss, same_city = a[5] is not None and a[5] == b[5], a[4] == b[4], city == other_city
+        sounds = first and all(SOUNDS.get(x, x) == SOUNDS.get(y, y) for x, y in ((first, other_first), (last, other_last)))
+        together = (
+            (first and name == other and salary) or (same_city and salary and ((last and last == other_last) or (first and first == other_first)))
+            or (name == other and same_city and boss) or (sounds and same_city and (boss or salary))
+        )
+        if together and alike >= 0.75 and 0.55 * alike + 0.2 * salary + 0.15 * same_city + 0.1 * boss >= 0.7:
+            expected.add((a[0], b[0]))
+    got = [(r.line_no, r.employee_id) for r in matching.match_people(feed, stored).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected and len(got) > 200
+
+
 def test_salary_outliers_flags_extreme_pay(spark):
     # Made-up department of 40 workers around 30,000 and one paid 900,000.
     rows = [(i, 1, "YORK", 1, 30000 + (i % 7) * 500) for i in range(2, 42)] + [(1, 1, "YORK", 1, 60000), (99, 1, "YORK", 1, 900000)]
