@@ -136,7 +136,7 @@ def mix_sources(
     source, text = F.col(source_column).cast("string"), F.col(text_column)
     measured = docs.select(
         F.xxhash64(id_column, source, text).alias("key"), F.col(id_column).cast("long").alias("doc_id"),
-        source.alias("source"), word_count(text).alias("size"), F.struct(*docs.columns).alias("row"),
+        source.alias("source"), word_count(text).alias("size"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
     )
     units = cut_lineage(measured.groupBy("key", "source").agg(F.sum("size").alias("size")))
     totals = {s: n for s, n in units.groupBy("source").agg(F.sum("size")).collect()}

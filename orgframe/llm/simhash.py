@@ -194,6 +194,7 @@ def keep_one_of_each(
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))
     first = marked.join(_grouped(marked, max_distance), "bits").groupBy("root").agg(F.min(order).alias("first"))
     kept = first.select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash"))
-    hashed = docs.withColumn("_text_hash", F.xxhash64(text_column))
-    same = hashed[id_column].eqNullSafe(kept["_id"]) & (hashed["_text_hash"] == kept["_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates([id_column, "_text_hash"]).drop("_text_hash")
+    text_hash = "_" * (1 + max(map(len, docs.columns))) + "hash"  # longer than any column of the input
+    hashed = docs.withColumn(text_hash, F.xxhash64(text_column))
+    same = hashed[id_column].eqNullSafe(kept["_id"]) & (hashed[text_hash] == kept["_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates([id_column, text_hash]).drop(text_hash)

@@ -264,7 +264,8 @@ def score_toxicity(
                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))),
             ], ["row", "score", "spans"])
 
-    rows = docs.select(F.col(text_column).cast("binary").alias("text"), F.struct(*docs.columns).alias("row"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.col(text_column).cast("binary").alias("text"), row.alias("row"))
     scored = rows.mapInArrow(
         run, with_row(rows, "score double, spans array<struct<start:long,length:long>>")
     )

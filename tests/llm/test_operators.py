@@ -229,19 +229,59 @@ def test_word_order_is_learned(spark):
 def test_languages_are_told_apart(spark):
     pick = random.Random(1)
     sounds = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ei", "ung", "ver"]}
-    rows = [(i, " ".join("".join(pick.choices(sounds[k], k=3)) for _ in range(8)), k) for i in range(60) for k in sounds]
+    rows = [(i, " ".join("".join(pick.choices(sounds[k], k=3)) for _ in range(8)), k) for i, k in enumerate([*sounds] * 60)]
     odd = [(900, None, "aa"), (901, "12 !?", "bb"), (902, "", None), (None, "kalo mitu", None)]
     table = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
-    found = language.identify(table, F.coalesce(F.col("doc_id") < 40, F.lit(False))).collect()
+    found = language.identify(table, F.coalesce(F.col("doc_id") < 80, F.lit(False))).collect()
     assert len(found) == len(rows) + len(odd)
-    truth = {t: k for _, t, k in rows}
     by_id = {r.doc_id: r for r in found}
-    assert all(by_id[i].language in truth.values() for i, *_ in rows)
-    assert sum(by_id[i].language == k for i, _, k in rows if i >= 40) >= 20  # each id stands for both languages
+    assert all(by_id[i].language == k for i, _, k in rows)
     assert [by_id[i].language for i in (900, 901, 902, None)] == ["und", "und", "und", "aa"]
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_code_lengths_match_plain_context_trees(spark):
+    pick = random.Random(9)
+    texts = {k: ["".join(pick.choices(letters, k=pick.randint(1, 30))) for _ in range(40)] for k, letters in (("aa", "abcd "), ("bb", "bcde "))}
+    rows = [(t.encode(), k, n) for k in texts for n, t in enumerate(texts[k])]
+    trees = language.train_trees(spark.createDataFrame(rows, "text binary, language string, key long"), 1000)
+    new = ["abcabe d", "e", "ddddd", "", "cab bed"]
+    found = language.code_lengths(trees, next(text_runs(pa.array([t.encode() for t in new], pa.binary()))))
+    for column, k in enumerate(trees.languages):
+        followers = collections.defaultdict(collections.Counter)
+        for text in texts[k]:
+            for at, letter in enumerate(text):
+                before = ("\0" * language.ORDER + text[:at])[-language.ORDER :]
+                for order in range(language.ORDER + 1):
+                    followers[before[language.ORDER - order :]][letter] += 1
+
+        def bits(text: str, followers=followers) -> float:
+            total = 0.0
+            for at, letter in enumerate(text):
+                before, share = ("\0" * language.ORDER + text[:at])[-language.ORDER :], 1 / 256
+                for order in range(language.ORDER + 1):
+                    if seen := followers.get(before[language.ORDER - order :]):
+                        whole = seen.total() + len(seen)
+                        share = seen[letter] / whole if letter in seen else len(seen) / whole * share
+                total -= math.log2(share)
+            return total
+
+        assert np.allclose(found[:, column], [bits(t) for t in new], rtol=1e-4)
+
+
+def test_columns_with_odd_names_are_kept(spark):
+    names = ["a.b", "_id", "_train", "_text_hash", "turns", "key", "row", "block", "size"]
+    table = spark.createDataFrame([(i, f"word{i} " * 5, "s", *names) for i in range(4)], ["doc_id", "text", "source", *names])
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert simhash.keep_one_of_each(table).columns == table.columns
+    for result in (
+        substrings.remove_repeats(table), toxicity.score_toxicity(table, labels, F.lit(True)),
+        maxent.score_texts(table, F.lit(True)), mixing.mix_sources(table),
+    ):
+        kept = result.select("row").collect()
+        assert len(kept) == 4 and all(r.row[n] == n for r in kept for n in names)
+
+
 def test_marginals_match_enumeration(monkeypatch):
     monkeypatch.setattr(toxicity, "PIECE", 3)
     pick = np.random.default_rng(2)
