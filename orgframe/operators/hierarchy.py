@@ -284,26 +284,43 @@ def boss_cycles(employee: DataFrame) -> DataFrame:
 
 
 TOTALS = ("people", "paid", "salary")
+# Rows of one key that a single task of a join may get.
+CROWD = 100_000
+
+
+def _pointers_doubled(pointers: DataFrame) -> DataFrame:
+    """``employee_id`` and the ``up`` of its ``up``; pointers that lead nowhere from there are dropped.
+
+    Most people of a large company point to the few at its top, whose rows
+    would all meet in one task.  Ids that more than :data:`CROWD` rows point to
+    are few, so what they point to is sent to every task instead.
+    """
+    onward = pointers.select(F.col("employee_id").alias("up"), F.col("up").alias("next"))
+    crowded = F.broadcast(pointers.groupBy("up").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("up"))
+    met = pointers.join(crowded, "up", "left_anti").join(onward, "up").unionByName(
+        pointers.join(F.broadcast(onward.join(crowded, "up", "left_semi")), "up")
+    )
+    return met.select("employee_id", F.col("next").alias("up"))
 
 
 def _forest_totals(people: DataFrame, links: DataFrame) -> DataFrame:
     """Sums of :data:`TOTALS` over each id and all below it, where every id has one boss at most and none is on a cycle.
 
     After round k an id has the sums of those less than 2**k steps below it
-    and a pointer 2**k steps up, along which it hands its sums on.
+    and, unless it stands higher, a pointer 2**k steps up, along which it hands
+    its sums on.
     """
-    sums = people.join(links, "employee_id", "left").select("employee_id", *TOTALS, F.col("boss").alias("up"))
-    sums = _cut(sums)
-    while not _is_empty(sums.where("up IS NOT NULL")):
-        handed = sums.where("up IS NOT NULL").groupBy(F.col("up").alias("employee_id")).agg(
+    sums = _cut(people.select("employee_id", *TOTALS))
+    pointers = _cut(links.select("employee_id", F.col("boss").alias("up")))
+    while not _is_empty(pointers):
+        handed = sums.join(pointers, "employee_id").groupBy(F.col("up").alias("employee_id")).agg(
             *(F.sum(t).alias(f"more_{t}") for t in TOTALS)
         )
-        onward = sums.select(F.col("employee_id").alias("up"), F.col("up").alias("next"))
-        sums = _cut(
-            sums.join(handed, "employee_id", "left").join(onward, "up", "left")
-            .select("employee_id", *((F.col(t) + F.coalesce(f"more_{t}", F.lit(0))).alias(t) for t in TOTALS), F.col("next").alias("up"))
-        )
-    return sums.drop("up")
+        sums = _cut(sums.join(handed, "employee_id", "left").select(
+            "employee_id", *((F.col(t) + F.coalesce(f"more_{t}", F.lit(0))).alias(t) for t in TOTALS)
+        ))
+        pointers = _cut(_pointers_doubled(pointers))
+    return sums
 
 
 def totals_below(employee: DataFrame) -> DataFrame:

@@ -120,6 +120,28 @@ def test_a_long_chain_and_a_long_cycle_take_few_rounds(spark, monkeypatch):
     assert heads == {i: 499 - i for i in range(499)} and len(rounds) < 40
 
 
+def _deep_company():
+    """Boss of each of 60 people: three below everyone, all under person 0."""
+    return {i: (i - 1) // 3 if i else 0 for i in range(60)}
+
+
+def _below(boss):
+    below = {}
+    for i in boss:
+        above = i
+        while above != boss[above]:
+            above = boss[above]
+            below.setdefault(above, []).append(i)
+    return below
+
+
+def test_headcounts_where_many_point_to_the_same_boss(spark, monkeypatch):
+    monkeypatch.setattr(H, "CROWD", 4)
+    boss = _deep_company()
+    heads = dict(H.headcount_under_manager(_graph(spark, [(i, b, 1) for i, b in boss.items()])).collect())
+    assert heads == {m: len(people) for m, people in _below(boss).items()}
+
+
 def test_raises_stop_once_paid(spark):
     # 4 earns more than 3, 3 is below 2 without a salary, 5 and 6 lead each other.
     g = _graph(spark, [(1, 1, 5), (2, 1, None), (3, 2, 4), (4, 3, 7), (5, 6, 3), (6, 5, 8), (7, 5, 9), (7, 1, 9)])
