@@ -142,6 +142,13 @@ def test_headcounts_where_many_point_to_the_same_boss(spark, monkeypatch):
     assert heads == {m: len(people) for m, people in _below(boss).items()}
 
 
+def test_salaries_where_many_point_to_the_same_boss(spark, monkeypatch):
+    monkeypatch.setattr(H, "CROWD", 4)
+    boss = _deep_company()
+    totals = {r.manager: (r.people, int(r.total)) for r in H.salary_under_manager(_graph(spark, [(i, b, i) for i, b in boss.items()])).collect()}
+    assert totals == {m: (len(people), sum(people)) for m, people in _below(boss).items()}
+
+
 def test_raises_stop_once_paid(spark):
     # 4 earns more than 3, 3 is below 2 without a salary, 5 and 6 lead each other.
     g = _graph(spark, [(1, 1, 5), (2, 1, None), (3, 2, 4), (4, 3, 7), (5, 6, 3), (6, 5, 8), (7, 5, 9), (7, 1, 9)])
