@@ -58,26 +58,26 @@ def _overwrite_result(path: str):
 # ------------------------------------------------------ department headcount
 
 def department_headcount(lines: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Running records and distinct ids per department field; each batch writes only what it changes.
+    """Running records and distinct ids per department field; each batch writes only what it holds.
 
-    The state holds each (department, id) with its number of records.  Only
-    those that a batch touches leave it, to ``out/batch=<id>``, and
-    :func:`read_headcount` adds the newest numbers up.  A replayed batch
-    replaces its folder.
+    A batch's number of records of each (department, id) goes to
+    ``out/batch=<id>``, and :func:`read_headcount` adds the batches up.  A
+    replayed batch replaces its folder, so nothing counts twice, and no state
+    has to be kept in memory between batches.
     """
-    records = src.feed_records(lines, keep=("file_name", "line_no"))
-    state = records.groupBy("department", "id").agg(F.count(F.lit(1)).alias("records"))
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        counts = batch.groupBy("department", "id").agg(F.count(F.lit(1)).alias("records"))
+        counts.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-    return _run(state.writeStream.outputMode("update").foreachBatch(keep), checkpoint, once)
+    records = src.feed_records(lines, keep=("file_name", "line_no"))
+    return _run(records.writeStream.foreachBatch(keep), checkpoint, once)
 
 
 def read_headcount(spark: SparkSession, out: str) -> DataFrame:
     """``department``, ``records`` and ``distinct_ids`` after the last batch."""
-    newest = spark.read.parquet(out).groupBy("department", "id").agg(F.max("records").alias("records"))
-    return newest.groupBy("department").agg(
+    people = spark.read.parquet(out).groupBy("department", "id").agg(F.sum("records").alias("records"))
+    return people.groupBy("department").agg(
         F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("distinct_ids")
     )
 

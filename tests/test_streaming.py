@@ -115,6 +115,14 @@ def test_headcount_and_quarantine_survive_restart(spark, scratch):
     assert q == [("staff_20250101_a.csv.gz", 7, 8)]
 
 
+def test_headcount_keeps_no_state_between_batches(spark, scratch):
+    root = os.path.join(scratch, "stream-stateless")
+    _land(spark, f"{root}/landing", DELIVERIES, 1_000_000_000)
+    fs.department_headcount(fs.read_deliveries(spark, f"{root}/landing", 1), f"{root}/hc", f"{root}/ck")
+    assert len(fs.read_headcount(spark, f"{root}/hc").collect()) == 3
+    assert not os.path.exists(f"{root}/ck/state")
+
+
 def test_outside_city_count(spark, scratch):
     root = os.path.join(scratch, "stream-outside")
     landing = os.path.join(root, "landing")
