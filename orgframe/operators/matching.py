@@ -32,18 +32,22 @@ BLOCKING_KEYS = (
     ("full_key", "city_key", "boss"),
     ("first_sound", "last_sound", "city_key", "salary"),
 )
+COMPARED = ("first_key", "last_key", "city_key", "boss", "salary")
 
 
-def _prepare(df: DataFrame, prefix: str) -> DataFrame:
-    return (
-        df.withColumn("first_key", match_key("first_name"))
-        .withColumn("last_key", match_key("last_name"))
-        .withColumn("full_key", F.concat_ws(" ", "first_key", "last_key"))
-        .withColumn("city_key", match_key("city"))
-        .withColumn("first_sound", F.soundex("first_key"))
-        .withColumn("last_sound", F.soundex("last_key"))
-        .select(*[F.col(c).alias(f"{prefix}{c}") for c in df.columns + ["first_key", "last_key", "full_key", "city_key", "first_sound", "last_sound"]])
-    )
+def _with_keys(df: DataFrame) -> DataFrame:
+    """``df`` with its names and city in comparable form, without people that have no name."""
+    keys = {f"{c}_key": match_key(n) for c, n in (("first", "first_name"), ("last", "last_name"), ("city", "city"))}
+    return df.withColumns(keys).where("trim(concat_ws(' ', first_key, last_key)) != ''")
+
+
+def _attribute(side: str, name: str) -> Column:
+    """A compared column of one side; what follows from others is worked out where it is needed, not moved."""
+    if name == "full_key":
+        return F.concat_ws(" ", f"{side}_first_key", f"{side}_last_key")
+    if name.endswith("_sound"):
+        return F.soundex(f"{side}_{name.removesuffix('_sound')}_key")
+    return F.col(f"{side}_{name}")
 
 
 def feed_people(records: DataFrame) -> DataFrame:
@@ -61,22 +65,22 @@ def stored_people(employee: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def match_people(people: DataFrame, employee: DataFrame) -> DataFrame:
-    """Pairs of people and stored rows that probably describe the same person, with their score.
+def _matching_pairs(people: DataFrame, employee: DataFrame, key: str) -> DataFrame:
+    """Distinct ``key``, ``employee_id``, ``name_similarity`` and ``score`` of people and stored rows that match.
 
-    ``people`` holds ``first_name``, ``last_name``, ``city``, ``boss`` and
-    ``salary`` and may have further columns, which are not compared.  People
-    without any name match nobody.  Repeated people count once.
+    ``people`` comes from :func:`_with_keys`.  Only ``key`` and what is
+    compared go through the joins.
     """
-    # Both sides are normalised once (the accent folding runs in Python) and
-    # materialised, because every blocking key reads them again.
-    f = cut_lineage(_prepare(people, "f_").where("trim(f_full_key) != ''"))
-    e = cut_lineage(_prepare(stored_people(employee), "e_").where("trim(e_full_key) != ''"))
-    longest = F.greatest(F.length("f_full_key"), F.length("e_full_key"))
-    name_sim = 1 - F.levenshtein("f_full_key", "e_full_key") / longest
+    f = people.select(F.col(key).alias("f_id"), *(F.col(c).alias(f"f_{c}") for c in COMPARED))
+    e = cut_lineage(_with_keys(stored_people(employee)).select("employee_id", *(F.col(c).alias(f"e_{c}") for c in COMPARED)))
+    f_name, e_name = _attribute("f", "full_key"), _attribute("e", "full_key")
+    name_sim = 1 - F.levenshtein(f_name, e_name) / F.greatest(F.length(f_name), F.length(e_name))
+
+    def same(c: str) -> Column:
+        return _attribute("f", c) == _attribute("e", c)
 
     def agree(c: str) -> Column:
-        return F.coalesce(F.col(f"f_{c}") == F.col(f"e_{c}"), F.lit(False))
+        return F.coalesce(same(c), F.lit(False))
 
     score = (
         F.lit(NAME_WEIGHT) * name_sim
@@ -89,15 +93,27 @@ def match_people(people: DataFrame, employee: DataFrame) -> DataFrame:
     # moves pairs that do not match, however crowded a block is.
     found, seen = [], F.lit(False)
     for block in BLOCKING_KEYS:
-        named = F.col(f"f_{block[0]}") != ""
-        together = reduce(and_, [F.col(f"f_{k}") == F.col(f"e_{k}") for k in block])
+        named = _attribute("f", block[0]) != ""
         fits = ~seen & (name_sim >= MIN_NAME_SIMILARITY) & (score >= MIN_SCORE)
-        found.append(f.where(named).join(e, together & fits))
-        seen = seen | (named & reduce(and_, [agree(k) for k in block]))
-    return reduce(DataFrame.unionByName, found).select(
-        *[F.col(f"f_{c}").alias(c) for c in people.columns], F.col("e_employee_id").alias("employee_id"),
-        name_sim.cast("double").alias("name_similarity"), score.cast("double").alias("score"),
-    ).distinct()
+        pairs = f.where(named).join(e, reduce(and_, map(same, block)) & fits)
+        found.append(pairs.select(
+            F.col("f_id").alias(key), "employee_id", name_sim.cast("double").alias("name_similarity"), score.cast("double").alias("score")
+        ))
+        seen = seen | (F.coalesce(named, F.lit(False)) & reduce(and_, map(agree, block)))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def match_people(people: DataFrame, employee: DataFrame) -> DataFrame:
+    """Pairs of people and stored rows that probably describe the same person, with their score.
+
+    ``people`` holds ``first_name``, ``last_name``, ``city``, ``boss`` and
+    ``salary`` and may have further columns, which are not compared.  People
+    without any name match nobody.  Repeated people count once.
+    """
+    # The accent folding runs in Python, and every blocking key reads its result again.
+    numbered = cut_lineage(_with_keys(people).withColumn("_person", F.monotonically_increasing_id()))
+    pairs = _matching_pairs(numbered, employee, "_person")
+    return numbered.select("_person", *people.columns).join(pairs, "_person").drop("_person").distinct()
 
 
 def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame:
@@ -110,7 +126,8 @@ def duplicate_person_match(records: DataFrame, employee: DataFrame) -> DataFrame
 def best_matches(people: DataFrame, employee: DataFrame, key: str) -> DataFrame:
     """Every person with ``matched_id``, the stored id that fits best (ties: the smallest), or NULL."""
     best = F.max_by("employee_id", F.struct("score", -F.col("employee_id")))
-    return people.join(match_people(people, employee).groupBy(key).agg(best.alias("matched_id")), key, "left")
+    pairs = _matching_pairs(cut_lineage(_with_keys(people).select(key, *COMPARED)), employee, key)
+    return people.join(pairs.groupBy(key).agg(best.alias("matched_id")), key, "left")
 
 
 def match_quality(matched: DataFrame) -> DataFrame:
