@@ -8,6 +8,7 @@ import math
 import random
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orgframe.operators import approx, matching, outliers, prediction
@@ -167,6 +168,17 @@ def test_salary_outliers_where_most_earn_the_same(spark):
     assert [r.employee_id for r in outliers.salary_outliers(employee).filter("is_outlier").collect()] == [99]
 
 
+def test_only_what_is_compared_goes_through_the_joins(spark):
+    # Made-up person who is listed twice, with a note that is not compared.
+    people = spark.createDataFrame(
+        [("Ann", "Leeds", "YORK", 1, 300, "long note")] * 2, "first_name string, last_name string, city string, boss bigint, salary int, note string"
+    )
+    employee = people.selectExpr("7L AS employee_id", "upper(first_name) AS first_name", "last_name", "city AS employee_city", "boss", "salary")
+    keyed = matching._with_keys(people).selectExpr("*", "1L AS person")
+    assert matching._matching_pairs(keyed, employee, "person").columns == ["person", "employee_id", "name_similarity", "score"]
+    assert [(r.note, r.employee_id, r.score) for r in matching.match_people(people, employee).collect()] == [("long note", 7, pytest.approx(1))]
+
+
 def test_duplicate_person_match_with_new_boss(spark):
     # Made-up person whose name is spelt anew and who has another boss.
     employee = spark.createDataFrame(
