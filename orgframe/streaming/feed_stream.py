@@ -19,6 +19,7 @@ from orgframe.operators.feed import department_lookup, departments_from_lines
 from orgframe.operators.loading import (
     REASON_CONFLICT, REASON_ORPHAN, employee_rows, quarantined_lines, records_by_id, typed_lines,
 )
+from orgframe.operators.sizing import computed_side
 from orgframe.runtime import cut_lineage
 from orgframe.schemas import EMPLOYEE_COLUMNS
 from orgframe.sources import feeds as src
@@ -116,18 +117,28 @@ def quarantine_lines(lines: DataFrame, out: str, checkpoint: str, once: bool = T
 
 # ------------------------------------------------------------------ import
 
-LOADED, WAITING, CONFLICTED = "loaded", "waiting", "conflicted"
-PEOPLE_SCHEMA = (
+LOADED, WAITING, CONFLICTED = STANDINGS = ("loaded", "waiting", "conflicted")
+PEOPLE_SCHEMA = "employee_id bigint, boss_id bigint, standing string, batch bigint"
+RECORD_SCHEMA = (
     "employee_id bigint, id string, first_name string, last_name string, department string, city string, boss string, salary string, "
-    "boss_id bigint, salary_value decimal(10,2), employee_department int, standing string, batch bigint"
+    "boss_id bigint, salary_value decimal(10,2), employee_department int, conflicted boolean, batch bigint"
 )
 
 
-def _latest(people: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """The newest row of each person, or of those in ``ids``."""
-    rows = people if ids is None else people.join(ids, "employee_id", "left_semi")
-    newest = F.max_by(F.struct(*(c for c in people.columns if c not in ("employee_id", "batch"))), "batch")
-    return rows.groupBy("employee_id").agg(newest.alias("row")).select("employee_id", "row.*")
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _latest(people: DataFrame) -> DataFrame:
+    """Each person's boss, newest standing and the batch in which the person ``arrived``.
+
+    Batch and standing are packed into one number, so that the aggregate only
+    holds numbers.  A person's boss never changes before a conflict.
+    """
+    rank = F.array_position(F.array(*map(F.lit, STANDINGS)), F.col("standing"))
+    newest = F.max(F.col("batch") * (len(STANDINGS) + 1) + rank) % (len(STANDINGS) + 1)
+    found = people.groupBy("employee_id").agg(F.min("boss_id").alias("boss_id"), newest.cast("int").alias("rank"), F.min("batch").alias("arrived"))
+    return found.withColumn("standing", F.element_at(F.array(*map(F.lit, STANDINGS)), F.col("rank"))).drop("rank")
 
 
 def _loaded_below(people: DataFrame, bosses: DataFrame) -> DataFrame:
@@ -135,55 +146,65 @@ def _loaded_below(people: DataFrame, bosses: DataFrame) -> DataFrame:
     reports = people.where(F.col("standing") == LOADED).select("employee_id", "boss_id")
     frontier, found = bosses, bosses
     while frontier.limit(1).count():
-        below = reports.join(frontier.select(F.col("employee_id").alias("boss_id")), "boss_id", "left_semi").select("employee_id").distinct()
+        below = reports.join(frontier.select(F.col("employee_id").alias("boss_id")), "boss_id", "left_semi").select("employee_id")
         frontier = cut_lineage(below.join(found, "employee_id", "left_anti"))
-        found = cut_lineage(found.unionByName(frontier))
-    still_loaded = _latest(people, found).where(F.col("standing") == LOADED)
-    return still_loaded.join(bosses, "employee_id", "left_anti")
+        found = found.unionByName(frontier)
+    return found.join(bosses, "employee_id", "left_anti")
+
 
+def _differing(now: DataFrame, records: DataFrame) -> DataFrame:
+    """Ids in ``now`` whose earlier ``records`` hold other fields."""
+    again = computed_side(now.select("employee_id", F.struct(*src.STAFF_FIELDS).alias("again")))
+    differs = F.struct(*(records[c] for c in src.STAFF_FIELDS)) != F.col("again")
+    return records.join(again, "employee_id").where(differs).select("employee_id").distinct()
 
-def changed_people(people: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The people whose record or standing changes when the valid typed lines ``arrived`` come in.
 
-    ``people`` holds all earlier changes, newest ``batch`` last.  An id that
-    gets a second, differing record is conflicted from then on, and loaded
-    people below it wait again.  New people, and those who already wait, are
-    loaded if their chain of bosses stays among themselves and loaded people.
+def changed_people(people: DataFrame, records: DataFrame, now: DataFrame) -> DataFrame:
+    """``employee_id``, ``boss_id`` and ``standing`` of those whose standing changes when the records ``now`` come in.
+
+    ``people`` holds all earlier changes and ``records`` all earlier records.
+    An id that gets a second, differing record is conflicted from then on,
+    and loaded people below it wait again.  New people, and those who already
+    wait, are loaded if their chain of bosses stays among themselves and
+    loaded people.  Only numbers and standings are moved; whole records are
+    compared just for ids that come again.
     """
-    now = records_by_id(arrived)
-    known = _latest(people, now.select("employee_id"))
-    same = F.struct(*(now[c] for c in src.STAFF_FIELDS)) == F.struct(*(known[c] for c in src.STAFF_FIELDS))
-    joined = now.join(known, now["employee_id"] == known["employee_id"], "left")
-    is_new, settled = known["employee_id"].isNull(), known["standing"] == CONFLICTED
-    news = cut_lineage(joined.where(is_new | (~settled & (now["conflicted"] | ~same))).select(
-        *(now[c] for c in now.columns if c != "conflicted"), (now["conflicted"] | ~is_new).alias("broken"), is_new.alias("is_new")
-    ))
-    broken = news.where("broken").drop("broken", "is_new")
-    fallen = cut_lineage(_loaded_below(people, news.where("broken AND NOT is_new").select("employee_id")))
+    state = cut_lineage(_latest(people))
+    was = state.select("employee_id", F.col("standing").alias("was"))
+    again = now.where("NOT conflicted").join(was.where(F.col("was") != CONFLICTED), "employee_id", "left_semi")
+    differing = _differing(again, records).withColumn("differs", F.lit(True))
+    news = now.select("employee_id", "boss_id", "conflicted").join(was, "employee_id", "left").join(differing, "employee_id", "left").select(
+        "employee_id", "boss_id", F.col("was").isNull().alias("is_new"),
+        (F.col("conflicted") & ~F.col("was").eqNullSafe(CONFLICTED) | F.col("differs").isNotNull()).alias("broken"),
+    )
+    news = cut_lineage(news.where("is_new OR broken"))
+    broken = news.where("broken").select("employee_id", "boss_id")
+    fallen = cut_lineage(_loaded_below(state, news.where("broken AND NOT is_new").select("employee_id")))
 
-    waiting_ids = people.where(F.col("standing") == WAITING).select("employee_id").distinct()
-    waited = _latest(people, waiting_ids).where(F.col("standing") == WAITING).join(broken, "employee_id", "left_anti")
-    pool = cut_lineage(news.where("NOT broken").drop("broken", "is_new").withColumn("was", F.lit(None).cast("string")).unionByName(
-        waited.withColumnRenamed("standing", "was")
+    waited = state.where(F.col("standing") == WAITING).join(broken, "employee_id", "left_anti")
+    pool = cut_lineage(news.where("NOT broken").select("employee_id", "boss_id", F.lit(None).cast("string").alias("was")).unionByName(
+        waited.select("employee_id", "boss_id", F.col("standing").alias("was"))
     ))
-    bosses = _latest(people, pool.select(F.col("boss_id").alias("employee_id")).distinct()).where(F.col("standing") == LOADED)
-    bosses = bosses.join(fallen, "employee_id", "left_anti").join(broken, "employee_id", "left_anti")
-    held = bosses.select(F.col("employee_id").alias("boss_id"), F.lit(True).alias("held"))
+    gone = fallen.unionByName(broken.select("employee_id"))
+    held = state.where(F.col("standing") == LOADED).join(gone, "employee_id", "left_anti").select(
+        F.col("employee_id").alias("boss_id"), F.lit(True).alias("held")
+    )
     nodes = pool.join(held, "boss_id", "left").select("employee_id", F.when(F.col("held").isNull(), F.col("boss_id")).alias("boss_id"))
-    orphan_ids = hierarchy.orphans(nodes).withColumn("standing", F.lit(WAITING))
+    orphan_ids = hierarchy.orphans(cut_lineage(nodes)).withColumn("standing", F.lit(WAITING))
     resolved = pool.join(orphan_ids, "employee_id", "left").withColumn("standing", F.coalesce("standing", F.lit(LOADED)))
     return (
         resolved.where(~F.col("was").eqNullSafe(F.col("standing"))).drop("was")
         .unionByName(broken.withColumn("standing", F.lit(CONFLICTED)))
-        .unionByName(fallen.withColumn("standing", F.lit(WAITING)))
+        .unionByName(state.join(fallen, "employee_id", "left_semi").select("employee_id", "boss_id", F.lit(WAITING).alias("standing")))
     )
 
 
 def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFrame, root: str, checkpoint: str, once: bool = True):
     """Continuously import deliveries into employee and quarantine tables.
 
-    Each micro-batch writes its typed lines to ``root/lines/batch=<id>`` and
-    only those people whose record or standing it changes to
+    Each micro-batch writes its typed lines to ``root/lines/batch=<id>``, one
+    record for each id in them to ``root/records/batch=<id>``, and the
+    standing of only those people for whom it changes to
     ``root/people/batch=<id>``.  A batch that is replayed after a failure
     looks only at earlier batches and replaces its own folders.  People wait
     until their boss's delivery lands.  The department table is written once.
@@ -197,11 +218,11 @@ def import_stream(spark: SparkSession, lines: DataFrame, department_feed: DataFr
     def process(batch: DataFrame, batch_id: int) -> None:
         own = f"{root}/lines/batch={batch_id}"
         typed_lines(src.data_lines(batch), dept_lines).write.mode("overwrite").parquet(own)
-        if path_exists(spark, f"{root}/people"):
-            people = spark.read.schema(PEOPLE_SCHEMA).parquet(f"{root}/people").where(F.col("batch") < batch_id)
-        else:
-            people = spark.createDataFrame([], PEOPLE_SCHEMA)
-        changes = changed_people(people, spark.read.parquet(own).where("reason IS NULL"))
+        people = _stored(spark, f"{root}/people", PEOPLE_SCHEMA).where(F.col("batch") < batch_id)
+        arrived = records_by_id(spark.read.parquet(own).where("reason IS NULL"))
+        arrived.write.mode("overwrite").parquet(f"{root}/records/batch={batch_id}")
+        records = _stored(spark, f"{root}/records", RECORD_SCHEMA)
+        changes = changed_people(people, records.where(F.col("batch") < batch_id), records.where(F.col("batch") == batch_id))
         changes.write.mode("overwrite").parquet(f"{root}/people/batch={batch_id}")
         done = spark.createDataFrame([(batch_id,)], "finished bigint")
         done.coalesce(1).write.mode("overwrite").parquet(f"{root}/finished/{batch_id}")
@@ -215,9 +236,11 @@ def latest_import(spark: SparkSession, root: str, table: str = "employee") -> Da
     A batch counts once its marker is written, after all else.
     """
     finished = spark.read.parquet(f"{root}/finished/*").agg(F.max("finished")).first()[0]
-    people = _latest(spark.read.schema(PEOPLE_SCHEMA).parquet(f"{root}/people").where(F.col("batch") <= finished))
+    people = _latest(_stored(spark, f"{root}/people", PEOPLE_SCHEMA).where(F.col("batch") <= finished))
     if table == "employee":
-        return employee_rows(people.where(F.col("standing") == LOADED)).select(*EMPLOYEE_COLUMNS)
+        loaded = people.where(F.col("standing") == LOADED).select("employee_id", F.col("arrived").alias("batch"))
+        records = _stored(spark, f"{root}/records", RECORD_SCHEMA)
+        return employee_rows(records.join(loaded, ["employee_id", "batch"], "left_semi")).select(*EMPLOYEE_COLUMNS)
     why = F.when(F.col("standing") == WAITING, REASON_ORPHAN).when(F.col("standing") == CONFLICTED, REASON_CONFLICT)
     typed = spark.read.parquet(f"{root}/lines").where(F.col("batch") <= finished)
     return quarantined_lines(typed, people.select("employee_id", why.alias("why")).where("why IS NOT NULL"))

@@ -99,6 +99,14 @@ def test_import_stream_writes_only_changes(spark, scratch):
     ]
 
 
+def test_import_stream_stores_each_record_once(spark, scratch):
+    root = os.path.join(scratch, "stream-narrow")
+    _land(spark, f"{root}/landing", DELIVERIES[:1], 1_000_000_000)
+    fs.import_stream(spark, fs.read_deliveries(spark, f"{root}/landing", 1), _departments(spark), f"{root}/out", f"{root}/ck")
+    # What is read again in every batch holds no texts of the records.
+    assert set(spark.read.parquet(f"{root}/out/people").columns) == {"employee_id", "boss_id", "standing", "batch"}
+
+
 def test_headcount_and_quarantine_survive_restart(spark, scratch):
     root = os.path.join(scratch, "stream-counts")
     landing = os.path.join(root, "landing")
