@@ -91,7 +91,9 @@ def outside_city_count(lines: DataFrame, department_feed: DataFrame, out: str, c
     depts = departments_from_lines(dept_lines)
     lookup = department_lookup(dept_lines).join(depts.select("department_id", "department_city"), "department_id")
     records = src.feed_records(lines, keep=("file_name", "line_no"))
-    matched = records.join(F.broadcast(lookup.withColumnRenamed("department_name", "department")), "department")
+    # Put together once, not in every batch.
+    lookup = F.broadcast(cut_lineage(lookup.withColumnRenamed("department_name", "department")))
+    matched = records.join(lookup, "department")
     counts = matched.filter(F.col("city") != F.col("department_city")).groupBy().agg(F.count(F.lit(1)).alias("outside"))
     return _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite_result(out)), checkpoint, once)
 
