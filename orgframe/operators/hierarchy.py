@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orgframe.runtime import cut_lineage
+from orgframe.runtime import bounded_tasks, cut_lineage
 
 
 def edges(employee: DataFrame) -> DataFrame:
@@ -35,7 +35,9 @@ def _persisted(df: DataFrame) -> DataFrame:
 
 def _cut(df: DataFrame) -> DataFrame:
     """Checkpoints a round's result; unions would otherwise double its partitions every round."""
-    return cut_lineage(df.coalesce(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    conf = df.sparkSession.conf
+    usual = conf.get("spark.sql.shuffle.partitions")
+    return cut_lineage(df.coalesce(int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", usual))))
 
 
 # Per-round parts kept before they are merged into one checkpointed table, so
@@ -278,7 +280,8 @@ def cycles(links: DataFrame) -> DataFrame:
 def boss_cycles(employee: DataFrame) -> DataFrame:
     """Ids that reach themselves in two or more steps, with the number of ids that they reach and that reach them."""
     links = _persisted(edges(employee).filter("employee_id <> boss"))
-    found = cycles(links)
+    with bounded_tasks(links.sparkSession, links.count()):
+        found = cycles(links)
     links.unpersist()
     return found.select("employee_id", F.col("size").cast("int").alias("cycle_size"))
 
@@ -333,6 +336,14 @@ def totals_below(employee: DataFrame) -> DataFrame:
     that nobody counts twice.
     """
     links = _persisted(edges(employee).filter("employee_id <> boss"))
+    with bounded_tasks(links.sparkSession, links.count()):
+        totals = _cut(_totals_below(employee, links))
+    links.unpersist()
+    return totals
+
+
+def _totals_below(employee: DataFrame, links: DataFrame) -> DataFrame:
+    """:func:`totals_below` for the given ``links`` of people to their bosses."""
     pay = employee.groupBy("employee_id").agg(F.max("salary").alias("salary"))
     ids = links.select("employee_id").unionByName(links.select(F.col("boss").alias("employee_id"))).distinct()
     on_cycle = cycles(links)
@@ -355,7 +366,6 @@ def totals_below(employee: DataFrame) -> DataFrame:
         pairs = pairs.unionByName(shared.select("employee_id", F.col("employee_id").alias("ancestor")))
         summed = hanging.join(pairs, "employee_id").groupBy(F.col("ancestor").alias("employee_id")).agg(*(F.sum(t).alias(t) for t in TOTALS))
         hanging = hanging.join(shared, "employee_id", "left_anti").unionByName(summed)
-    links.unpersist()
     whole = hanging.select(F.col("employee_id").alias("unit"), *(F.col(t).alias(f"all_{t}") for t in TOTALS))
     return people.join(whole, "unit").select(
         F.col("employee_id").alias("manager"), *((F.col(f"all_{t}") - F.col(t)).alias(t) for t in TOTALS)

@@ -7,6 +7,7 @@ import random
 import duckdb
 import pytest
 
+from orgframe import runtime
 from orgframe.operators import hierarchy as H
 from orgframe.plans import hierarchy
 from tests.oracle import assert_same
@@ -156,3 +157,11 @@ def test_raises_stop_once_paid(spark):
     assert raised == {1: 9, 3: 7, 5: 9, 6: 9}
     after = _graph(spark, [(1, 1, 9), (2, 1, None), (3, 2, 7), (4, 3, 7), (5, 6, 9), (6, 5, 9), (7, 5, 9), (7, 1, 9)])
     assert H.raises_to_boss_level(after).collect() == []
+
+
+def test_larger_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    partitions, setting = [], "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(runtime, "ROWS_A_TASK", 4)
+    monkeypatch.setattr(H, "cut_lineage", lambda df, cut=H.cut_lineage: partitions.append(spark.conf.get(setting, None)) or cut(df))
+    H.salary_under_manager(_graph(spark, [(i, b, i) for i, b in _deep_company().items()]))
+    assert set(partitions) == {"15"} and spark.conf.get(setting, None) is None
