@@ -2,10 +2,10 @@
 
 A record and a stored person are the same if salary and department agree and
 first and last name each differ by one character at most.  Two names that
-close have a spelling in common once a character is left out of either, so
-candidates meet by an equi-join on salary, department and such a spelling of
-the last name; no pair that matches is missed, and none is formed merely
-because many people share a department or a salary.
+close share the first or the second half of either, so candidates meet by an
+equi-join on salary, department and such a half of the last name; no pair
+that matches is missed, and none is formed merely because many people share a
+department or a salary.
 """
 
 from __future__ import annotations
@@ -22,13 +22,20 @@ def plain_name(name: str) -> Column:
     return F.translate(F.lower(strip_accents(F.trim(F.coalesce(F.col(name), F.lit(""))))), "ø", "o")
 
 
-def spellings(name: str) -> Column:
-    """The name itself and each form of it that lacks one character."""
-    text = F.col(name)
-    shorter = F.transform(
-        F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))
-    )
-    return F.when(text == "", F.array(text)).otherwise(F.array_union(F.array(text), shorter))
+def spellings(name: str, longer: tuple[int, ...] = (-1, 0, 1)) -> Column:
+    """Both halves of the name, as every name that differs by one character at most has at least one of them.
+
+    Where a name of n characters is cut in two, a change leaves one half as
+    it is, at the start or at the end of the other name.  ``longer`` lists
+    how much longer the names may be whose halves are looked for: 0 gives the
+    name's own.
+    """
+    text, halves = F.col(name), []
+    for more in longer:
+        size = F.length(text) + more
+        start = F.floor(size / 2).cast("int")
+        halves += [F.concat(size, F.lit("<"), F.left(text, start)), F.concat(size, F.lit(">"), F.right(text, size - start))]
+    return F.array_distinct(F.array(*halves))
 
 
 def fitting_people(records: DataFrame, employee: DataFrame, department: DataFrame) -> DataFrame:
@@ -37,17 +44,22 @@ def fitting_people(records: DataFrame, employee: DataFrame, department: DataFram
     ``records`` has ``record_id``, ``first_name``, ``last_name``, ``department``
     (a name) and ``salary``.  A NULL salary fits nobody.
     """
-    stored = employee.join(department, F.col("employee_department") == F.col("department_id")).select(
-        "employee_id", "first_name", "last_name", F.col("department_name").alias("department"), "salary"
-    )
+    # Names of departments may repeat; the smallest id stands for the name and is all that is moved of it.
+    named = department.groupBy(F.col("department_name").alias("department")).agg(F.min("department_id").alias("home"))
+    homes = department.select("department_id", F.col("department_name").alias("department")).distinct().join(named, "department")
+    stored = employee.join(homes, F.col("employee_department") == F.col("department_id"))
 
-    def spelled(people: DataFrame, key: str) -> DataFrame:
+    def spelled(people: DataFrame, key: str, *longer: int) -> DataFrame:
         plain = people.where("salary IS NOT NULL").select(
-            key, "department", "salary", plain_name("first_name").alias(f"{key}_first"), plain_name("last_name").alias(f"{key}_last")
-        ).distinct()
-        return plain.withColumn("spelling", F.explode(spellings(f"{key}_last")))
-
-    met = spelled(records, "record_id").join(spelled(stored, "employee_id"), ["salary", "department", "spelling"])
+            key, "home", "salary", plain_name("first_name").alias(f"{key}_first"), plain_name("last_name").alias(f"{key}_last")
+        )
+        # The names themselves are compared below, so a hash of the half will do.
+        half = F.explode(F.transform(spellings(f"{key}_last", longer), lambda s: F.hash(s)))
+        return plain.withColumn("half", half)
+
+    # Spark judges a side by the table it comes from and might broadcast it, though every name stands in it several times.
+    known = spelled(stored, "employee_id", 0).hint("merge")
+    met = spelled(records.join(named, "department"), "record_id", -1, 0, 1).join(known, ["salary", "home", "half"])
     close = (F.levenshtein(f"record_id_{part}", f"employee_id_{part}") <= 1 for part in ("first", "last"))
     return met.where(next(close) & next(close)).select("record_id", "employee_id").distinct()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from orgframe.operators import register, tables
 from orgframe.plans import imports
@@ -100,3 +101,9 @@ def test_back_to_city_keys_and_forth(spark, request, which):
     assert collections.Counter((*r[:4], r[7], r[5], r[6]) for r in found.collect()) == collections.Counter(
         {(*r[:4], r[6], r[4], r[5]): n for r, n in rows.items()}
     )
+
+
+def test_a_long_name_has_few_spellings(spark):
+    name = spark.createDataFrame([("wolbrockquemstadt",)], "n string")
+    all_lengths, own = name.select(F.size(register.spellings("n")), F.size(register.spellings("n", (0,)))).first()
+    assert (all_lengths, own) == (6, 2)
