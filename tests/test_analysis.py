@@ -179,6 +179,25 @@ def test_only_what_is_compared_goes_through_the_joins(spark):
     assert [(r.note, r.employee_id, r.score) for r in matching.match_people(people, employee).collect()] == [("long note", 7, pytest.approx(1))]
 
 
+def test_people_are_shuffled_once_for_all_blocking_keys(spark, small_dir, monkeypatch):
+    plans = []
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    monkeypatch.setattr(matching, "cut_lineage", lambda df, cut=matching.cut_lineage: plans.append(plan(df)) or cut(df))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plans.append(plan(analysis.duplicate_person_match(spark, small_dir)))
+    finally:
+        spark.conf.set(limit, before)
+    # One shuffle for each table, and one of the pairs that match.
+    assert sum(p.count("Exchange hashpartitioning") for p in plans) == 3
+    assert sum(p.count("ArrowEvalPython") for p in plans) == 2
+
+
 def test_duplicate_person_match_with_new_boss(spark):
     # Made-up person whose name is spelt anew and who has another boss.
     employee = spark.createDataFrame(
