@@ -21,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orgframe.runtime import cut_lineage
 
@@ -142,12 +141,13 @@ def mix_sources(
     totals = {s: n for s, n in units.groupBy("source").agg(F.sum("size")).collect()}
     order = sorted(totals, key=lambda s: (s is None, s or ""))
     targets = share_out(totals, {s: weights[i % len(weights)] for i, s in enumerate(order)}, most_copies)
-    rows = [(i, s, totals[s], targets[s], targets[s] / totals[s] if totals[s] else 0.0) for i, s in enumerate(order)]
-    sources = docs.sparkSession.createDataFrame(rows, T.StructType([
-        T.StructField("number", T.LongType()), T.StructField("name", T.StringType()),
-        T.StructField("source_size", T.LongType()), T.StructField("target", T.DoubleType()),
-        T.StructField("rate", T.DoubleType()),
-    ]))
+    # As an Arrow table the few rows need no Python worker of their own on the executors.
+    sources = docs.sparkSession.createDataFrame(pa.table({
+        "number": pa.array(range(len(order)), pa.int64()), "name": pa.array(order, pa.string()),
+        "source_size": pa.array([totals[s] for s in order], pa.int64()),
+        "target": pa.array([targets[s] for s in order], pa.float64()),
+        "rate": pa.array([targets[s] / totals[s] if totals[s] else 0.0 for s in order], pa.float64()),
+    }))
     rated = units.join(sources, units["source"].eqNullSafe(sources["name"]))
     chances = rated.select(
         "key", F.col("number").alias("source"), F.col("size").cast("double").alias("size"),

@@ -11,6 +11,7 @@ queue once.
 
 from __future__ import annotations
 
+import itertools
 import re
 from array import array
 from collections import deque
@@ -25,14 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 from tokenizers import Tokenizer
 
-from orgframe.llm.arrow_text import text_runs
+from orgframe.llm.arrow_text import Texts, text_runs
 
 SEQUENCE = 1024
 SEPARATOR = 0  # id that closes each document
 SENTENCE_CUT = 1.0  # padding tokens that an unbroken document is worth
 INNER_CUT = 4.0  # and an unbroken sentence
 INNER_EVERY = 48  # tokens between possible cuts within a sentence
-REMEMBERED_WORDS = 300_000  # ids kept by word in each worker
+REMEMBERED_WORDS = 300_000  # ids kept by word in each task
 _RUN_BYTES = 4 << 20
 
 
@@ -159,6 +160,23 @@ def _pack_run(ids: np.ndarray, ends: np.ndarray, closing: np.ndarray, length: in
     return doc, begins - np.append(0, ends)[doc], sequence, begins - np.append(0, sequence_ends)[sequence], begins, edges
 
 
+def _pack_texts(
+    texts: Texts, doc_ids: pa.Array, tokenizer: WordTokenizer, closing: np.ndarray, length: int, number: int
+) -> tuple[pa.RecordBatch, int]:
+    """The pieces of a run of texts, in sequences numbered from ``number``, and how many sequences these are."""
+    end, spots = np.array([SEPARATOR], "<u4").tobytes(), texts.offsets.tolist()
+    coded = [tokenizer.encode(texts.data[a:b].tobytes().decode()) + end for a, b in itertools.pairwise(spots)]
+    sizes = np.array([len(c) // 4 for c in coded])
+    stream = b"".join(coded)
+    del coded
+    doc, start, sequence, offset, begins, edges = _pack_run(np.frombuffer(stream, "<u4"), np.cumsum(sizes), closing, length)
+    return pa.RecordBatch.from_arrays([
+        doc_ids.slice(texts.rows.start).take(pa.array(doc)),
+        *(pa.array(x.astype(np.int64)) for x in (start, edges - begins, sizes[doc], number + sequence, offset)),
+        pa.array([stream[4 * a : 4 * b] for a, b in zip(begins.tolist(), edges.tolist(), strict=True)], pa.binary()),
+    ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]), int(sequence[-1]) + 1
+
+
 def pack(
     docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", length: int = SEQUENCE
 ) -> DataFrame:
@@ -178,20 +196,10 @@ def pack(
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for texts in text_runs(batch.column(1), _RUN_BYTES):
-                raw, spots = texts.data.tobytes(), texts.offsets.tolist()
-                end = np.array([SEPARATOR], "<u4").tobytes()
-                coded = [tokenizer.encode(raw[a:b].decode()) + end for a, b in zip(spots, spots[1:], strict=False)]
-                sizes = np.array([len(c) // 4 for c in coded])
-                stream = b"".join(coded)
-                doc, start, sequence, offset, begins, edges = _pack_run(
-                    np.frombuffer(stream, "<u4"), np.cumsum(sizes), closing, length
-                )
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(texts.rows.start).take(pa.array(doc)),
-                    *(pa.array(x.astype(np.int64)) for x in (start, edges - begins, sizes[doc], number + sequence, offset)),
-                    pa.array([stream[4 * a : 4 * b] for a, b in zip(begins.tolist(), edges.tolist(), strict=True)], pa.binary()),
-                ], ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
-                number += int(sequence[-1]) + 1
+                packed, sequences = _pack_texts(texts, batch.column(0), tokenizer, closing, length, number)
+                yield packed
+                number += sequences
+        tokenizer.known.clear()  # the worker keeps the vocabulary for its next task, but not the words of this one
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     return rows.mapInArrow(

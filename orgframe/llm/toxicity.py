@@ -34,6 +34,7 @@ PURE = 30  # times likelier in toxic texts than in clean ones
 SPAN_LEVEL = 0.5
 _RUN_BYTES = 1 << 20
 _STEP_WORDS = 1 << 16
+_SHARES = 16
 _LETTERS = np.zeros(256, bool)
 _LETTERS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
@@ -58,20 +59,25 @@ def read_words(texts: Texts) -> tuple[Words, np.ndarray]:
     return words, np.stack([k % np.uint64(BUCKETS) for k in salted], 1).astype(np.int64)
 
 
-def toxic_stems(features: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def toxic_stems(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Features that stand in toxic texts far more often than chance allows, and hardly ever in clean ones.
 
-    ``features`` holds one row per word, ``text`` its text and ``toxic`` the texts' labels.  A feature
-    counts once for each different word before it: the words of a text that was copied many times
+    ``features`` holds one row per kind and one column per word, ``toxic`` the label of each word's text.
+    A feature counts once for each different word before it: the words of a text that was copied many times
     always follow the same words, while real signs of toxicity turn up all over.
     """
-    before = np.append(0, features[:-1, 0])
-    kinds = features.shape[1]
-    side = np.repeat(toxic[text], kinds).astype(np.int64)
-    pairs = np.unique((features.ravel() * BUCKETS + np.repeat(before, kinds)) * 2 + side)
-    bad = np.bincount((pairs // 2 // BUCKETS)[pairs % 2 == 1], minlength=BUCKETS)
-    good = np.bincount((pairs // 2 // BUCKETS)[pairs % 2 == 0], minlength=BUCKETS)
-    chance = bad.sum() / max(1, len(pairs))
+    before = np.append(np.int32(0), features[0, :-1])
+    good, bad = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    # Some buckets at a time, which bounds the memory of telling pairs apart.
+    for share in range(_SHARES):
+        keys = []
+        for kind in features:
+            own = np.flatnonzero(kind % _SHARES == share)
+            keys.append((kind[own].astype(np.int64) * BUCKETS + before[own]) * 2 + toxic[own])
+        pairs = np.unique(np.concatenate(keys))
+        for side, count in enumerate((good, bad)):
+            count += np.bincount(pairs[pairs % 2 == side] // 2 // BUCKETS, minlength=BUCKETS)
+    chance = bad.sum() / max(1, bad.sum() + good.sum())
     if not 0 < chance < 1:
         return np.zeros(0, np.int64)
     share = np.clip(bad / np.maximum(bad + good, 1), 1e-9, 1 - 1e-9)
@@ -93,39 +99,44 @@ def _pieces(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def marginals(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each word is toxic, and that both it and the word before are in each pair of tags."""
     word, text, number = _pieces(first)
+    # Places come first and pieces last, so that each step reads and writes whole rows of memory.
+    word = np.ascontiguousarray(word.T)
     inside = word >= 0
-    favour = np.exp(np.clip(scores, -30, 30))
-    emit = np.ones((*word.shape, 2))
-    emit[..., 1][inside] = favour[word[inside]]
+    emit = np.ones((PIECE, 2, len(text)))
+    emit[:, 1][inside] = np.exp(np.clip(scores, -30, 30))[word[inside]]
     step = np.exp(moves)
 
     def sweep(start: np.ndarray, back: bool, keep: np.ndarray | None = None) -> np.ndarray:
-        """Carries row vectors ``start`` (pieces, rows, 2) through the pieces."""
-        state = start
+        """Carries row vectors ``start`` (rows, 2, pieces) through the pieces."""
+        state, new = start.copy(), np.empty(start.shape)
         for t in reversed(range(PIECE)) if back else range(PIECE):
             if back:
                 if keep is not None:
-                    keep[:, t] = state[:, 0]
-                new = ((state * emit[:, None, t]).reshape(-1, 2) @ step.T).reshape(state.shape)
+                    keep[t] = state[0]
+                seen = state * emit[t]
+                for tag in range(2):
+                    new[:, tag] = seen[:, 0] * step[tag, 0] + seen[:, 1] * step[tag, 1]
             else:
-                new = (state.reshape(-1, 2) @ step).reshape(state.shape) * emit[:, None, t]
-            new /= new.sum((1, 2), keepdims=True)
-            state = np.where(inside[:, t, None, None], new, state)
+                for tag in range(2):
+                    new[:, tag] = state[:, 0] * step[0, tag] + state[:, 1] * step[1, tag]
+                new *= emit[t]
+            new /= new.sum((0, 1))
+            np.copyto(state, new, where=inside[t])
             if not back and keep is not None:
-                keep[:, t] = state[:, 0]
+                keep[t] = state[0]
         return state
 
-    eye = np.broadcast_to(np.eye(2), (len(word), 2, 2))
+    eye = np.broadcast_to(np.eye(2)[:, :, None], (2, 2, len(text)))
     entry = {}
     for back in (False, True):
-        whole = sweep(eye, back)
+        whole = np.moveaxis(sweep(eye, back), 2, 0)
         last = np.bincount(text, minlength=len(first) - 1)[text] - 1
         order = last - number if back else number
         vectors = np.full((len(first) - 1, 2), 0.5)
-        start = np.empty((len(word), 1, 2))
+        start = np.empty((1, 2, len(text)))
         ranked = np.argsort(order, kind="stable")
         for part in np.split(ranked, np.cumsum(np.bincount(order))[:-1]) if len(ranked) else ():
-            start[part, 0] = vectors[text[part]]
+            start[0, :, part] = vectors[text[part]]
             moved = np.einsum("ni,nij->nj", vectors[text[part]], whole[part])
             vectors[text[part]] = moved / moved.sum(1, keepdims=True)
         entry[back] = start
@@ -134,12 +145,12 @@ def marginals(scores: np.ndarray, moves: np.ndarray, first: np.ndarray) -> tuple
     sweep(entry[True], True, behind)
     both = ahead * behind
     toxic = np.zeros(len(scores))
-    toxic[word[inside]] = (both[..., 1] / both.sum(2))[inside]
-    before = np.concatenate([entry[False], ahead[:, :-1]], 1)
-    pairs = before[..., :, None] * step * (emit * behind)[..., None, :]
-    pairs /= pairs.sum((2, 3), keepdims=True)
+    toxic[word[inside]] = (both[:, 1] / both.sum(1))[inside]
+    before = np.concatenate([entry[False], ahead[:-1]])
+    pairs = before[:, :, None] * step[:, :, None] * (emit * behind)[:, None]
+    pairs /= pairs.sum((1, 2), keepdims=True)
     joint = np.zeros((len(scores), 2, 2))
-    joint[word[inside]] = pairs[inside]
+    joint[word[inside]] = np.moveaxis(pairs, 3, 1)[inside]
     return toxic, joint
 
 
@@ -148,38 +159,43 @@ def fit(texts: pa.Array, toxic: np.ndarray, stands_for: np.ndarray) -> Field:
 
     ``stands_for`` is the number of labelled documents for which each text of the sample stands.
     """
-    features, text, first, done = [], [], [np.zeros(1, np.int64)], 0
+    found, first, done = [np.zeros((1 + len(STEMS), 0), np.int32)], [np.zeros(1, np.int64)], 0
     for run in text_runs(texts, _RUN_BYTES):
         words, keys = read_words(run)
-        features.append(keys)
-        text.append(np.repeat(np.arange(run.rows.start, run.rows.stop), np.diff(words.first)))
+        found.append(keys.T.astype(np.int32))
         first.append(words.first[1:] + done)
         done += len(keys)
-    features, text, first = np.concatenate(features), np.concatenate(text), np.concatenate(first)
+    features, first = np.concatenate(found, 1), np.concatenate(first)
+    del found
+    in_toxic = np.repeat(toxic, np.diff(first))
     marks = np.zeros(BUCKETS, bool)
-    marks[toxic_stems(features, text, toxic)] = True
-    labels = marks[features].any(1) & toxic[text]
+    marks[toxic_stems(features, in_toxic)] = True
+    labels = np.zeros(done, bool)
+    for kind in features:
+        labels |= marks[kind]
+    labels = (labels & in_toxic).astype(np.int8)
+    before = np.append(np.int8(-1), labels[:-1])
+    before[first[:-1][first[:-1] < len(labels)]] = -1
     weights, moves = np.zeros(BUCKETS + 1), np.zeros((2, 2))
     squares, move_squares = np.full(BUCKETS + 1, 1e-3), np.full((2, 2), 1e-3)
-    labels = labels.astype(np.int64)
-    before = np.append(-1, labels[:-1])
-    before[first[:-1][first[:-1] < len(labels)]] = -1
-    inner, weight = before >= 0, stands_for[text]
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (before[inner], labels[inner]), weight[inner])
     # Texts go through the recursion some at a time, which bounds its memory.
     cuts = np.unique(np.append(np.searchsorted(first, np.arange(0, first[-1], _STEP_WORDS)), len(toxic)))
-    columns = [np.ascontiguousarray(column) for column in features.T]
+    parts = [(slice(a, b), slice(first[a], first[b])) for a, b in itertools.pairwise(cuts)]
+    weight = np.repeat(stands_for, np.diff(first))
+    seen = np.zeros((2, 2))
+    for _, part in parts:
+        inner = before[part] >= 0
+        np.add.at(seen, (before[part][inner], labels[part][inner]), weight[part][inner])
+    gap = np.empty(len(labels))
     for _ in range(PASSES if len(labels) else 0):
-        favour, gap, expected = Field(weights, moves).favour(features), np.empty(len(labels)), np.zeros((2, 2))
-        for a, b in itertools.pairwise(cuts):
-            part = slice(first[a], first[b])
-            guess, joint = marginals(favour[part], moves, first[a : b + 1] - first[a])
+        field, expected = Field(weights, moves), np.zeros((2, 2))
+        for rows, part in parts:
+            guess, joint = marginals(field.favour(features[:, part].T), moves, first[rows.start : rows.stop + 1] - part.start)
             gap[part] = weight[part] * (labels[part] - guess)
-            expected += np.tensordot(weight[part] * inner[part], joint, 1)
+            expected += np.tensordot(weight[part] * (before[part] >= 0), joint, 1)
         slope = np.zeros(BUCKETS + 1)
-        for column in columns:
-            slope += np.bincount(column, gap, BUCKETS + 1)
+        for kind in features:
+            slope += np.bincount(kind, gap, BUCKETS + 1)
         slope[-1] = gap.sum()
         slope -= 1e-2 * weights
         squares += slope * slope

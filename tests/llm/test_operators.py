@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -334,6 +335,18 @@ def test_all_words_of_clean_texts_count_as_clean():
     assert (field.weights[features[:, 0]] < 0).all()
 
 
+def test_fitting_takes_little_memory_for_each_word(monkeypatch):
+    monkeypatch.setattr(toxicity, "BUCKETS", 1 << 12)
+    monkeypatch.setattr(toxicity, "PASSES", 1)
+    rng = np.random.default_rng(5)
+    texts = pa.array([" ".join(f"w{i}" for i in rng.integers(0, 5000, 1000)).encode() for _ in range(1000)], pa.binary())
+    tracemalloc.start()
+    toxicity.fit(texts, np.arange(1000) % 2 == 0, np.ones(1000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110 * 1_000_000  # bytes, for a million words
+
+
 def test_mix_reaches_its_targets(spark):
     pick = random.Random(6)
     rows = [(i, pick.choice("abc") if i % 50 else None, " ".join(["w"] * int(pick.expovariate(0.02)))) for i in range(5000)]
